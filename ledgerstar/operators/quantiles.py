@@ -1,0 +1,42 @@
+"""Exact grouped medians without holding a group's values in memory.
+
+Values are first counted per (group, value), which the map-side partial
+aggregation shrinks before the shuffle.  A running total over the sorted distinct
+values of each group then locates the two middle positions.  The sort spills to
+disk, so a group with many distinct values is slow rather than fatal.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerstar.functions.numeric import div_half_up
+
+
+def middle_values(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Per group: ``_low`` and ``_high``, the values at positions ceil(n/2) and floor(n/2)+1."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_n"))
+    running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group)
+    positioned = counts.withColumn("_upto", F.sum("_n").over(running)).withColumn("_total", F.sum("_n").over(whole))
+    low_pos = F.call_function("div", F.col("_total") + 1, F.lit(2))
+    high_pos = F.call_function("div", F.col("_total"), F.lit(2)) + 1
+
+    def holds(pos):
+        return (F.col("_upto") >= pos) & (F.col("_upto") - F.col("_n") < pos)
+
+    return positioned.groupBy(*group).agg(
+        F.min(F.when(holds(low_pos), F.col(value))).alias("_low"),
+        F.min(F.when(holds(high_pos), F.col(value))).alias("_high"),
+    )
+
+
+def exact_median(rows: DataFrame, group: list[str], value: str, alias: str, places: int = 2, scale: int = 2) -> DataFrame:
+    """Median of a money column per group (mean of the two middle values for even
+    counts), rounded half-up to ``places`` digits."""
+    mids = middle_values(rows, group, value)
+    return mids.select(
+        *group,
+        div_half_up(F.col("_low") + F.col("_high"), F.lit(2), places, numerator_scale=scale).alias(alias),
+    )
