@@ -22,6 +22,7 @@ def local_session(cores: int = 8, app_name: str = "ledgerstar", extra: dict | No
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.driver.memory", "8g")
     )
