@@ -314,3 +314,114 @@ def apply_scd2_from_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
         "effective_to_date",
         "is_current_row",
     )
+
+
+# ------------------------------------------------------------- storage jobs
+
+WAREHOUSE_DATABASE = "ledgerstar_warehouse"
+
+
+def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gate the feed and write all eight star tables (full refresh); rows per table."""
+    from ledgerstar.plans.star import write_star
+    from ledgerstar.session import work_dir
+
+    return write_star(spark, _star(spark, source_dir), out_dir or work_dir(spark, "star"))
+
+
+def _built_star(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, DataFrame]]:
+    from ledgerstar.plans.star import read_star, write_star
+    from ledgerstar.session import work_dir
+
+    star_dir = work_dir(spark, "star")
+    write_star(spark, _star(spark, source_dir), star_dir)
+    return star_dir, read_star(spark, star_dir)
+
+
+def export_star_parquet(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the star, export it to ZSTD Parquet folders; rows and megabytes per table."""
+    from ledgerstar.session import work_dir
+    from ledgerstar.sources.warehouse import export_tables
+
+    _, tables = _built_star(spark, source_dir)
+    return export_tables(spark, tables, out_dir or work_dir(spark, "export"))
+
+
+def _exported_and_loaded(spark: SparkSession, source_dir: str):
+    from ledgerstar.plans.star import now_load_time
+    from ledgerstar.session import work_dir
+    from ledgerstar.sources.warehouse import export_tables, load_tables
+
+    _, tables = _built_star(spark, source_dir)
+    export_dir = work_dir(spark, "export")
+    export_tables(spark, tables, export_dir)
+    report = load_tables(spark, export_dir, WAREHOUSE_DATABASE, work_dir(spark, "warehouse"), now_load_time())
+    return tables, report
+
+
+def load_star_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, export and load the star into typed catalog tables; reconcile counts."""
+    _, report = _exported_and_loaded(spark, source_dir)
+    return report
+
+
+def roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows lost or gained per table by export followed by load (all but the load time)."""
+    from pyspark.sql import functions as F
+
+    tables, _ = _exported_and_loaded(spark, source_dir)
+    frames = []
+    for name, source in tables.items():
+        columns = [c for c in source.columns if c != "dw_load_ts"]
+        loaded = spark.table(f"{WAREHOUSE_DATABASE}.{name}").select(*columns)
+        original = source.select(*columns)
+        missing = original.exceptAll(loaded).agg(F.count("*").alias("missing_rows"))
+        extra = loaded.exceptAll(original).agg(F.count("*").alias("extra_rows"))
+        frames.append(missing.join(extra, how="inner").select(F.lit(name).alias("table_name"), "missing_rows", "extra_rows"))
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def clustered_write(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fact ordered by date; rows and date range per written file."""
+    from ledgerstar.session import work_dir
+    from ledgerstar.sources.warehouse import clustered_write as write
+
+    return write(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_clustered"))
+
+
+def export_fact_by_day(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the fact with one ZSTD folder per calendar date; rows and files per date."""
+    from ledgerstar.session import work_dir
+    from ledgerstar.sources.warehouse import export_by_day
+
+    return export_by_day(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_by_day"))
+
+
+def daily_cutoffs(first: str = "2024-01-02", last: str = "2024-02-12") -> list:
+    """Midnight of every day from ``first`` to ``last``, inclusive."""
+    from datetime import date, datetime, timedelta
+
+    start, end = date.fromisoformat(first), date.fromisoformat(last)
+    return [datetime.combine(start + timedelta(days=i), datetime.min.time()) for i in range((end - start).days + 1)]
+
+
+def stage_raw_deliveries(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Append raw deliveries to a staging table in daily arrival batches (resumable)."""
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from ledgerstar.session import work_dir
+    from ledgerstar.sources.warehouse import stage_deliveries
+
+    raw = feeds.raw_transactions(spark, source_dir)
+    cutoffs = daily_cutoffs()
+    last_arrival = raw.agg(F.max("ingested_at")).first()[0]
+    if last_arrival is not None and last_arrival >= cutoffs[-1]:
+        cutoffs.append(last_arrival + timedelta(microseconds=1))
+    else:
+        cutoffs.append(cutoffs[-1] + timedelta(days=1))
+    return stage_deliveries(spark, raw, staging_dir or work_dir(spark, "staging"), cutoffs)

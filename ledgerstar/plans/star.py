@@ -68,6 +68,13 @@ class Star:
     def from_frames(cls, spark: SparkSession, raw: DataFrame, transaction_types: DataFrame, places: DataFrame, **options) -> "Star":
         return cls(spark, raw=raw, transaction_types=transaction_types, places=places, **options)
 
+    @classmethod
+    def from_valid(cls, spark: SparkSession, valid: DataFrame, transaction_types: DataFrame, places: DataFrame, **options) -> "Star":
+        """A star over an already materialised valid ledger (the gate is not rerun)."""
+        star = cls(spark, transaction_types=transaction_types, places=places, **options)
+        star.__dict__["valid"] = valid
+        return star
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "Star":
         return cls(spark, stored=dict(tables))
@@ -146,3 +153,55 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in STAR_TABLE_NAMES}
+
+
+def write_star(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
+    """Gate, then write the valid ledger, the quarantine and all eight star tables.
+
+    The valid ledger is written first and read back, so the dimensions and the fact
+    start from stored rows instead of rerunning the gate; the rollups are computed
+    from the stored fact.  Every folder is overwritten, so a rerun (also after a
+    stop part-way) replaces all tables with the same rows.  Returns
+    ``table_name, row_count`` read back from the written tables.
+    """
+    from pyspark.sql import functions as F
+
+    from ledgerstar.operators.gate import quarantine
+    from ledgerstar.sources.warehouse import write_table
+    from ledgerstar.schemas import STAR_TABLES
+
+    def path(name):
+        return f"{out_dir.rstrip('/')}/{name}"
+
+    write_table(star.valid, path("valid_transactions"))
+    write_table(quarantine(star.deliveries), path("quarantine"))
+    stored = Star.from_valid(
+        spark,
+        spark.read.parquet(path("valid_transactions")),
+        star.transaction_types,
+        star.places,
+        load_ts=star.load_ts,
+        high_value_threshold=star.high_value_threshold,
+        max_step=star.max_step,
+    )
+    written = {}
+    for name in ("dim_date", "dim_transaction_type", "dim_account", "dim_risk_signal", "dim_location", "fact_transaction"):
+        write_table(stored.table(name), path(name), STAR_TABLES[name])
+        written[name] = spark.read.parquet(path(name))
+    from_disk = Star.from_tables(spark, written)
+    from_disk.load_ts = star.load_ts
+    for name in ("fact_daily_financial_activity", "fact_merchant_revenue"):
+        write_table(from_disk.table(name), path(name), STAR_TABLES[name])
+        written[name] = spark.read.parquet(path(name))
+    counts = [
+        written[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in STAR_TABLE_NAMES
+    ]
+    result = counts[0]
+    for frame in counts[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def read_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in STAR_TABLE_NAMES}
