@@ -425,3 +425,54 @@ def stage_raw_deliveries(spark: SparkSession, source_dir: str, staging_dir: str
     else:
         cutoffs.append(cutoffs[-1] + timedelta(days=1))
     return stage_deliveries(spark, raw, staging_dir or work_dir(spark, "staging"), cutoffs)
+
+
+# ---------------------------------------------------------- incremental jobs
+
+
+def _incremental(spark: SparkSession, source_dir: str, state_dir: str | None, rollups: tuple[str, ...]):
+    from ledgerstar.plans.incremental import IncrementalLedger, arrival_cutoffs
+    from ledgerstar.plans.star import now_load_time
+    from ledgerstar.session import work_dir
+
+    raw = feeds.raw_transactions(spark, source_dir)
+    ledger = IncrementalLedger(
+        spark,
+        feeds.transaction_types(spark, source_dir),
+        feeds.places(spark, source_dir),
+        state_dir or work_dir(spark, "incremental"),
+        now_load_time(),
+        rollups=rollups,
+    )
+    ledger.run(raw, arrival_cutoffs(raw))
+    return ledger
+
+
+def upsert_daily_activity(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Daily activity rollup kept current by merging daily arrival batches."""
+    from ledgerstar.schemas import FACT_DAILY_ACTIVITY
+
+    return _incremental(spark, source_dir, state_dir, ("daily",)).daily().select(*FACT_DAILY_ACTIVITY.column_names)
+
+
+def upsert_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merchant revenue rollup (by merchant id) kept current by daily arrival batches."""
+    from ledgerstar.plans.incremental import REVENUE_COLUMNS
+
+    return _incremental(spark, source_dir, state_dir, ("revenue",)).revenue().select(*REVENUE_COLUMNS)
+
+
+def incremental_fact_append(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Transaction fact grown by appending each arrival batch's unseen valid transactions."""
+    from pyspark.sql import functions as F
+
+    fact = _incremental(spark, source_dir, state_dir, ()).fact()
+    return fact.select(
+        F.col("transaction_id").alias("transaction_key"),
+        "date_key",
+        F.col("type_key").alias("transaction_type_key"),
+        "risk_signal_key",
+        "location_key",
+        F.col("amount").alias("transaction_amount"),
+        "is_fraud",
+    )

@@ -41,13 +41,19 @@ def places(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, "places")
 
 
+_checked_sizes: dict[int, int] = {}
+
+
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast only after checking its size.
 
     The count runs on the lookup alone (a small file scan), never on a derived
-    table.  Above the limit the lookup is returned unmarked and the planner picks
-    a shuffle join.
+    table, and is remembered per plan so repeated batches check it once.  Above
+    the limit the lookup is returned unmarked and the planner picks a shuffle join.
     """
-    if lookup.count() <= max_rows:
+    plan = lookup.semanticHash()
+    if plan not in _checked_sizes:
+        _checked_sizes[plan] = lookup.count()
+    if _checked_sizes[plan] <= max_rows:
         return F.broadcast(lookup)
     return lookup
