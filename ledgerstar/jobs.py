@@ -476,3 +476,132 @@ def incremental_fact_append(spark: SparkSession, source_dir: str, state_dir: str
         F.col("amount").alias("transaction_amount"),
         "is_fraud",
     )
+
+
+# ----------------------------------------------------------------- streaming
+
+
+def _gated_stream(spark: SparkSession, source_dir: str, state_dir: str | None, make_sinks) -> str:
+    """Run the delivery stream over the raw feed until it has read everything."""
+    import os
+
+    from ledgerstar.session import work_dir
+    from ledgerstar.streaming.delivery_stream import StreamGate, delivery_stream, run_stream
+
+    state = state_dir or work_dir(spark, "stream")
+    path, base = feeds.feed_glob(source_dir, "raw_transactions")
+    gate = StreamGate(
+        feeds.transaction_types(spark, source_dir), feeds.places(spark, source_dir), state, make_sinks(state)
+    )
+    run_stream(delivery_stream(spark, path, base_path=base), gate, os.path.join(state, "_checkpoint"))
+    return state
+
+
+def ingest_raw_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the raw feed into a valid table and a quarantine; the valid rows."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerstar.streaming.delivery_stream import ingest_sink
+
+    state = _gated_stream(spark, source_dir, state_dir, lambda s: [ingest_sink(s)])
+    valid = spark.read.parquet(os.path.join(state, "valid"))
+    return valid.select("transaction_id", "step", "type_code", "amount", "is_fraud")
+
+
+def stream_daily_activity(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Day x type activity maintained from the delivery stream, late rows included."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerstar.streaming.delivery_stream import daily_activity_parts, parts_sink, sum_parts
+
+    state = _gated_stream(
+        spark, source_dir, state_dir, lambda s: [parts_sink(os.path.join(s, "daily_parts"), daily_activity_parts)]
+    )
+    parts = spark.read.parquet(os.path.join(state, "daily_parts"))
+    rolled = sum_parts(
+        parts,
+        ["activity_date_key", "transaction_type_key"],
+        ["transaction_count", "total_amount", "fraud_count", "fraud_amount", "flagged_count"],
+        ["max_amount"],
+    )
+    money = "decimal(18,2)"
+    return rolled.select(
+        "activity_date_key",
+        "transaction_type_key",
+        F.col("transaction_count").cast("long").alias("transaction_count"),
+        F.col("total_amount").cast(money).alias("total_amount"),
+        F.col("max_amount").cast(money).alias("max_amount"),
+        F.col("fraud_count").cast("long").alias("fraud_count"),
+        F.col("fraud_amount").cast(money).alias("fraud_amount"),
+        F.col("flagged_count").cast("long").alias("flagged_count"),
+    )
+
+
+def stream_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Daily revenue per merchant maintained from the delivery stream."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerstar.streaming.delivery_stream import merchant_revenue_parts, parts_sink, sum_parts
+
+    state = _gated_stream(
+        spark, source_dir, state_dir, lambda s: [parts_sink(os.path.join(s, "revenue_parts"), merchant_revenue_parts)]
+    )
+    parts = spark.read.parquet(os.path.join(state, "revenue_parts"))
+    rolled = sum_parts(
+        parts, ["activity_date_key", "merchant_account_id"], ["payment_count", "gross_revenue"], ["max_ticket_value"]
+    )
+    return rolled.select(
+        "activity_date_key",
+        "merchant_account_id",
+        F.col("payment_count").cast("long").alias("payment_count"),
+        F.col("gross_revenue").cast("decimal(18,2)").alias("gross_revenue"),
+        F.col("max_ticket_value").cast("decimal(18,2)").alias("max_ticket_value"),
+    )
+
+
+def stream_fraud_alerts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """One alert per arriving valid transaction that fires a risk signal."""
+    import os
+
+    from ledgerstar.operators.dimensions import build_dim_risk_signal as risk_dimension
+    from ledgerstar.plans.star import now_load_time
+    from ledgerstar.streaming.delivery_stream import alert_sink
+
+    risk = risk_dimension(spark, now_load_time())
+    state = _gated_stream(spark, source_dir, state_dir, lambda s: [alert_sink(os.path.join(s, "alerts"), risk)])
+    return spark.read.parquet(os.path.join(state, "alerts")).drop("micro_batch")
+
+
+def stream_hourly_signal_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per event hour: valid transactions, each signal fired, and frauds."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ledgerstar.streaming.delivery_stream import hourly_signal_parts, parts_sink, sum_parts
+
+    state = _gated_stream(
+        spark, source_dir, state_dir, lambda s: [parts_sink(os.path.join(s, "hourly_parts"), hourly_signal_parts)]
+    )
+    columns = ["transactions", "ledger_gap", "emptied", "off_hours", "high_value", "frauds"]
+    rolled = sum_parts(spark.read.parquet(os.path.join(state, "hourly_parts")), ["step"], columns)
+    return rolled.select("step", *[F.col(c).cast("long").alias(c) for c in columns])
+
+
+def audit_star_quality(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Build and write the star, run every declared rule over the written tables,
+    and write the violation report as a table."""
+    import os
+
+    from ledgerstar.session import work_dir
+
+    star_dir, tables = _built_star(spark, source_dir)
+    report_path = report_dir or os.path.join(star_dir, "quality_report")
+    quality.audit_star_quality(tables).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)

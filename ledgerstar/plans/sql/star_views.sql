@@ -75,7 +75,11 @@ risk AS (
 ),
 risk_dim AS (
     SELECT *, CASE WHEN risk_score >= 60 THEN 'HIGH' WHEN risk_score >= 30 THEN 'MEDIUM'
-                   WHEN risk_score >= 1 THEN 'LOW' ELSE 'NONE' END AS risk_tier
+                   WHEN risk_score >= 1 THEN 'LOW' ELSE 'NONE' END AS risk_tier,
+           NULLIF(concat_ws(',', CASE WHEN has_receiver_ledger_gap THEN 'LEDGER_GAP' END,
+                                 CASE WHEN has_account_emptied THEN 'EMPTIED' END,
+                                 CASE WHEN is_off_hours THEN 'OFF_HOURS' END,
+                                 CASE WHEN is_high_value THEN 'HIGH_VALUE' END), '') AS reason_code_list
     FROM risk
 ),
 dates AS (

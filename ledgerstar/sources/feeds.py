@@ -21,6 +21,14 @@ def feed_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def feed_glob(source_dir: str, name: str) -> tuple[str, str]:
+    """A glob matching exactly one feed file, and its folder as the base path.
+
+    The streaming file source reads folders or globs, not single files.
+    """
+    return os.path.join(source_dir, f"{name}.parque[t]"), source_dir
+
+
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(feed_path(source_dir, name))
 
