@@ -11,44 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
+def div_half_up_sql(numerator: str, denominator: str, places: int, numerator_scale: int = 0) -> str:
+    """SQL text for ``numerator / denominator`` rounded half away from zero.
 
-
-def _col(c):
-    return F.col(c) if isinstance(c, str) else c
-
-
-def div_half_up(numerator, denominator, places: int, numerator_scale: int = 0) -> Column:
-    """``numerator / denominator`` rounded half away from zero to ``places`` digits.
-
-    ``numerator`` may be a decimal with ``numerator_scale`` fraction digits (money
-    has 2); ``denominator`` must be a whole number.  The result is NULL when the
-    denominator is 0 or NULL, and is a ``decimal(38, places)``.
+    Both arguments are SQL expressions.  ``numerator`` may carry
+    ``numerator_scale`` fraction digits (money has 2); ``denominator`` must be a
+    whole number.  NULL when the denominator is 0 or NULL; type ``decimal(38, places)``.
     """
-    num = (_col(numerator) * F.lit(10**numerator_scale)).cast(_WIDE)
-    den = _col(denominator).cast(_WIDE)
+    num = f"CAST(({numerator}) * {10**numerator_scale} AS DECIMAL(38,0))"
+    den = f"CAST(({denominator}) AS DECIMAL(38,0))"
     shift = places - numerator_scale
     if shift >= 0:
-        top = F.abs(num) * _lit(2 * 10**shift) + F.abs(den)
-        bottom = F.abs(den) * _lit(2)
+        top = f"abs({num}) * {2 * 10**shift} + abs({den})"
+        bottom = f"abs({den}) * 2"
     else:
-        top = F.abs(num) * _lit(2) + F.abs(den) * _lit(10 ** (-shift))
-        bottom = F.abs(den) * _lit(2 * 10 ** (-shift))
-    quotient = F.call_function("div", top, bottom).cast(_WIDE)
-    signed = F.when(F.signum(num) * F.signum(den) < 0, -quotient).otherwise(quotient)
-    result = (signed / _lit(10**places)).cast(f"decimal(38,{places})")
-    return F.when(den != 0, result)
+        top = f"abs({num}) * 2 + abs({den}) * {10 ** (-shift)}"
+        bottom = f"abs({den}) * {2 * 10 ** (-shift)}"
+    quotient = f"CAST((({top}) div ({bottom})) AS DECIMAL(38,0))"
+    signed = f"CASE WHEN signum({num}) * signum({den}) < 0 THEN -{quotient} ELSE {quotient} END"
+    return f"CASE WHEN {den} <> 0 THEN CAST(({signed}) / {10**places} AS DECIMAL(38,{places})) END"
 
 
-def _lit(value: int) -> Column:
-    return F.lit(value).cast(_WIDE)
+def div_half_up(numerator: str, denominator: str, places: int, numerator_scale: int = 0) -> Column:
+    """``numerator / denominator`` (SQL expressions) rounded half away from zero."""
+    return F.expr(div_half_up_sql(numerator, denominator, places, numerator_scale))
 
 
-def pct_half_up(part, whole, places: int) -> Column:
+def pct_half_up(part: str, whole: str, places: int) -> Column:
     """``100 * part / whole`` for whole-number counts, rounded half-up, as a decimal."""
-    return div_half_up(_col(part) * F.lit(100), whole, places)
+    return div_half_up(f"({part}) * 100", whole, places)
 
 
-def pct_or_null(part, whole, places: int) -> Column:
+def pct_or_null(part: str, whole: str, places: int) -> Column:
     """``pct_half_up`` as a double, NULL on a zero or NULL denominator."""
-    return pct_half_up(part, whole, places).cast("double")
+    return F.expr(f"CAST({div_half_up_sql(f'({part}) * 100', whole, places)} AS DOUBLE)")

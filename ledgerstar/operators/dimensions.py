@@ -48,7 +48,7 @@ DAY_PARTS = ("NIGHT", "MORNING", "AFTERNOON", "EVENING")
 
 def conform_to(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select a table's declared columns in declared order, cast to declared types."""
-    return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+    return df.selectExpr(*[f"CAST(`{c.name}` AS {c.dtype.simpleString()}) AS `{c.name}`" for c in spec.columns])
 
 
 def load_time_literal(load_ts: str) -> Column:

@@ -54,78 +54,76 @@ _MONEY = "decimal(18,2)"
 _RATIO_LIMIT = 10**9
 
 
-def ledger_measures(valid: DataFrame) -> DataFrame:
-    """Balance deltas, ledger variances, drain ratio and the emptied flag.
+def measure_columns(amount=None, fund_direction=None) -> dict:
+    """Column expressions for balance deltas, ledger variances, drain ratio and the
+    emptied flag, written over the delivered columns only (one projection).
 
     ``s`` is +1 when funds flow in to the originator (fund direction IN), else -1;
     originator variance = delta - s * amount, destination variance = delta + s * amount.
     """
-    amount = F.col("amount")
-    orig_delta = F.col("orig_balance_after") - F.col("orig_balance_before")
-    dest_delta = F.col("dest_balance_after") - F.col("dest_balance_before")
-    inflow = F.col("fund_direction") == "IN"
+    amount = F.col("amount") if amount is None else amount
+    inflow = (F.col("fund_direction") if fund_direction is None else fund_direction) == "IN"
     before = F.col("orig_balance_before")
+    orig_delta = (F.col("orig_balance_after") - before).cast(_MONEY)
+    dest_delta = (F.col("dest_balance_after") - F.col("dest_balance_before")).cast(_MONEY)
     fits = F.abs(amount) < F.abs(before) * F.lit(_RATIO_LIMIT)
-    ratio = div_half_up(amount * F.lit(100), before * F.lit(100), 6)
-    return (
-        valid.withColumn("orig_balance_delta", orig_delta.cast(_MONEY))
-        .withColumn("dest_balance_delta", dest_delta.cast(_MONEY))
-        .withColumn(
-            "orig_ledger_variance",
-            F.when(inflow, F.col("orig_balance_delta") - amount)
-            .otherwise(F.col("orig_balance_delta") + amount)
-            .cast(_MONEY),
-        )
-        .withColumn(
-            "dest_ledger_variance",
-            F.when(inflow, F.col("dest_balance_delta") + amount)
-            .otherwise(F.col("dest_balance_delta") - amount)
-            .cast(_MONEY),
-        )
-        .withColumn(
-            "balance_drain_ratio",
-            F.when((before != 0) & fits, ratio.try_cast("decimal(15,6)")),
-        )
-        .withColumn("is_account_emptied", (before > 0) & (F.col("orig_balance_after") == 0))
-    )
+    ratio = div_half_up("amount * 100", "orig_balance_before * 100", 6)
+    return {
+        "orig_balance_delta": orig_delta,
+        "dest_balance_delta": dest_delta,
+        "orig_ledger_variance": F.when(inflow, orig_delta - amount).otherwise(orig_delta + amount).cast(_MONEY),
+        "dest_ledger_variance": F.when(inflow, dest_delta + amount).otherwise(dest_delta - amount).cast(_MONEY),
+        "balance_drain_ratio": F.when((before != 0) & fits, ratio.try_cast("decimal(15,6)")),
+        "is_account_emptied": (before > 0) & (F.col("orig_balance_after") == 0),
+    }
 
 
-def assign_risk_signals(measured: DataFrame, high_value_threshold=DEFAULT_HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """The four signals per transaction and the risk-signal key they pack into."""
+def ledger_measures(valid: DataFrame) -> DataFrame:
+    """The valid ledger with balance deltas, ledger variances, drain ratio and emptied flag."""
+    return valid.withColumns(measure_columns())
+
+
+def signal_columns(high_value_threshold=DEFAULT_HIGH_VALUE_THRESHOLD) -> dict:
+    """The four signal flags and the risk-signal key, over measured rows."""
     threshold = F.lit(Decimal(high_value_threshold)).cast(_MONEY)
-    flagged = (
-        measured.withColumn(
-            "has_receiver_ledger_gap",
-            (F.col("counterparty_class") == "CUSTOMER") & (F.col("dest_ledger_variance") != 0),
-        )
-        .withColumn("has_account_emptied", F.col("is_account_emptied"))
-        .withColumn("is_off_hours", F.pmod(F.col("step") - 1, F.lit(24)) < OFF_HOURS)
-        .withColumn("is_high_value", F.col("amount") >= threshold)
-    )
+    flags = {
+        "has_receiver_ledger_gap": (F.col("counterparty_class") == "CUSTOMER") & (F.col("dest_ledger_variance") != 0),
+        "has_account_emptied": F.col("is_account_emptied"),
+        "is_off_hours": F.pmod(F.col("step") - 1, F.lit(24)) < OFF_HOURS,
+        "is_high_value": F.col("amount") >= threshold,
+    }
     key = sum(
-        (F.col(c).cast("int") * F.lit(1 << bit) for bit, c in enumerate(SIGNAL_COLUMNS)),
+        (flags[c].cast("int") * F.lit(1 << bit) for bit, c in enumerate(SIGNAL_COLUMNS)),
         F.lit(0),
     )
-    return flagged.withColumn("risk_signal_key", key.cast("int"))
+    return {**flags, "risk_signal_key": key.cast("int")}
+
+
+def assign_risk_signals(measured: DataFrame, high_value_threshold=DEFAULT_HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """The four signals per transaction and the risk-signal key they pack into."""
+    return measured.withColumns(signal_columns(high_value_threshold))
 
 
 def scored_ledger(valid: DataFrame, places: DataFrame, high_value_threshold=DEFAULT_HIGH_VALUE_THRESHOLD) -> DataFrame:
     """The valid ledger with measures, signals and every dimension key resolved.
 
     Keeps the natural ids and type attributes next to the keys so that rollups and
-    reports need no join back to the dimensions.
+    reports need no join back to the dimensions.  Three projections in all.
     """
     known = bounded_broadcast(places.select(F.col("location_id").alias("_place")))
     located = valid.join(known, valid["location_id"] == known["_place"], "left")
-    return (
-        assign_risk_signals(ledger_measures(located), high_value_threshold)
-        .withColumn("location_key", F.coalesce(F.col("_place"), F.lit(-1)))
-        .drop("_place")
-        .withColumn("date_key", date_key_of_step("step"))
-        .withColumn("activity_date_key", day_key_of_date_key("date_key"))
-        .withColumn("orig_account_key", account_version_key("orig_account_id"))
-        .withColumn("dest_account_key", account_version_key("dest_account_id"))
-    )
+    date_key = date_key_of_step("step")
+    measured = located.withColumns(
+        {
+            **measure_columns(),
+            "location_key": F.coalesce(F.col("_place"), F.lit(-1)),
+            "date_key": date_key,
+            "activity_date_key": day_key_of_date_key(date_key),
+            "orig_account_key": account_version_key("orig_account_id"),
+            "dest_account_key": account_version_key("dest_account_id"),
+        }
+    ).drop("_place")
+    return measured.withColumns(signal_columns(high_value_threshold))
 
 
 def build_fact_transaction(scored: DataFrame, load_ts: str) -> DataFrame:

@@ -92,10 +92,8 @@ def reason_checks(max_step: int = LAST_STEP) -> list:
 def with_reasons(annotated: DataFrame, max_step: int = LAST_STEP) -> DataFrame:
     """Add ``reasons`` (comma-joined, NULL when none) and ``accepted``."""
     parts = [F.when(failed, F.lit(name)) for name, failed in reason_checks(max_step)]
-    joined = F.concat_ws(",", *parts)
-    return annotated.withColumn("reasons", F.nullif(joined, F.lit(""))).withColumn(
-        "accepted", F.col("reasons").isNull()
-    )
+    reasons = F.nullif(F.concat_ws(",", *parts), F.lit(""))
+    return annotated.withColumns({"reasons": reasons, "accepted": reasons.isNull()})
 
 
 def annotate_deliveries(raw: DataFrame, transaction_types: DataFrame, max_step: int = LAST_STEP) -> DataFrame:

@@ -38,5 +38,5 @@ def exact_median(rows: DataFrame, group: list[str], value: str, alias: str, plac
     mids = middle_values(rows, group, value)
     return mids.select(
         *group,
-        div_half_up(F.col("_low") + F.col("_high"), F.lit(2), places, numerator_scale=scale).alias(alias),
+        div_half_up("_low + _high", "2", places, numerator_scale=scale).alias(alias),
     )

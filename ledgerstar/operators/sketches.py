@@ -76,12 +76,12 @@ def heavy_hitter_accounts(valid: DataFrame, share: float = 0.01) -> DataFrame:
 def hot_account_skew_report(valid: DataFrame, k: int = 20) -> DataFrame:
     total = valid.select(F.count("*")).scalar()
     counts = account_appearances(valid)
-    ranked = top_k_with_ties(counts, F.desc("appearances"), k, "appearance_rank")
+    ranked = top_k_with_ties(counts, F.desc("appearances"), k, "appearance_rank").withColumn("_all", total)
     return ranked.select(
         "account_id",
         "appearances",
         "as_originator",
         "as_destination",
-        pct_or_null("appearances", total, 4).alias("share_pct"),
+        pct_or_null("appearances", "_all", 4).alias("share_pct"),
         "appearance_rank",
     )

@@ -68,9 +68,9 @@ def late_arrival_report(raw: DataFrame, max_step: int = LAST_STEP) -> DataFrame:
     rows = raw.where(F.col("step").between(1, max_step)).select(bucket.alias("bucket"), lateness.alias("_late"))
     per_bucket = rows.groupBy("bucket").agg(F.count("*").alias("deliveries"), F.max("_late").alias("_max_late"))
     everything = Window.partitionBy()
-    return per_bucket.select(
+    return per_bucket.withColumn("_all", F.sum("deliveries").over(everything)).select(
         "bucket",
         "deliveries",
-        pct_or_null("deliveries", F.sum("deliveries").over(everything), 2).alias("share_pct"),
+        pct_or_null("deliveries", "_all", 2).alias("share_pct"),
         (F.col("_max_late").cast("double") / F.lit(float(_MICROS_PER_HOUR))).alias("max_lateness_hours"),
     )

@@ -38,13 +38,13 @@ def tune_high_value_threshold(valid: DataFrame) -> DataFrame:
             (F.lit(2.0) * F.col("frauds_running")) / (F.col("rows_running") + frauds), F.lit(0.0)
         ).alias("f1"),
     )
-    best = scored.orderBy(F.desc("f1"), F.asc("threshold")).limit(1)
+    best = scored.orderBy(F.desc("f1"), F.asc("threshold")).limit(1).withColumn("_frauds", frauds)
     return best.select(
         F.col("threshold").cast("decimal(18,2)").alias("threshold"),
         F.col("flagged").cast("long").alias("flagged"),
         F.col("true_positives").cast("long").alias("true_positives"),
         pct_or_null("true_positives", "flagged", 2).alias("precision_pct"),
-        pct_or_null("true_positives", frauds, 2).alias("recall_pct"),
+        pct_or_null("true_positives", "_frauds", 2).alias("recall_pct"),
         "f1",
     )
 

@@ -13,6 +13,9 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # PySpark otherwise records the Python call site of every column function,
+    # several JVM round trips each, which dominates building a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
