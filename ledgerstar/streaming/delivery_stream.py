@@ -1,6 +1,8 @@
 """Structured Streaming over the raw delivery feed.
 
-Deliveries are read as a file stream in arrival order.  Each micro-batch goes
+Deliveries are read as a file stream in arrival order: the file source takes files
+in modification-time order, so a landing folder must receive them as they arrive
+(a later delivery of an id must not land before its first).  Each micro-batch goes
 through ``StreamGate``: its deliveries are gated exactly as the batch gate does
 (first arrival per transaction id, counting ids seen in earlier micro-batches), and
 the batch's valid rows and rejects are handed to the job's sinks.

@@ -40,11 +40,15 @@ def arrivals(spark, odd):
 
 
 def _land(files, landing):
+    """Copy files into the landing folder with strictly increasing modification
+    times: the file source reads files in that order, which is arrival order."""
     os.makedirs(landing, exist_ok=True)
+    base = 1_700_000_000
     for i, path in enumerate(files):
         target = os.path.join(landing, f"{i:04d}-{os.path.basename(path)}")
         if not os.path.exists(target):
             shutil.copy(path, target)
+            os.utime(target, (base + 60 * i, base + 60 * i))
 
 
 def test_stream_resumes_and_ends_with_the_valid_ledger(spark, odd, arrivals):
