@@ -119,7 +119,7 @@ def fraud_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fraud_scorecard_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return fraud.fraud_scorecard_by_day(star.fact_transaction, star.dim_risk_signal, star.dim_date)
+    return fraud.fraud_scorecard_by_day(star.fact_transaction, star.dim_risk_signal, star.calendar)
 
 
 def signal_hit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,52 +139,49 @@ def scorecard_threshold_curve(spark: SparkSession, source_dir: str) -> DataFrame
 
 def top_activity_days(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return revenue.top_activity_days(star.fact_daily_financial_activity, star.dim_date, star.dim_transaction_type)
+    return revenue.top_activity_days(star.fact_daily_financial_activity, star.calendar, star.types)
 
 
 def merchant_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return revenue.merchant_revenue_trend(star.fact_merchant_revenue, star.dim_date)
+    return revenue.merchant_revenue_trend(star.fact_merchant_revenue, star.calendar)
 
 
 def top_merchants_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
-    return revenue.top_merchants_by_revenue(star.fact_merchant_revenue, star.dim_account)
+    return revenue.top_merchants_from_ledger(_star(spark, source_dir).scored)
 
 
 def weekly_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return revenue.weekly_revenue_rollup(star.fact_merchant_revenue, star.dim_date)
+    return revenue.weekly_revenue_rollup(star.fact_merchant_revenue, star.calendar)
 
 
 def merchant_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return revenue.merchant_revenue_share(star.fact_merchant_revenue, star.dim_date)
+    return revenue.merchant_revenue_share(star.fact_merchant_revenue, star.calendar)
 
 
 def daily_fraud_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return revenue.daily_fraud_exposure(star.fact_daily_financial_activity, star.dim_date)
+    return revenue.daily_fraud_exposure(star.fact_daily_financial_activity, star.calendar)
 
 
 def reconcile_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir).materialize()
     return revenue.reconcile_rollups(star.fact_transaction, star.fact_daily_financial_activity)
 
 
 def activity_band_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
-    return exposure.activity_band_exposure(star.fact_transaction, star.dim_account)
+    return exposure.band_exposure_from_ledger(_star(spark, source_dir).scored)
 
 
 def band_type_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
-    return exposure.band_type_exposure(star.fact_transaction, star.dim_account, star.dim_transaction_type)
+    return exposure.band_type_exposure_from_ledger(_star(spark, source_dir).scored)
 
 
 def fraud_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return exposure.fraud_by_hour_of_day(star.fact_transaction, star.dim_date)
+    return exposure.fraud_by_hour_of_day(star.fact_transaction, star.calendar)
 
 
 def fraud_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,15 +233,15 @@ def fit_scorecard_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.audit_not_null(_star(spark, source_dir).tables())
+    return quality.audit_not_null(_star(spark, source_dir).materialize().tables())
 
 
 def audit_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.audit_primary_key(_star(spark, source_dir).tables())
+    return quality.audit_primary_key(_star(spark, source_dir).materialize().tables())
 
 
 def audit_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.audit_range(_star(spark, source_dir).tables())
+    return quality.audit_range(_star(spark, source_dir).materialize().tables())
 
 
 def audit_domain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,7 +249,7 @@ def audit_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.audit_orphans(_star(spark, source_dir).tables())
+    return quality.audit_orphans(_star(spark, source_dir).materialize().tables())
 
 
 # --------------------------------------------------------------- account history
@@ -300,7 +297,7 @@ def apply_scd2_from_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
 
     from ledgerstar.operators.dimensions import build_dim_account as dim_from
 
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir).materialize()
     first_half = dim_from(star.valid.where(F.col("step") <= FIRST_HALF_LAST_STEP), star.load_ts)
     profile = star.dim_account
     history = scd2.apply_profile_snapshot(first_half, profile, LEDGER_SNAPSHOT_DATE)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.calendar import (
+    LAST_STEP,
     calendar_date_of_step,
     date_key_of_timestamp,
     step_start,
@@ -74,6 +75,16 @@ def build_dim_date(valid: DataFrame, load_ts: str) -> DataFrame:
     steps = valid.agg(F.max("step").alias("last_step")).select(
         F.explode(F.sequence(F.lit(1), F.col("last_step"))).alias("step_number")
     )
+    return calendar_rows(steps, load_ts)
+
+
+def full_calendar(spark: SparkSession, load_ts: str, last_step: int = LAST_STEP) -> DataFrame:
+    """Every step of the calendar; joins from the fact match exactly as with ``build_dim_date``."""
+    steps = spark.range(1, last_step + 1).select(F.col("id").cast("int").alias("step_number"))
+    return calendar_rows(steps, load_ts)
+
+
+def calendar_rows(steps: DataFrame, load_ts: str) -> DataFrame:
     ts = step_start("step_number")
     hour = F.hour(ts)
     iso_day = F.weekday(ts) + F.lit(1)
@@ -107,7 +118,12 @@ def build_dim_date(valid: DataFrame, load_ts: str) -> DataFrame:
 def build_dim_transaction_type(valid: DataFrame, transaction_types: DataFrame, load_ts: str) -> DataFrame:
     """Lookup rows whose code occurs in the valid ledger."""
     used = valid.select("type_key").distinct()
-    rows = transaction_types.join(used, "type_key", "left_semi").select(
+    return type_rows(transaction_types.join(used, "type_key", "left_semi"), load_ts)
+
+
+def type_rows(transaction_types: DataFrame, load_ts: str) -> DataFrame:
+    """Lookup rows in the type dimension's shape; joins from the fact match exactly."""
+    rows = transaction_types.select(
         F.col("type_key").alias("transaction_type_key"),
         "type_code",
         "type_name",

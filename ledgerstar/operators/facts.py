@@ -5,25 +5,24 @@ account keys are hashes of the account id (the same function the account dimensi
 uses), and the only join is a broadcast of the bounded places lookup.  So building
 the fact adds no shuffle to the gate's one.
 
-The rollups aggregate in two levels where a distinct count is needed: first by the
-group and the counted key (an even shuffle), then by the group alone, where the
-map-side partial aggregation collapses even the hottest merchant before anything
-leaves the executor.  Joins to the account dimension happen after aggregation, on
-one row per account, so skewed accounts never meet a join.
+The rollups read the fact once.  Distinct counts and the exact median come from
+one aggregation by (group, counted key or amount), an even shuffle whose map-side
+partial step collapses the hottest merchant, followed by an aggregation per group.
+Joins to the account dimension happen after aggregation, on one row per account,
+so skewed accounts never meet a join.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.calendar import date_key_of_step, day_key_of_date_key
 from ledgerstar.functions.keys import account_version_key
 from ledgerstar.functions.numeric import div_half_up, pct_half_up
 from ledgerstar.operators.dimensions import conform_to, load_time_literal
-from ledgerstar.operators.quantiles import exact_median
 from ledgerstar.schemas import FACT_DAILY_ACTIVITY, FACT_MERCHANT_REVENUE, FACT_TRANSACTION
 from ledgerstar.sources.feeds import bounded_broadcast
 
@@ -150,79 +149,116 @@ def build_fact_transaction(scored: DataFrame, load_ts: str) -> DataFrame:
     return conform_to(rows, FACT_TRANSACTION)
 
 
-def _distinct_per_group(rows: DataFrame, group: list[str], key: str, alias: str) -> DataFrame:
-    """Exact distinct count of ``key`` per group, in two aggregation levels."""
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(*group, key)
-        .agg(F.lit(1).alias("_one"))
-        .groupBy(*group)
-        .agg(F.count("*").alias(alias))
-    )
-
-
 def build_daily_activity(fact: DataFrame, load_ts: str) -> DataFrame:
-    """Roll the transaction fact up to one row per calendar day and type."""
+    """Roll the transaction fact up to one row per calendar day and type, in one pass.
+
+    Each fact row is expanded into three keyed rows: its amount, its originator and
+    its destination.  One aggregation by (day, type, kind, value) then yields, per
+    group, the amount value counts (for the exact median and all amount measures)
+    and one row per distinct account in each role.  A window over the amount rows
+    finds the middle positions, and a last aggregation per (day, type) assembles the
+    row.  The fact is read once, and no group's raw rows are ever gathered in one
+    place.
+    """
     group = ["activity_date_key", "transaction_type_key"]
-    rows = fact.select(
+    expanded = fact.select(
         day_key_of_date_key("date_key").alias("activity_date_key"),
         "transaction_type_key",
-        "orig_account_key",
-        "dest_account_key",
-        F.col("transaction_amount").alias("amount"),
-        "is_fraud",
-        "is_flagged_fraud",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit(0).alias("kind"),
+                    F.col("transaction_amount").alias("amount"),
+                    F.lit(None).cast("bigint").alias("account"),
+                    F.col("is_fraud").cast("int").alias("fraud"),
+                    F.col("is_flagged_fraud").cast("int").alias("flagged"),
+                ),
+                F.struct(
+                    F.lit(1).alias("kind"),
+                    F.lit(None).cast(_MONEY).alias("amount"),
+                    F.col("orig_account_key").alias("account"),
+                    F.lit(0).alias("fraud"),
+                    F.lit(0).alias("flagged"),
+                ),
+                F.struct(
+                    F.lit(2).alias("kind"),
+                    F.lit(None).cast(_MONEY).alias("amount"),
+                    F.col("dest_account_key").alias("account"),
+                    F.lit(0).alias("fraud"),
+                    F.lit(0).alias("flagged"),
+                ),
+            )
+        ),
     )
-    main = rows.groupBy(*group).agg(
-        F.count("*").alias("transaction_count"),
-        F.sum("amount").alias("total_amount"),
-        F.max("amount").alias("max_amount"),
-        F.count_if("is_fraud").alias("fraud_count"),
-        F.coalesce(F.sum(F.when(F.col("is_fraud"), F.col("amount"))), F.lit(Decimal("0.00"))).alias("fraud_amount"),
-        F.count_if("is_flagged_fraud").alias("flagged_count"),
+    keyed = expanded.groupBy(*group, "kind", "amount", "account").agg(
+        F.count("*").alias("n"), F.sum("fraud").alias("frauds"), F.sum("flagged").alias("flags")
     )
-    medians = exact_median(rows, group, "amount", "median_amount")
-    origs = _distinct_per_group(rows, group, "orig_account_key", "distinct_orig_accounts")
-    dests = _distinct_per_group(rows, group, "dest_account_key", "distinct_dest_accounts")
-    joined = (
-        main.join(medians, group, "left")
-        .join(origs, group, "left")
-        .join(dests, group, "left")
-        .select(
-            *group,
-            "transaction_count",
-            "total_amount",
-            div_half_up("total_amount", "transaction_count", 2, numerator_scale=2).alias("avg_amount"),
-            "median_amount",
-            "max_amount",
-            F.coalesce("distinct_orig_accounts", F.lit(0)).alias("distinct_orig_accounts"),
-            F.coalesce("distinct_dest_accounts", F.lit(0)).alias("distinct_dest_accounts"),
-            "fraud_count",
-            "fraud_amount",
-            "flagged_count",
-            pct_half_up("fraud_count", "transaction_count", 6).alias("fraud_rate_pct"),
-            load_time_literal(load_ts).alias("dw_load_ts"),
-        )
+    running = Window.partitionBy(*group, "kind").orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*group, "kind")
+    positioned = keyed.withColumns(
+        {"_upto": F.sum("n").over(running), "_total": F.sum("n").over(whole)}
+    )
+    amounts = F.col("kind") == 0
+    low_pos = F.call_function("div", F.col("_total") + 1, F.lit(2))
+    high_pos = F.call_function("div", F.col("_total"), F.lit(2)) + 1
+
+    def at(pos):
+        return amounts & (F.col("_upto") >= pos) & (F.col("_upto") - F.col("n") < pos)
+
+    rolled = positioned.groupBy(*group).agg(
+        F.sum(F.when(amounts, F.col("n"))).alias("transaction_count"),
+        F.sum(F.when(amounts, F.col("amount") * F.col("n"))).alias("total_amount"),
+        F.max(F.when(amounts, F.col("amount"))).alias("max_amount"),
+        F.min(F.when(at(low_pos), F.col("amount"))).alias("_low"),
+        F.min(F.when(at(high_pos), F.col("amount"))).alias("_high"),
+        F.count_if((F.col("kind") == 1) & F.col("account").isNotNull()).alias("distinct_orig_accounts"),
+        F.count_if((F.col("kind") == 2) & F.col("account").isNotNull()).alias("distinct_dest_accounts"),
+        F.sum(F.when(amounts, F.col("frauds"))).alias("fraud_count"),
+        F.coalesce(F.sum(F.when(amounts, F.col("amount") * F.col("frauds"))), F.lit(0)).alias("fraud_amount"),
+        F.sum(F.when(amounts, F.col("flags"))).alias("flagged_count"),
     )
-    return conform_to(joined, FACT_DAILY_ACTIVITY)
+    rows = rolled.select(
+        *group,
+        "transaction_count",
+        "total_amount",
+        div_half_up("total_amount", "transaction_count", 2, numerator_scale=2).alias("avg_amount"),
+        div_half_up("_low + _high", "2", 2, numerator_scale=2).alias("median_amount"),
+        "max_amount",
+        "distinct_orig_accounts",
+        "distinct_dest_accounts",
+        "fraud_count",
+        "fraud_amount",
+        "flagged_count",
+        pct_half_up("fraud_count", "transaction_count", 6).alias("fraud_rate_pct"),
+        load_time_literal(load_ts).alias("dw_load_ts"),
+    )
+    return conform_to(rows, FACT_DAILY_ACTIVITY)
 
 
 def merchant_payment_rollup(payments: DataFrame, merchant_col: str) -> DataFrame:
-    """Day x merchant measures over payment rows (``activity_date_key``, ``amount``, ``payer``)."""
+    """Day x merchant measures over payment rows (``activity_date_key``, ``amount``, ``payer``).
+
+    Two aggregation levels in one chain: per (day, merchant, payer), then per
+    (day, merchant), where counting the first level's rows gives distinct payers.
+    The second level's partial aggregation collapses the hot chain merchant map-side.
+    """
     group = ["activity_date_key", merchant_col]
-    main = payments.groupBy(*group).agg(
-        F.count("*").alias("payment_count"),
-        F.sum("amount").alias("gross_revenue"),
-        F.max("amount").alias("max_ticket_value"),
+    per_payer = payments.groupBy(*group, "payer").agg(
+        F.count("*").alias("_n"), F.sum("amount").alias("_sum"), F.max("amount").alias("_max")
+    )
+    rolled = per_payer.groupBy(*group).agg(
+        F.sum("_n").alias("payment_count"),
+        F.sum("_sum").alias("gross_revenue"),
+        F.max("_max").alias("max_ticket_value"),
+        F.count_if(F.col("payer").isNotNull()).alias("distinct_payers"),
     )
-    payers = _distinct_per_group(payments, group, "payer", "distinct_payers")
-    return main.join(payers, group, "left").select(
+    return rolled.select(
         *group,
         "payment_count",
         "gross_revenue",
         div_half_up("gross_revenue", "payment_count", 2, numerator_scale=2).alias("avg_ticket_value"),
         "max_ticket_value",
-        F.coalesce("distinct_payers", F.lit(0)).alias("distinct_payers"),
+        "distinct_payers",
     )
 
 
@@ -254,6 +290,19 @@ def build_merchant_revenue(
     return conform_to(rows, FACT_MERCHANT_REVENUE)
 
 
+def merchant_revenue_from_scored(scored: DataFrame, load_ts: str) -> DataFrame:
+    """``build_merchant_revenue`` over the scored ledger: revenue-bearing payments whose
+    destination id starts with M (the account dimension's MERCHANT rule)."""
+    payments = scored.where(F.col("is_revenue_bearing") & F.col("dest_account_id").startswith("M")).select(
+        "activity_date_key",
+        F.col("dest_account_key").alias("merchant_account_key"),
+        "amount",
+        F.col("orig_account_key").alias("payer"),
+    )
+    rows = merchant_payment_rollup(payments, "merchant_account_key").withColumn("dw_load_ts", load_time_literal(load_ts))
+    return conform_to(rows, FACT_MERCHANT_REVENUE)
+
+
 def ledger_gap_report(fact: DataFrame) -> DataFrame:
     """Per day and type: rows with unbalanced ledgers and the size of the gaps."""
     return (

@@ -139,11 +139,48 @@ class Star:
 
     @cached_property
     def fact_merchant_revenue(self) -> DataFrame:
-        return self._table(
-            "fact_merchant_revenue",
-            lambda: facts.build_merchant_revenue(
+        if "fact_merchant_revenue" in self.stored:
+            return self.stored["fact_merchant_revenue"]
+        if self.stored:
+            return facts.build_merchant_revenue(
                 self.fact_transaction, self.dim_transaction_type, self.dim_account, self.load_ts
-            ),
+            )
+        # merchants are the ids starting with M, the account dimension's own rule,
+        # so the ledger alone decides: one read of it, no join to the dimension
+        return facts.merchant_revenue_from_scored(self.scored, self.load_ts)
+
+    # ------------------------------------------------- join-only dimensions
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The stored calendar, or every step of it: inner joins from the fact and the
+        rollups give the same rows as with ``dim_date``, without reading the ledger."""
+        if "dim_date" in self.stored:
+            return self.stored["dim_date"]
+        return dims.full_calendar(self.spark, self.load_ts, self.max_step)
+
+    @cached_property
+    def types(self) -> DataFrame:
+        """The stored type dimension, or the whole lookup in its shape (same joins)."""
+        if "dim_transaction_type" in self.stored:
+            return self.stored["dim_transaction_type"]
+        return dims.type_rows(self.transaction_types, self.load_ts)
+
+    def materialize(self) -> "Star":
+        """Checkpoint the valid ledger (shared checkpoint folder) so that jobs reading
+        several star tables run the gate once.  Returns a star over the stored rows."""
+        from ledgerstar.session import checkpoint_dir
+
+        checkpoint_dir(self.spark)
+        stored = self.valid.checkpoint(eager=True)
+        return Star.from_valid(
+            self.spark,
+            stored,
+            self.transaction_types,
+            self.places,
+            load_ts=self.load_ts,
+            high_value_threshold=self.high_value_threshold,
+            max_step=self.max_step,
         )
 
     def table(self, name: str) -> DataFrame:

@@ -3,6 +3,8 @@ one exchange for the gate, partial rank limits for top-k."""
 
 import re
 
+import pytest
+
 from ledgerstar import jobs
 
 
@@ -39,3 +41,13 @@ def test_no_job_in_the_analytics_uses_a_cartesian_product(spark, small):
                  "band_type_exposure", "merchant_revenue_share", "activity_band_exposure_history"):
         text = plan(getattr(jobs, name)(spark, small))
         assert not any(node in text for node in PYTHON_NODES + CARTESIAN), name
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["build_daily_activity", "build_merchant_revenue", "activity_band_exposure", "band_type_exposure",
+     "top_merchants_by_revenue", "weekly_revenue_rollup", "fraud_scorecard_by_day", "top_activity_days"],
+)
+def test_headline_jobs_shuffle_the_feed_once(spark, small, name):
+    text = plan(getattr(jobs, name)(spark, small))
+    assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", text)) == 1, name
