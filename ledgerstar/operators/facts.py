@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.calendar import date_key_of_step, day_key_of_date_key
 from ledgerstar.functions.keys import account_version_key
 from ledgerstar.functions.numeric import div_half_up, pct_half_up
 from ledgerstar.operators.dimensions import conform_to, load_time_literal
+from ledgerstar.operators.running import running_totals
 from ledgerstar.schemas import FACT_DAILY_ACTIVITY, FACT_MERCHANT_REVENUE, FACT_TRANSACTION
 from ledgerstar.sources.feeds import bounded_broadcast
 
@@ -153,12 +154,12 @@ def build_daily_activity(fact: DataFrame, load_ts: str) -> DataFrame:
     """Roll the transaction fact up to one row per calendar day and type, in one pass.
 
     Each fact row is expanded into three keyed rows: its amount, its originator and
-    its destination.  One aggregation by (day, type, kind, value) then yields, per
-    group, the amount value counts (for the exact median and all amount measures)
-    and one row per distinct account in each role.  A window over the amount rows
-    finds the middle positions, and a last aggregation per (day, type) assembles the
-    row.  The fact is read once, and no group's raw rows are ever gathered in one
-    place.
+    its destination.  One aggregation by (day, type, kind, value) -- checkpointed, so
+    the fact is read once -- yields per group the amount value counts (for the exact
+    median and all amount measures) and one row per distinct account in each role.
+    Range-partitioned running counts over the amount rows locate the two middle
+    positions without putting a group in one task, and a last aggregation per
+    (day, type) assembles the row.
     """
     group = ["activity_date_key", "transaction_type_key"]
     expanded = fact.select(
@@ -190,33 +191,35 @@ def build_daily_activity(fact: DataFrame, load_ts: str) -> DataFrame:
             )
         ),
     )
-    keyed = expanded.groupBy(*group, "kind", "amount", "account").agg(
-        F.count("*").alias("n"), F.sum("fraud").alias("frauds"), F.sum("flagged").alias("flags")
-    )
-    running = Window.partitionBy(*group, "kind").orderBy("amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group, "kind")
-    positioned = keyed.withColumns(
-        {"_upto": F.sum("n").over(running), "_total": F.sum("n").over(whole)}
+    keyed = (
+        expanded.groupBy(*group, "kind", "amount", "account")
+        .agg(F.count("*").alias("n"), F.sum("fraud").alias("frauds"), F.sum("flagged").alias("flags"))
+        .checkpoint(eager=True)
     )
     amounts = F.col("kind") == 0
-    low_pos = F.call_function("div", F.col("_total") + 1, F.lit(2))
-    high_pos = F.call_function("div", F.col("_total"), F.lit(2)) + 1
+    positioned = running_totals(keyed.where(amounts).select(*group, "amount", "n"), F.col("amount"), "amount", ["n"], group=group)
+    low_pos = F.call_function("div", F.col("n_total") + 1, F.lit(2))
+    high_pos = F.call_function("div", F.col("n_total"), F.lit(2)) + 1
 
     def at(pos):
-        return amounts & (F.col("_upto") >= pos) & (F.col("_upto") - F.col("n") < pos)
+        return (F.col("n_running") >= pos) & (F.col("n_running") - F.col("n") < pos)
 
-    rolled = positioned.groupBy(*group).agg(
+    middles = positioned.where(at(low_pos) | at(high_pos)).groupBy(*group).agg(
+        F.min(F.when(at(low_pos), F.col("amount"))).alias("_low"),
+        F.min(F.when(at(high_pos), F.col("amount"))).alias("_high"),
+    )
+    measures = keyed.groupBy(*group).agg(
         F.sum(F.when(amounts, F.col("n"))).alias("transaction_count"),
         F.sum(F.when(amounts, F.col("amount") * F.col("n"))).alias("total_amount"),
         F.max(F.when(amounts, F.col("amount"))).alias("max_amount"),
-        F.min(F.when(at(low_pos), F.col("amount"))).alias("_low"),
-        F.min(F.when(at(high_pos), F.col("amount"))).alias("_high"),
         F.count_if((F.col("kind") == 1) & F.col("account").isNotNull()).alias("distinct_orig_accounts"),
         F.count_if((F.col("kind") == 2) & F.col("account").isNotNull()).alias("distinct_dest_accounts"),
         F.sum(F.when(amounts, F.col("frauds"))).alias("fraud_count"),
         F.coalesce(F.sum(F.when(amounts, F.col("amount") * F.col("frauds"))), F.lit(0)).alias("fraud_amount"),
         F.sum(F.when(amounts, F.col("flags"))).alias("flagged_count"),
     )
+    # both sides are one row per day and type
+    rolled = measures.join(middles, group, "left")
     rows = rolled.select(
         *group,
         "transaction_count",

@@ -113,3 +113,16 @@ def test_threshold_tuning_matches_brute_force(star):
     got = tuning.tune_high_value_threshold(star.valid).first()
     assert (got["threshold"], got["flagged"], got["true_positives"]) == (best[0], best[2], best[3])
     assert got["f1"] == pytest.approx(best[1], rel=1e-12)
+
+
+def test_grouped_running_totals_when_groups_span_partitions(spark):
+    rows = [(g, v, (v * 7 + g) % 5 + 1) for g in (1, 2) for v in range(400)]
+    df = spark.createDataFrame(rows, "g int, v int, n long")
+    got = running_totals(df, F.col("v"), "v", ["n"], partitions=7, group=["g"]).toPandas()
+    want = pd.DataFrame(rows, columns=["g", "v", "n"]).sort_values(["g", "v"])
+    want["n_running"] = want.groupby("g")["n"].cumsum()
+    want["n_total"] = want.groupby("g")["n"].transform("sum")
+    merged = got.merge(want, on=["g", "v"], suffixes=("", "_want"))
+    assert len(merged) == len(rows)
+    assert (merged["n_running"] == merged["n_running_want"]).all()
+    assert (merged["n_total"] == merged["n_total_want"]).all()
