@@ -10,15 +10,22 @@ shared checkpoint location is used.
 
 from __future__ import annotations
 
+import os
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerstar.operators import dimensions, facts, quality, scd2, sketches
 from ledgerstar.operators import gate as gate_ops
-from ledgerstar.operators import quality, scd2, sketches
 from ledgerstar.plans import exposure, fraud, intake, revenue, tuning
-from ledgerstar.plans.star import Star
-from ledgerstar.sources import feeds
+from ledgerstar.plans.incremental import REVENUE_COLUMNS, IncrementalLedger, arrival_cutoffs
+from ledgerstar.plans.star import Star, now_load_time, read_star, write_star
+from ledgerstar.schemas import FACT_DAILY_ACTIVITY
+from ledgerstar.session import work_dir
+from ledgerstar.sources import feeds, warehouse
+from ledgerstar.streaming import delivery_stream as streams
 
 # Date the ledger profile is applied as a snapshot, and the half-way step before it.
 LEDGER_SNAPSHOT_DATE = "2024-01-16"
@@ -96,17 +103,15 @@ def build_merchant_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ledger_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balance deltas, ledger variances, drain ratio and emptied flag per valid row."""
-    from ledgerstar.operators.facts import MEASURE_COLUMNS
 
-    return _star(spark, source_dir).scored.select("transaction_id", *MEASURE_COLUMNS)
+    return _star(spark, source_dir).scored.select("transaction_id", *facts.MEASURE_COLUMNS)
 
 
 def assign_risk_signals(spark: SparkSession, source_dir: str, high_value_threshold=None) -> DataFrame:
     """The four risk signals and the packed risk key per valid row."""
-    from ledgerstar.operators.facts import SIGNAL_COLUMNS
 
     options = {} if high_value_threshold is None else {"high_value_threshold": Decimal(high_value_threshold)}
-    return _star(spark, source_dir, **options).scored.select("transaction_id", *SIGNAL_COLUMNS, "risk_signal_key")
+    return _star(spark, source_dir, **options).scored.select("transaction_id", *facts.SIGNAL_COLUMNS, "risk_signal_key")
 
 
 # --------------------------------------------------------------------- analytics
@@ -190,9 +195,8 @@ def fraud_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ledger_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from ledgerstar.operators.facts import ledger_gap_report as report
 
-    return report(_star(spark, source_dir).fact_transaction)
+    return facts.ledger_gap_report(_star(spark, source_dir).fact_transaction)
 
 
 # ----------------------------------------------------------------- approximations
@@ -293,12 +297,10 @@ def activity_band_exposure_history(spark: SparkSession, source_dir: str) -> Data
 def apply_scd2_from_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account dimension from the first half of the ledger, then the full-ledger
     profile applied as a snapshot dated on the second half's first day."""
-    from pyspark.sql import functions as F
 
-    from ledgerstar.operators.dimensions import build_dim_account as dim_from
 
     star = _star(spark, source_dir).materialize()
-    first_half = dim_from(star.valid.where(F.col("step") <= FIRST_HALF_LAST_STEP), star.load_ts)
+    first_half = dimensions.build_dim_account(star.valid.where(F.col("step") <= FIRST_HALF_LAST_STEP), star.load_ts)
     profile = star.dim_account
     history = scd2.apply_profile_snapshot(first_half, profile, LEDGER_SNAPSHOT_DATE)
     return history.select(
@@ -320,15 +322,11 @@ WAREHOUSE_DATABASE = "ledgerstar_warehouse"
 
 def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gate the feed and write all eight star tables (full refresh); rows per table."""
-    from ledgerstar.plans.star import write_star
-    from ledgerstar.session import work_dir
 
     return write_star(spark, _star(spark, source_dir), out_dir or work_dir(spark, "star"))
 
 
 def _built_star(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, DataFrame]]:
-    from ledgerstar.plans.star import read_star, write_star
-    from ledgerstar.session import work_dir
 
     star_dir = work_dir(spark, "star")
     write_star(spark, _star(spark, source_dir), star_dir)
@@ -337,22 +335,17 @@ def _built_star(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, Da
 
 def export_star_parquet(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the star, export it to ZSTD Parquet folders; rows and megabytes per table."""
-    from ledgerstar.session import work_dir
-    from ledgerstar.sources.warehouse import export_tables
 
     _, tables = _built_star(spark, source_dir)
-    return export_tables(spark, tables, out_dir or work_dir(spark, "export"))
+    return warehouse.export_tables(spark, tables, out_dir or work_dir(spark, "export"))
 
 
 def _exported_and_loaded(spark: SparkSession, source_dir: str):
-    from ledgerstar.plans.star import now_load_time
-    from ledgerstar.session import work_dir
-    from ledgerstar.sources.warehouse import export_tables, load_tables
 
     _, tables = _built_star(spark, source_dir)
     export_dir = work_dir(spark, "export")
-    export_tables(spark, tables, export_dir)
-    report = load_tables(spark, export_dir, WAREHOUSE_DATABASE, work_dir(spark, "warehouse"), now_load_time())
+    warehouse.export_tables(spark, tables, export_dir)
+    report = warehouse.load_tables(spark, export_dir, WAREHOUSE_DATABASE, work_dir(spark, "warehouse"), now_load_time())
     return tables, report
 
 
@@ -364,7 +357,6 @@ def load_star_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows lost or gained per table by export followed by load (all but the load time)."""
-    from pyspark.sql import functions as F
 
     tables, _ = _exported_and_loaded(spark, source_dir)
     frames = []
@@ -383,23 +375,18 @@ def roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact ordered by date; rows and date range per written file."""
-    from ledgerstar.session import work_dir
-    from ledgerstar.sources.warehouse import clustered_write as write
 
-    return write(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_clustered"))
+    return warehouse.clustered_write(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_clustered"))
 
 
 def export_fact_by_day(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the fact with one ZSTD folder per calendar date; rows and files per date."""
-    from ledgerstar.session import work_dir
-    from ledgerstar.sources.warehouse import export_by_day
 
-    return export_by_day(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_by_day"))
+    return warehouse.export_by_day(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_by_day"))
 
 
 def daily_cutoffs(first: str = "2024-01-02", last: str = "2024-02-12") -> list:
     """Midnight of every day from ``first`` to ``last``, inclusive."""
-    from datetime import date, datetime, timedelta
 
     start, end = date.fromisoformat(first), date.fromisoformat(last)
     return [datetime.combine(start + timedelta(days=i), datetime.min.time()) for i in range((end - start).days + 1)]
@@ -407,12 +394,8 @@ def daily_cutoffs(first: str = "2024-01-02", last: str = "2024-02-12") -> list:
 
 def stage_raw_deliveries(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Append raw deliveries to a staging table in daily arrival batches (resumable)."""
-    from datetime import timedelta
 
-    from pyspark.sql import functions as F
 
-    from ledgerstar.session import work_dir
-    from ledgerstar.sources.warehouse import stage_deliveries
 
     raw = feeds.raw_transactions(spark, source_dir)
     cutoffs = daily_cutoffs()
@@ -421,16 +404,13 @@ def stage_raw_deliveries(spark: SparkSession, source_dir: str, staging_dir: str
         cutoffs.append(last_arrival + timedelta(microseconds=1))
     else:
         cutoffs.append(cutoffs[-1] + timedelta(days=1))
-    return stage_deliveries(spark, raw, staging_dir or work_dir(spark, "staging"), cutoffs)
+    return warehouse.stage_deliveries(spark, raw, staging_dir or work_dir(spark, "staging"), cutoffs)
 
 
 # ---------------------------------------------------------- incremental jobs
 
 
 def _incremental(spark: SparkSession, source_dir: str, state_dir: str | None, rollups: tuple[str, ...]):
-    from ledgerstar.plans.incremental import IncrementalLedger, arrival_cutoffs
-    from ledgerstar.plans.star import now_load_time
-    from ledgerstar.session import work_dir
 
     raw = feeds.raw_transactions(spark, source_dir)
     ledger = IncrementalLedger(
@@ -447,21 +427,18 @@ def _incremental(spark: SparkSession, source_dir: str, state_dir: str | None, ro
 
 def upsert_daily_activity(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily activity rollup kept current by merging daily arrival batches."""
-    from ledgerstar.schemas import FACT_DAILY_ACTIVITY
 
     return _incremental(spark, source_dir, state_dir, ("daily",)).daily().select(*FACT_DAILY_ACTIVITY.column_names)
 
 
 def upsert_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merchant revenue rollup (by merchant id) kept current by daily arrival batches."""
-    from ledgerstar.plans.incremental import REVENUE_COLUMNS
 
     return _incremental(spark, source_dir, state_dir, ("revenue",)).revenue().select(*REVENUE_COLUMNS)
 
 
 def incremental_fact_append(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Transaction fact grown by appending each arrival batch's unseen valid transactions."""
-    from pyspark.sql import functions as F
 
     fact = _incremental(spark, source_dir, state_dir, ()).fact()
     return fact.select(
@@ -480,46 +457,37 @@ def incremental_fact_append(spark: SparkSession, source_dir: str, state_dir: str
 
 def _gated_stream(spark: SparkSession, source_dir: str, state_dir: str | None, make_sinks) -> str:
     """Run the delivery stream over the raw feed until it has read everything."""
-    import os
 
-    from ledgerstar.session import work_dir
-    from ledgerstar.streaming.delivery_stream import StreamGate, delivery_stream, run_stream
 
     state = state_dir or work_dir(spark, "stream")
     path, base = feeds.feed_glob(source_dir, "raw_transactions")
-    gate = StreamGate(
+    gate = streams.StreamGate(
         feeds.transaction_types(spark, source_dir), feeds.places(spark, source_dir), state, make_sinks(state)
     )
-    run_stream(delivery_stream(spark, path, base_path=base), gate, os.path.join(state, "_checkpoint"))
+    streams.run_stream(streams.delivery_stream(spark, path, base_path=base), gate, os.path.join(state, "_checkpoint"))
     return state
 
 
 def ingest_raw_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw feed into a valid table and a quarantine; the valid rows."""
-    import os
 
-    from pyspark.sql import functions as F
 
-    from ledgerstar.streaming.delivery_stream import ingest_sink
 
-    state = _gated_stream(spark, source_dir, state_dir, lambda s: [ingest_sink(s)])
+    state = _gated_stream(spark, source_dir, state_dir, lambda s: [streams.ingest_sink(s)])
     valid = spark.read.parquet(os.path.join(state, "valid"))
     return valid.select("transaction_id", "step", "type_code", "amount", "is_fraud")
 
 
 def stream_daily_activity(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Day x type activity maintained from the delivery stream, late rows included."""
-    import os
 
-    from pyspark.sql import functions as F
 
-    from ledgerstar.streaming.delivery_stream import daily_activity_parts, parts_sink, sum_parts
 
     state = _gated_stream(
-        spark, source_dir, state_dir, lambda s: [parts_sink(os.path.join(s, "daily_parts"), daily_activity_parts)]
+        spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "daily_parts"), streams.daily_activity_parts)]
     )
     parts = spark.read.parquet(os.path.join(state, "daily_parts"))
-    rolled = sum_parts(
+    rolled = streams.sum_parts(
         parts,
         ["activity_date_key", "transaction_type_key"],
         ["transaction_count", "total_amount", "fraud_count", "fraud_amount", "flagged_count"],
@@ -540,17 +508,14 @@ def stream_daily_activity(spark: SparkSession, source_dir: str, state_dir: str |
 
 def stream_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily revenue per merchant maintained from the delivery stream."""
-    import os
 
-    from pyspark.sql import functions as F
 
-    from ledgerstar.streaming.delivery_stream import merchant_revenue_parts, parts_sink, sum_parts
 
     state = _gated_stream(
-        spark, source_dir, state_dir, lambda s: [parts_sink(os.path.join(s, "revenue_parts"), merchant_revenue_parts)]
+        spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "revenue_parts"), streams.merchant_revenue_parts)]
     )
     parts = spark.read.parquet(os.path.join(state, "revenue_parts"))
-    rolled = sum_parts(
+    rolled = streams.sum_parts(
         parts, ["activity_date_key", "merchant_account_id"], ["payment_count", "gross_revenue"], ["max_ticket_value"]
     )
     return rolled.select(
@@ -564,39 +529,30 @@ def stream_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str
 
 def stream_fraud_alerts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """One alert per arriving valid transaction that fires a risk signal."""
-    import os
 
-    from ledgerstar.operators.dimensions import build_dim_risk_signal as risk_dimension
-    from ledgerstar.plans.star import now_load_time
-    from ledgerstar.streaming.delivery_stream import alert_sink
 
-    risk = risk_dimension(spark, now_load_time())
-    state = _gated_stream(spark, source_dir, state_dir, lambda s: [alert_sink(os.path.join(s, "alerts"), risk)])
+    risk = dimensions.build_dim_risk_signal(spark, now_load_time())
+    state = _gated_stream(spark, source_dir, state_dir, lambda s: [streams.alert_sink(os.path.join(s, "alerts"), risk)])
     return spark.read.parquet(os.path.join(state, "alerts")).drop("micro_batch")
 
 
 def stream_hourly_signal_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per event hour: valid transactions, each signal fired, and frauds."""
-    import os
 
-    from pyspark.sql import functions as F
 
-    from ledgerstar.streaming.delivery_stream import hourly_signal_parts, parts_sink, sum_parts
 
     state = _gated_stream(
-        spark, source_dir, state_dir, lambda s: [parts_sink(os.path.join(s, "hourly_parts"), hourly_signal_parts)]
+        spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "hourly_parts"), streams.hourly_signal_parts)]
     )
     columns = ["transactions", "ledger_gap", "emptied", "off_hours", "high_value", "frauds"]
-    rolled = sum_parts(spark.read.parquet(os.path.join(state, "hourly_parts")), ["step"], columns)
+    rolled = streams.sum_parts(spark.read.parquet(os.path.join(state, "hourly_parts")), ["step"], columns)
     return rolled.select("step", *[F.col(c).cast("long").alias(c) for c in columns])
 
 
 def audit_star_quality(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
     """Build and write the star, run every declared rule over the written tables,
     and write the violation report as a table."""
-    import os
 
-    from ledgerstar.session import work_dir
 
     star_dir, tables = _built_star(spark, source_dir)
     report_path = report_dir or os.path.join(star_dir, "quality_report")
