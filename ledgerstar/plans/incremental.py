@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.calendar import LAST_STEP
@@ -111,19 +111,20 @@ class IncrementalLedger:
             previous = cutoff
 
     def apply_batch(self, number: int, deliveries: DataFrame, cutoff: datetime) -> None:
-        seen = self._stored("seen")
         flagged = first_delivery_flag(with_type(deliveries, self.transaction_types))
-        if seen is not None:
-            earlier = seen.where(F.col("batch") < number).select("transaction_id").distinct().withColumn("_seen", F.lit(True))
+        earlier = earlier_ids(self._stored("seen"), deliveries, F.col("batch") < number)
+        if earlier is not None:
             flagged = flagged.join(earlier, "transaction_id", "left").withColumn(
                 "is_first_delivery", F.col("is_first_delivery") & F.col("_seen").isNull()
             ).drop("_seen")
         annotated = with_reasons(flagged, self.max_step)
 
         ids = deliveries.select("transaction_id").distinct().withColumn("batch", F.lit(number))
-        self._write_partition(ids, "seen", "batch")
+        self._write_partition(ids.sortWithinPartitions("transaction_id"), "seen", "batch")
         scored = facts.scored_ledger(valid_ledger(annotated), self.places, self.high_value_threshold)
-        self._write_partition(scored.withColumn("batch", F.lit(number)), "valid", "batch")
+        self._write_partition(
+            scored.withColumn("batch", F.lit(number)).sortWithinPartitions("activity_date_key"), "valid", "batch"
+        )
 
         batch_rows = self._batch_rows(number)
         if "daily" in self.rollups:
@@ -133,6 +134,13 @@ class IncrementalLedger:
         log = self.spark.createDataFrame([(number, cutoff)], "batch int, cutoff timestamp_ntz")
         log.write.mode("append").parquet(self.path("batches"))
 
+    def _fact_of_days(self, touched: DataFrame) -> DataFrame:
+        """Stored fact rows of the touched days only.  The day list is small (bounded
+        by the calendar) and becomes a filter Parquet pushes down to its row-group
+        statistics, so a batch does not rescan the whole fact."""
+        days = [r[0] for r in touched.select("activity_date_key").distinct().collect()]
+        return self.fact().where(F.col("activity_date_key").isin(days))
+
     def _batch_rows(self, number: int) -> DataFrame:
         return self.spark.read.parquet(self.path("valid")).where(F.col("batch") == number).drop("batch")
 
@@ -162,7 +170,7 @@ class IncrementalLedger:
     def _upsert_daily(self, batch_rows: DataFrame) -> None:
         key = ["activity_date_key", "transaction_type_key"]
         touched = batch_rows.select("activity_date_key", F.col("type_key").alias("transaction_type_key")).distinct()
-        affected = self.fact().join(
+        affected = self._fact_of_days(touched).join(
             touched.withColumnRenamed("transaction_type_key", "type_key"), ["activity_date_key", "type_key"], "left_semi"
         )
         recomputed = facts.build_daily_activity(facts.build_fact_transaction(affected, self.load_ts), self.load_ts)
@@ -172,7 +180,7 @@ class IncrementalLedger:
         key = ["activity_date_key", "merchant_account_id"]
         payments = _payments(batch_rows)
         touched = payments.select("activity_date_key", "merchant_account_id").distinct()
-        all_payments = _payments(self.fact()).join(touched, key, "left_semi")
+        all_payments = _payments(self._fact_of_days(touched)).join(touched, key, "left_semi")
         rolled = facts.merchant_payment_rollup(all_payments, "merchant_account_id")
         recomputed = rolled.select(
             "activity_date_key",
@@ -186,6 +194,23 @@ class IncrementalLedger:
         self._replace_rows("revenue", recomputed, touched, key)
 
 
+def earlier_ids(seen: DataFrame | None, deliveries: DataFrame, earlier: Column) -> DataFrame | None:
+    """Ids recorded by earlier batches that also occur in ``deliveries``, flagged ``_seen``.
+
+    Only ids inside the batch's own id range can match, so the seen table is first
+    filtered to that range: a filter Parquet pushes down to row-group statistics.
+    Ids are written sorted, so when ids grow over time most of the history is
+    skipped without being read; the result is the same either way.
+    """
+    if seen is None:
+        return None
+    low, high = deliveries.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    if low is None:
+        return None
+    in_range = seen.where(earlier & F.col("transaction_id").between(low, high))
+    return in_range.select("transaction_id").distinct().withColumn("_seen", F.lit(True))
+
+
 def _payments(scored: DataFrame) -> DataFrame:
     """Revenue-bearing payments to merchant accounts, keyed by merchant id."""
     return scored.where(F.col("is_revenue_bearing") & F.col("dest_account_id").startswith("M")).select(

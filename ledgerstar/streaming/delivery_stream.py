@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.calendar import LAST_STEP
 from ledgerstar.operators import facts
 from ledgerstar.operators.gate import RAW_COLUMNS, first_delivery_flag, valid_ledger, with_reasons, with_type
+from ledgerstar.plans.incremental import earlier_ids
 from ledgerstar.schemas import RAW_TRANSACTIONS
 
 Sink = Callable[[DataFrame, DataFrame, int], None]
@@ -85,15 +86,15 @@ class StreamGate:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         flagged = first_delivery_flag(with_type(batch, self.transaction_types))
-        seen = read_table(spark, self.seen_path)
-        if seen is not None:
-            earlier = seen.where(F.col("micro_batch") < batch_id).select("transaction_id").distinct()
-            flagged = flagged.join(earlier.withColumn("_seen", F.lit(True)), "transaction_id", "left").withColumn(
+        earlier = earlier_ids(read_table(spark, self.seen_path), batch, F.col("micro_batch") < batch_id)
+        if earlier is not None:
+            flagged = flagged.join(earlier, "transaction_id", "left").withColumn(
                 "is_first_delivery", F.col("is_first_delivery") & F.col("_seen").isNull()
             ).drop("_seen")
         annotated = with_reasons(flagged, self.max_step).persist()
         try:
-            write_batch_partition(batch.select("transaction_id").distinct(), self.seen_path, batch_id)
+            ids = batch.select("transaction_id").distinct().sortWithinPartitions("transaction_id")
+            write_batch_partition(ids, self.seen_path, batch_id)
             valid = facts.scored_ledger(valid_ledger(annotated), self.places, self.high_value_threshold)
             rejected = annotated.where(~F.col("accepted")).select(*RAW_COLUMNS, "reasons")
             for sink in self.sinks:
