@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from ledgerstar.operators import dimensions, facts, quality, scd2, sketches
 from ledgerstar.operators import gate as gate_ops
-from ledgerstar.plans import exposure, fraud, intake, revenue, tuning
+from ledgerstar.plans import exposure, fraud, history, intake, revenue, tuning
 from ledgerstar.plans.incremental import REVENUE_COLUMNS, IncrementalLedger, arrival_cutoffs
 from ledgerstar.plans.star import Star, now_load_time, read_star, write_star
-from ledgerstar.schemas import FACT_DAILY_ACTIVITY
-from ledgerstar.session import work_dir
+from ledgerstar.schemas import FACT_DAILY_ACTIVITY, STAR_TABLES
+from ledgerstar.session import checkpoint_dir, work_dir
 from ledgerstar.sources import feeds, warehouse
 from ledgerstar.streaming import delivery_stream as streams
 
@@ -35,15 +35,30 @@ AS_OF_DATE = "2024-01-20"
 
 
 def _star(spark: SparkSession, source_dir: str, **options) -> Star:
+    checkpoint_dir(spark)
     return Star.from_feeds(spark, source_dir, **options)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write a star table (date-clustered where declared) and return the stored rows."""
+    path = os.path.join(out_dir or work_dir(spark, name), name)
+    warehouse.write_table(df, path, STAR_TABLES.get(name))
+    return spark.read.parquet(path)
+
+
 # ----------------------------------------------------------------- gate & intake
 
 
-def gate_raw_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every delivery with its verdict and rejection reasons."""
-    return gate_ops.gate_report(_star(spark, source_dir).deliveries)
+def gate_raw_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gate every delivery: write the accepted rows and the quarantine (rejects with
+    reasons), and return the verdict per delivery.  The annotated deliveries are
+    checkpointed once, so the two tables and the report come from one gate run."""
+    folder = out_dir or work_dir(spark, "gate")
+    star = _star(spark, source_dir)
+    annotated = star.deliveries.checkpoint(eager=True)
+    warehouse.write_table(gate_ops.valid_ledger(annotated), os.path.join(folder, "valid_transactions"))
+    warehouse.write_table(gate_ops.quarantine(annotated), os.path.join(folder, "quarantine"))
+    return gate_ops.gate_report(annotated)
 
 
 def dedupe_raw_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,36 +84,45 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- star tables
 
 
-def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dim_date
+def build_dim_date(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write ``dim_date``; returns the stored table."""
+    return _stored(spark, _star(spark, source_dir).dim_date, "dim_date", out_dir)
 
 
-def build_dim_transaction_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dim_transaction_type
+def build_dim_transaction_type(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write ``dim_transaction_type``; returns the stored table."""
+    return _stored(spark, _star(spark, source_dir).dim_transaction_type, "dim_transaction_type", out_dir)
 
 
-def build_dim_account(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dim_account
+def build_dim_account(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write ``dim_account``; returns the stored table."""
+    return _stored(spark, _star(spark, source_dir).dim_account, "dim_account", out_dir)
 
 
-def build_dim_risk_signal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dim_risk_signal
+def build_dim_risk_signal(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write ``dim_risk_signal``; returns the stored table."""
+    return _stored(spark, _star(spark, source_dir).dim_risk_signal, "dim_risk_signal", out_dir)
 
 
-def build_dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).dim_location
+def build_dim_location(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write ``dim_location``; returns the stored table."""
+    return _stored(spark, _star(spark, source_dir).dim_location, "dim_location", out_dir)
 
 
-def build_fact_transaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact_transaction
+def build_fact_transaction(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write ``fact_transaction``; returns the stored table."""
+    return _stored(spark, _star(spark, source_dir).fact_transaction, "fact_transaction", out_dir)
 
 
-def build_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact_daily_financial_activity
+def build_daily_activity(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the day x type rollup; returns the stored table."""
+    daily = _star(spark, source_dir).fact_daily_financial_activity
+    return _stored(spark, daily, "fact_daily_financial_activity", out_dir)
 
 
-def build_merchant_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).fact_merchant_revenue
+def build_merchant_revenue(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the day x merchant revenue rollup; returns the stored table."""
+    return _stored(spark, _star(spark, source_dir).fact_merchant_revenue, "fact_merchant_revenue", out_dir)
 
 
 def ledger_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,9 +283,11 @@ def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------- account history
 
 
-def apply_account_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type-2 account history from the weekly snapshots (one pass)."""
-    return scd2.history_from_snapshots(feeds.account_snapshots(spark, source_dir))
+def apply_account_snapshots(spark: SparkSession, source_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Apply the weekly snapshots in date order to a stored type-2 account history;
+    a rerun resumes at the first snapshot not yet applied."""
+    snapshots = feeds.account_snapshots(spark, source_dir)
+    return history.apply_snapshots(spark, snapshots, history_dir or work_dir(spark, "account_history"))
 
 
 def account_history_as_of(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DATE) -> DataFrame:
@@ -294,9 +320,32 @@ def activity_band_exposure_history(spark: SparkSession, source_dir: str) -> Data
     return exposure.band_exposure_from_history(star.scored, history)
 
 
-def apply_scd2_from_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def apply_scd2_from_ledger(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Account dimension from the first half of the ledger, then the full-ledger
-    profile applied as a snapshot dated on the second half's first day."""
+    profile applied as a snapshot dated on the second half's first day.
+
+    Both versions of the dimension are written (the applied one to a new folder, so
+    the job never overwrites what it reads); applying the profile again to the
+    stored result changes nothing.
+    """
+    folder = out_dir or work_dir(spark, "dim_account_history")
+    star = _star(spark, source_dir).materialize()
+    first_half = dimensions.build_dim_account(star.valid.where(F.col("step") <= FIRST_HALF_LAST_STEP), star.load_ts)
+    first_path = os.path.join(folder, "dim_account_first_half")
+    warehouse.write_table(first_half, first_path)
+    applied = scd2.apply_profile_snapshot(spark.read.parquet(first_path), star.dim_account, LEDGER_SNAPSHOT_DATE)
+    applied_path = os.path.join(folder, "dim_account")
+    warehouse.write_table(applied, applied_path)
+    return spark.read.parquet(applied_path).select(
+        "account_key",
+        "account_id",
+        "account_class",
+        "total_txn_count",
+        "activity_band",
+        "effective_from_date",
+        "effective_to_date",
+        "is_current_row",
+    )
 
 
     star = _star(spark, source_dir).materialize()

@@ -61,3 +61,17 @@ def test_ledger_profile_snapshot_is_idempotent(spark, small):
     assert current.where("count <> 1").count() == 0
     changed = once.where(~F.col("is_current_row"))
     assert changed.where(F.col("effective_to_date") != F.lit("2024-01-15").cast("date")).count() == 0
+
+
+def test_stored_history_resumes_after_a_stop(spark, small):
+    import tempfile
+
+    from ledgerstar.plans.history import apply_snapshots
+
+    snapshots = feeds.account_snapshots(spark, small)
+    folder = tempfile.mkdtemp(prefix="history-", dir="/tmp")
+    apply_snapshots(spark, snapshots, folder, stop_after=2)  # stopped after two snapshots
+    resumed = apply_snapshots(spark, snapshots, folder)
+    assert _sorted(resumed) == _sorted(scd2.history_from_snapshots(snapshots))
+    again = apply_snapshots(spark, snapshots, folder)  # nothing left to apply
+    assert _sorted(again) == _sorted(resumed)
