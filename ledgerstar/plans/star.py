@@ -11,6 +11,7 @@ computes the account dimension, and a report on the fact never computes the medi
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -221,15 +222,21 @@ def write_star(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
         high_value_threshold=star.high_value_threshold,
         max_step=star.max_step,
     )
-    written = {}
-    for name in ("dim_date", "dim_transaction_type", "dim_account", "dim_risk_signal", "dim_location", "fact_transaction"):
-        write_table(stored.table(name), path(name), STAR_TABLES[name])
-        written[name] = spark.read.parquet(path(name))
+    def write_all(names, source):
+        # independent tables: submit their jobs together so Spark runs them side by side
+        frames = {name: source.table(name) for name in names}
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            for done in [pool.submit(write_table, frames[n], path(n), STAR_TABLES[n]) for n in names]:
+                done.result()
+        return {name: spark.read.parquet(path(name)) for name in names}
+
+    written = write_all(
+        ("dim_date", "dim_transaction_type", "dim_account", "dim_risk_signal", "dim_location", "fact_transaction"),
+        stored,
+    )
     from_disk = Star.from_tables(spark, written)
     from_disk.load_ts = star.load_ts
-    for name in ("fact_daily_financial_activity", "fact_merchant_revenue"):
-        write_table(from_disk.table(name), path(name), STAR_TABLES[name])
-        written[name] = spark.read.parquet(path(name))
+    written.update(write_all(("fact_daily_financial_activity", "fact_merchant_revenue"), from_disk))
     counts = [
         written[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in STAR_TABLE_NAMES
