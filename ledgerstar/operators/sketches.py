@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.numeric import pct_or_null
+from ledgerstar.session import checkpoint_dir
 from ledgerstar.operators.relational import top_k_with_ties
 
 # Relative standard deviation of the distinct-count sketches.
@@ -58,6 +59,13 @@ def account_appearances(valid: DataFrame) -> DataFrame:
     ).withColumn("appearances", F.col("as_originator") + F.col("as_destination"))
 
 
+def _checkpointed_appearances(valid: DataFrame) -> DataFrame:
+    """Per-account appearances, stored once: the ledger's row count is the sum of
+    originator appearances, so the total comes from this table, not a second pass."""
+    checkpoint_dir(valid.sparkSession)
+    return account_appearances(valid).checkpoint(eager=True)
+
+
 def heavy_hitter_accounts(valid: DataFrame, share: float = 0.01) -> DataFrame:
     """Accounts in at least ``share`` of valid transactions.
 
@@ -66,16 +74,16 @@ def heavy_hitter_accounts(valid: DataFrame, share: float = 0.01) -> DataFrame:
     per task.  The threshold is applied to the distributed counts; only reported
     accounts leave the executors.
     """
-    total = valid.select(F.count("*")).scalar()
-    counts = account_appearances(valid)
+    counts = _checkpointed_appearances(valid)
+    total = counts.select(F.sum("as_originator")).scalar()
     return counts.where(F.col("appearances") >= total * F.lit(share)).select(
         "account_id", F.col("appearances").cast("double").alias("est_appearances")
     )
 
 
 def hot_account_skew_report(valid: DataFrame, k: int = 20) -> DataFrame:
-    total = valid.select(F.count("*")).scalar()
-    counts = account_appearances(valid)
+    counts = _checkpointed_appearances(valid)
+    total = counts.select(F.sum("as_originator")).scalar()
     ranked = top_k_with_ties(counts, F.desc("appearances"), k, "appearance_rank").withColumn("_all", total)
     return ranked.select(
         "account_id",

@@ -20,15 +20,20 @@ from ledgerstar.functions.numeric import pct_or_null
 from ledgerstar.operators.dimensions import RISK_SIGNALS
 from ledgerstar.operators.facts import SIGNAL_COLUMNS
 from ledgerstar.operators.running import running_totals
+from ledgerstar.session import checkpoint_dir
 
 
 def tune_high_value_threshold(valid: DataFrame) -> DataFrame:
     """The amount threshold that maximises F1 on fraud-capable transactions."""
     training = valid.where(F.col("is_fraud_capable"))
-    per_amount = training.groupBy("amount").agg(
-        F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds")
+    checkpoint_dir(valid.sparkSession)
+    # one row per distinct amount, stored once; the fraud total comes from it
+    per_amount = (
+        training.groupBy("amount")
+        .agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
+        .checkpoint(eager=True)
     )
-    frauds = training.select(F.count_if("is_fraud")).scalar()
+    frauds = per_amount.select(F.coalesce(F.sum("frauds"), F.lit(0))).scalar()
     cumulative = running_totals(per_amount, F.desc("amount"), "amount", ["rows", "frauds"])
     scored = cumulative.select(
         F.col("amount").alias("threshold"),
