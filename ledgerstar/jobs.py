@@ -142,83 +142,100 @@ def assign_risk_signals(spark: SparkSession, source_dir: str, high_value_thresho
 
 
 def fraud_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recall and precision of the source fraud flag and of the four-signal scorecard (any signal fired), over every scored transaction; always two rows."""
     star = _star(spark, source_dir)
     return fraud.fraud_scorecard(star.fact_transaction, star.dim_risk_signal)
 
 
 def fraud_scorecard_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scorecard comparison per calendar day with scored transactions, to watch both models drift."""
     star = _star(spark, source_dir)
     return fraud.fraud_scorecard_by_day(star.fact_transaction, star.dim_risk_signal, star.calendar)
 
 
 def signal_hit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each risk signal fires, and its precision and recall on its own."""
     star = _star(spark, source_dir)
     return fraud.signal_hit_counts(star.fact_transaction, star.dim_risk_signal)
 
 
 def risk_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, frauds and amounts per risk tier of the scored transactions."""
     star = _star(spark, source_dir)
     return fraud.risk_tier_distribution(star.fact_transaction, star.dim_risk_signal)
 
 
 def scorecard_threshold_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recall and precision at every minimum signal count and every risk-score cut, to choose an alert threshold."""
     star = _star(spark, source_dir)
     return fraud.scorecard_threshold_curve(star.fact_transaction, star.dim_risk_signal)
 
 
 def top_activity_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-value day x type rows of the daily rollup, keeping ties at rank ten."""
     star = _star(spark, source_dir)
     return revenue.top_activity_days(star.fact_daily_financial_activity, star.calendar, star.types)
 
 
 def merchant_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue over all merchants with its mean over the current and six preceding revenue days."""
     star = _star(spark, source_dir)
     return revenue.merchant_revenue_trend(star.fact_merchant_revenue, star.calendar)
 
 
 def top_merchants_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten merchants with the highest revenue over the whole period, keeping ties."""
     return revenue.top_merchants_from_ledger(_star(spark, source_dir).scored)
 
 
 def weekly_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant revenue, payments, active merchants and revenue days per ISO week."""
     star = _star(spark, source_dir)
     return revenue.weekly_revenue_rollup(star.fact_merchant_revenue, star.calendar)
 
 
 def merchant_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's merchant revenue and the largest single merchant's share of it."""
     star = _star(spark, source_dir)
     return revenue.merchant_revenue_share(star.fact_merchant_revenue, star.calendar)
 
 
 def daily_fraud_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud totals per calendar day over all types, the rate recomputed from the sums."""
     star = _star(spark, source_dir)
     return revenue.daily_fraud_exposure(star.fact_daily_financial_activity, star.calendar)
 
 
 def reconcile_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day x type counts and amounts of the fact against the daily rollup; every row should match."""
     star = _star(spark, source_dir).materialize()
     return revenue.reconcile_rollups(star.fact_transaction, star.fact_daily_financial_activity)
 
 
 def activity_band_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud count and rate by the originating account's activity band (current versions only)."""
     return exposure.band_exposure_from_ledger(_star(spark, source_dir).scored)
 
 
 def band_type_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud rate by originating account band and transaction type."""
     return exposure.band_type_exposure_from_ledger(_star(spark, source_dir).scored)
 
 
 def fraud_by_hour_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud count, amount and rate per hour of day."""
     star = _star(spark, source_dir)
     return exposure.fraud_by_hour_of_day(star.fact_transaction, star.calendar)
 
 
 def fraud_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fraud exposure per country; transactions of unknown place form one row."""
     star = _star(spark, source_dir)
     return exposure.fraud_by_location(star.fact_transaction, star.dim_location)
 
 
 def ledger_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and type, rows leaving originator or destination ledgers unbalanced, and by how much."""
 
     return facts.ledger_gap_report(_star(spark, source_dir).fact_transaction)
 
@@ -227,22 +244,27 @@ def ledger_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct originators and destinations per day and type (HyperLogLog sketches)."""
     return sketches.approx_distinct_accounts(_star(spark, source_dir).scored)
 
 
 def approx_median_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median amount per day and type (quantile summaries, 1% rank error)."""
     return sketches.approx_median_amount(_star(spark, source_dir).scored)
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile amounts per type, with exact row counts."""
     return sketches.approx_amount_quantiles(_star(spark, source_dir).valid)
 
 
 def approx_heavy_hitter_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts taking part in at least 1% of valid transactions, to plan for skew."""
     return sketches.heavy_hitter_accounts(_star(spark, source_dir).valid)
 
 
 def hot_account_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty busiest accounts over both roles and their share of the ledger."""
     return sketches.hot_account_skew_report(_star(spark, source_dir).valid)
 
 
@@ -250,10 +272,12 @@ def hot_account_skew_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tune_high_value_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The high-value amount threshold that maximises F1 on fraud-capable transactions."""
     return tuning.tune_high_value_threshold(_star(spark, source_dir).valid)
 
 
 def fit_scorecard_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signal weights and tier floors fitted to the fraud labels (weighted logistic regression)."""
     return tuning.fit_scorecard_weights(_star(spark, source_dir).scored)
 
 
@@ -261,22 +285,27 @@ def fit_scorecard_weights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every required column of the eight star tables."""
     return quality.audit_not_null(_star(spark, source_dir).materialize().tables())
 
 
 def audit_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicated primary-key values per star table."""
     return quality.audit_primary_key(_star(spark, source_dir).materialize().tables())
 
 
 def audit_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values outside the declared ranges: hour of day, month, non-negative amount."""
     return quality.audit_range(_star(spark, source_dir).materialize().tables())
 
 
 def audit_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account classes other than CUSTOMER or MERCHANT."""
     return quality.audit_domain({"dim_account": _star(spark, source_dir).dim_account})
 
 
 def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys without a dimension row, over the ten star links."""
     return quality.audit_orphans(_star(spark, source_dir).materialize().tables())
 
 
@@ -291,25 +320,30 @@ def apply_account_snapshots(spark: SparkSession, source_dir: str, history_dir: s
 
 
 def account_history_as_of(spark: SparkSession, source_dir: str, as_of: str = AS_OF_DATE) -> DataFrame:
+    """Each account's class and band on a given date, from the snapshot history."""
     history = scd2.history_from_snapshots(feeds.account_snapshots(spark, source_dir))
     return scd2.history_as_of(history, as_of)
 
 
 def account_band_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Moves between activity bands (or classes) across adjacent history versions."""
     history = scd2.history_from_snapshots(feeds.account_snapshots(spark, source_dir))
     return scd2.band_migrations(history)
 
 
 def audit_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per account, no overlapping and no inverted validity ranges in the snapshot history."""
     history = scd2.history_from_snapshots(feeds.account_snapshots(spark, source_dir))
     return quality.audit_scd2(history)
 
 
 def account_profile_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest delivered profile of each account, restatements and replays resolved."""
     return scd2.latest_profiles(feeds.account_snapshots(spark, source_dir))
 
 
 def snapshot_restatement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account snapshot rows restated by a later extract, and by how much."""
     return scd2.restatements(feeds.account_snapshots(spark, source_dir))
 
 

@@ -70,7 +70,9 @@ def fit_scorecard_weights(scored: DataFrame, total_weight: int = 100, max_iter:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    combos = _combination_counts(scored)
+    checkpoint_dir(scored.sparkSession)
+    # 16 rows at most; stored so the fit and the tier floors read the ledger once
+    combos = _combination_counts(scored).checkpoint(eager=True)
     features = [F.col(c).cast("double").alias(c) for c in SIGNAL_COLUMNS]
     labelled = combos.select(*features, F.lit(1.0).alias("label"), F.col("frauds").cast("double").alias("weight")).unionByName(
         combos.select(*features, F.lit(0.0).alias("label"), (F.col("rows") - F.col("frauds")).cast("double").alias("weight"))
