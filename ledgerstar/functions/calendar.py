@@ -15,6 +15,12 @@ CALENDAR_ANCHOR = "2024-01-01 00:00:00"
 LAST_STEP = 720
 
 
+def ntz_literal(moment) -> Column:
+    """A zoneless timestamp literal for a naive ``datetime``, independent of the
+    session and machine time zones (a plain ``lit`` of a datetime is zoned)."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def anchor(at: str = CALENDAR_ANCHOR) -> Column:
     return F.lit(at).cast("timestamp_ntz")
 

@@ -24,7 +24,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.calendar import LAST_STEP
+from ledgerstar.functions.calendar import LAST_STEP, ntz_literal
 from ledgerstar.operators import facts
 from ledgerstar.operators.gate import first_delivery_flag, valid_ledger, with_reasons, with_type
 from ledgerstar.session import checkpoint_dir
@@ -104,9 +104,9 @@ class IncrementalLedger:
         previous = None
         for number, cutoff in enumerate(cutoffs):
             if number not in done:
-                window = F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz")
+                window = F.col("ingested_at") <= ntz_literal(cutoff)
                 if previous is not None:
-                    window = window & (F.col("ingested_at") > F.lit(previous).cast("timestamp_ntz"))
+                    window = window & (F.col("ingested_at") > ntz_literal(previous))
                 self.apply_batch(number, raw.where(window), cutoff)
             previous = cutoff
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerstar.functions.calendar import date_of_day_key, day_key_of_date_key
+from ledgerstar.functions.calendar import date_of_day_key, day_key_of_date_key, ntz_literal
 from ledgerstar.operators.quality import quality_gate
 from ledgerstar.schemas import LOAD_TIME, STAR_TABLES, Column, TableSpec
 
@@ -251,9 +251,9 @@ def stage_deliveries(spark: SparkSession, raw: DataFrame, staging_dir: str, cuto
         mark = _marks(spark, marks_path)
         if mark is not None and cutoff <= mark:
             continue
-        window = F.col("ingested_at") <= F.lit(cutoff).cast("timestamp_ntz")
+        window = F.col("ingested_at") <= ntz_literal(cutoff)
         if mark is not None:
-            window = window & (F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
+            window = window & (F.col("ingested_at") > ntz_literal(mark))
         batch = raw.where(window).withColumn("load_batch", F.lit(number))
         (
             batch.write.mode("overwrite")
