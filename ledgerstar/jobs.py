@@ -304,6 +304,11 @@ def audit_domain(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.audit_domain({"dim_account": _star(spark, source_dir).dim_account})
 
 
+def account_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account ids whose hash surrogate key is shared with another id (expected empty)."""
+    return quality.key_collisions(_star(spark, source_dir).dim_account)
+
+
 def audit_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact keys without a dimension row, over the ten star links."""
     return quality.audit_orphans(_star(spark, source_dir).materialize().tables())
