@@ -1,6 +1,5 @@
 """Arrival batches merged into the fact and rollups equal a full build; reruns change nothing."""
 
-import os
 import tempfile
 
 from compare import as_multiset
