@@ -58,8 +58,13 @@ RAW_COLUMNS = (
 
 def with_type(deliveries: DataFrame, transaction_types: DataFrame) -> DataFrame:
     """Clean ``type_code`` and attach the lookup's attributes (NULL when unknown)."""
+    # one row per code (the lowest key if a code were listed twice), so the join
+    # can never multiply deliveries
+    per_code = Window.partitionBy("type_code").orderBy("type_key")
     lookup = bounded_broadcast(
-        transaction_types.select(F.col("type_code").alias("_lookup_code"), *TYPE_ATTRIBUTES)
+        transaction_types.withColumn("_rank", F.row_number().over(per_code))
+        .where("_rank = 1")
+        .select(F.col("type_code").alias("_lookup_code"), *TYPE_ATTRIBUTES)
     )
     cleaned = deliveries.withColumn("type_code", clean_code("type_code"))
     return cleaned.join(lookup, cleaned["type_code"] == lookup["_lookup_code"], "left").drop("_lookup_code")

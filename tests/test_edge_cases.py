@@ -193,3 +193,13 @@ def test_calendar_attributes(spark, step, part, business):
     assert row["is_business_hour"] == business
     assert row["day_name"] == "Monday" and row["month_name"] == "January" and row["day_of_week"] == 1
     assert star.dim_date.columns == DIM_DATE.column_names
+
+
+def test_a_code_listed_twice_in_the_lookup_does_not_duplicate_deliveries(spark):
+    from builders import TYPES
+    from ledgerstar.schemas import TRANSACTION_TYPES
+
+    # made-up lookup with TRANSFER listed under a second, higher key
+    doubled = spark.createDataFrame(TYPES + [(9, "TRANSFER", "Transfer", "OUT", "CUSTOMER", True, False)], TRANSACTION_TYPES)
+    star = Star.from_frames(spark, raw_frame(spark, [delivery(1)]), doubled, places_frame(spark), load_ts=LOAD)
+    assert [(r["transaction_id"], r["type_key"]) for r in star.valid.collect()] == [(1, 5)]
