@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.calendar import LAST_STEP
 from ledgerstar.functions.text import clean_code
-from ledgerstar.sources.feeds import bounded_broadcast
+from ledgerstar.sources.feeds import bounded_broadcast, lookup_profile
 
 # Rejection reasons, in the order they are listed on a rejected row.
 REASONS = (
@@ -59,13 +59,12 @@ RAW_COLUMNS = (
 def with_type(deliveries: DataFrame, transaction_types: DataFrame) -> DataFrame:
     """Clean ``type_code`` and attach the lookup's attributes (NULL when unknown)."""
     # one row per code (the lowest key if a code were listed twice), so the join
-    # can never multiply deliveries
-    per_code = Window.partitionBy("type_code").orderBy("type_key")
-    lookup = bounded_broadcast(
-        transaction_types.withColumn("_rank", F.row_number().over(per_code))
-        .where("_rank = 1")
-        .select(F.col("type_code").alias("_lookup_code"), *TYPE_ATTRIBUTES)
-    )
+    # can never multiply deliveries; the de-duplication only runs when needed
+    rows, codes = lookup_profile(transaction_types, "type_code")
+    if rows != codes:
+        per_code = Window.partitionBy("type_code").orderBy("type_key")
+        transaction_types = transaction_types.withColumn("_rank", F.row_number().over(per_code)).where("_rank = 1")
+    lookup = bounded_broadcast(transaction_types.select(F.col("type_code").alias("_lookup_code"), *TYPE_ATTRIBUTES))
     cleaned = deliveries.withColumn("type_code", clean_code("type_code"))
     return cleaned.join(lookup, cleaned["type_code"] == lookup["_lookup_code"], "left").drop("_lookup_code")
 

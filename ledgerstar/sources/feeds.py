@@ -50,6 +50,18 @@ def places(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 _checked_sizes: dict[int, int] = {}
+_profiles: dict[tuple, tuple[int, int]] = {}
+
+
+def lookup_profile(lookup: DataFrame, column: str) -> tuple[int, int]:
+    """Rows and distinct values of ``column`` of a small lookup, in one job,
+    remembered per plan."""
+    key = (lookup.semanticHash(), column)
+    if key not in _profiles:
+        row = lookup.agg(F.count("*"), F.count_distinct(column)).first()
+        _profiles[key] = (row[0], row[1])
+        _checked_sizes.setdefault(lookup.semanticHash(), row[0])
+    return _profiles[key]
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
