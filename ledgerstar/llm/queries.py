@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerstar.llm import (
     benchmark_matches,
     compression_bands,
+    ngram_trie,
     quality_score,
     sentence_spans,
     simhash_anchors,
@@ -46,6 +47,12 @@ def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFr
     return sentence_spans.without_repeated_spans(_table(spark, folder, "documents"))
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document by a model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return ngram_trie.language_scores(_table(spark, folder, "documents"), held_out)
+
+
 def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item and its edit distance."""
     return benchmark_matches.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
