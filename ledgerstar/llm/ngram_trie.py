@@ -301,7 +301,7 @@ def build_trie(texts: DataFrame, trie: Trie, order: int, least_count: int) -> No
     """Add the levels from 2 to ``order``, counted over all ``texts``."""
     for _ in range(1, order):
         seen = Observation()
-        grams = _gram_counts(texts, trie).observe(seen, F.count_if("n = 1").alias("once"), F.count_if("n = 2").alias("twice"))
+        grams = _gram_counts(texts, trie).observe(seen, F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
         kept = stored(grams.where(F.col("n") >= least_count), "ngrams")
         once, twice = seen.get["once"], seen.get["twice"]
         _write_level(kept, trie, once / (once + 2 * twice) if once and twice else 0.5)
