@@ -127,13 +127,11 @@ def build_merchant_revenue(spark: SparkSession, source_dir: str, out_dir: str |
 
 def ledger_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balance deltas, ledger variances, drain ratio and emptied flag per valid row."""
-
     return _star(spark, source_dir).scored.select("transaction_id", *facts.MEASURE_COLUMNS)
 
 
 def assign_risk_signals(spark: SparkSession, source_dir: str, high_value_threshold=None) -> DataFrame:
     """The four risk signals and the packed risk key per valid row."""
-
     options = {} if high_value_threshold is None else {"high_value_threshold": Decimal(high_value_threshold)}
     return _star(spark, source_dir, **options).scored.select("transaction_id", *facts.SIGNAL_COLUMNS, "risk_signal_key")
 
@@ -236,7 +234,6 @@ def fraud_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ledger_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and type, rows leaving originator or destination ledgers unbalanced, and by how much."""
-
     return facts.ledger_gap_report(_star(spark, source_dir).fact_transaction)
 
 
@@ -387,22 +384,6 @@ def apply_scd2_from_ledger(spark: SparkSession, source_dir: str, out_dir: str |
     )
 
 
-    star = _star(spark, source_dir).materialize()
-    first_half = dimensions.build_dim_account(star.valid.where(F.col("step") <= FIRST_HALF_LAST_STEP), star.load_ts)
-    profile = star.dim_account
-    history = scd2.apply_profile_snapshot(first_half, profile, LEDGER_SNAPSHOT_DATE)
-    return history.select(
-        "account_key",
-        "account_id",
-        "account_class",
-        "total_txn_count",
-        "activity_band",
-        "effective_from_date",
-        "effective_to_date",
-        "is_current_row",
-    )
-
-
 # ------------------------------------------------------------- storage jobs
 
 WAREHOUSE_DATABASE = "ledgerstar_warehouse"
@@ -410,12 +391,10 @@ WAREHOUSE_DATABASE = "ledgerstar_warehouse"
 
 def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gate the feed and write all eight star tables (full refresh); rows per table."""
-
     return write_star(spark, _star(spark, source_dir), out_dir or work_dir(spark, "star"))
 
 
 def _built_star(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, DataFrame]]:
-
     star_dir = work_dir(spark, "star")
     write_star(spark, _star(spark, source_dir), star_dir)
     return star_dir, read_star(spark, star_dir)
@@ -423,13 +402,11 @@ def _built_star(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, Da
 
 def export_star_parquet(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the star, export it to ZSTD Parquet folders; rows and megabytes per table."""
-
     _, tables = _built_star(spark, source_dir)
     return warehouse.export_tables(spark, tables, out_dir or work_dir(spark, "export"))
 
 
 def _exported_and_loaded(spark: SparkSession, source_dir: str):
-
     _, tables = _built_star(spark, source_dir)
     export_dir = work_dir(spark, "export")
     warehouse.export_tables(spark, tables, export_dir)
@@ -445,7 +422,6 @@ def load_star_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows lost or gained per table by export followed by load (all but the load time)."""
-
     tables, _ = _exported_and_loaded(spark, source_dir)
     frames = []
     for name, source in tables.items():
@@ -463,28 +439,22 @@ def roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact ordered by date; rows and date range per written file."""
-
-    return warehouse.clustered_write(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_clustered"))
+    return warehouse.clustered_write(_star(spark, source_dir).materialize().fact_transaction, out_dir or work_dir(spark, "fact_clustered"))
 
 
 def export_fact_by_day(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the fact with one ZSTD folder per calendar date; rows and files per date."""
-
     return warehouse.export_by_day(_star(spark, source_dir).fact_transaction, out_dir or work_dir(spark, "fact_by_day"))
 
 
 def daily_cutoffs(first: str = "2024-01-02", last: str = "2024-02-12") -> list:
     """Midnight of every day from ``first`` to ``last``, inclusive."""
-
     start, end = date.fromisoformat(first), date.fromisoformat(last)
     return [datetime.combine(start + timedelta(days=i), datetime.min.time()) for i in range((end - start).days + 1)]
 
 
 def stage_raw_deliveries(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Append raw deliveries to a staging table in daily arrival batches (resumable)."""
-
-
-
     raw = feeds.raw_transactions(spark, source_dir)
     cutoffs = daily_cutoffs()
     last_arrival = raw.agg(F.max("ingested_at")).first()[0]
@@ -499,7 +469,6 @@ def stage_raw_deliveries(spark: SparkSession, source_dir: str, staging_dir: str
 
 
 def _incremental(spark: SparkSession, source_dir: str, state_dir: str | None, rollups: tuple[str, ...]):
-
     raw = feeds.raw_transactions(spark, source_dir)
     ledger = IncrementalLedger(
         spark,
@@ -515,19 +484,16 @@ def _incremental(spark: SparkSession, source_dir: str, state_dir: str | None, ro
 
 def upsert_daily_activity(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily activity rollup kept current by merging daily arrival batches."""
-
     return _incremental(spark, source_dir, state_dir, ("daily",)).daily().select(*FACT_DAILY_ACTIVITY.column_names)
 
 
 def upsert_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merchant revenue rollup (by merchant id) kept current by daily arrival batches."""
-
     return _incremental(spark, source_dir, state_dir, ("revenue",)).revenue().select(*REVENUE_COLUMNS)
 
 
 def incremental_fact_append(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Transaction fact grown by appending each arrival batch's unseen valid transactions."""
-
     fact = _incremental(spark, source_dir, state_dir, ()).fact()
     return fact.select(
         F.col("transaction_id").alias("transaction_key"),
@@ -545,8 +511,6 @@ def incremental_fact_append(spark: SparkSession, source_dir: str, state_dir: str
 
 def _gated_stream(spark: SparkSession, source_dir: str, state_dir: str | None, make_sinks) -> str:
     """Run the delivery stream over the raw feed until it has read everything."""
-
-
     state = state_dir or work_dir(spark, "stream")
     path, base = feeds.feed_glob(source_dir, "raw_transactions")
     gate = streams.StreamGate(
@@ -558,9 +522,6 @@ def _gated_stream(spark: SparkSession, source_dir: str, state_dir: str | None, m
 
 def ingest_raw_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw feed into a valid table and a quarantine; the valid rows."""
-
-
-
     state = _gated_stream(spark, source_dir, state_dir, lambda s: [streams.ingest_sink(s)])
     valid = spark.read.parquet(os.path.join(state, "valid"))
     return valid.select("transaction_id", "step", "type_code", "amount", "is_fraud")
@@ -568,9 +529,6 @@ def ingest_raw_stream(spark: SparkSession, source_dir: str, state_dir: str | Non
 
 def stream_daily_activity(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Day x type activity maintained from the delivery stream, late rows included."""
-
-
-
     state = _gated_stream(
         spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "daily_parts"), streams.daily_activity_parts)]
     )
@@ -596,9 +554,6 @@ def stream_daily_activity(spark: SparkSession, source_dir: str, state_dir: str |
 
 def stream_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily revenue per merchant maintained from the delivery stream."""
-
-
-
     state = _gated_stream(
         spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "revenue_parts"), streams.merchant_revenue_parts)]
     )
@@ -617,8 +572,6 @@ def stream_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str
 
 def stream_fraud_alerts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """One alert per arriving valid transaction that fires a risk signal."""
-
-
     risk = dimensions.build_dim_risk_signal(spark, now_load_time())
     state = _gated_stream(spark, source_dir, state_dir, lambda s: [streams.alert_sink(os.path.join(s, "alerts"), risk)])
     return spark.read.parquet(os.path.join(state, "alerts")).drop("micro_batch")
@@ -626,9 +579,6 @@ def stream_fraud_alerts(spark: SparkSession, source_dir: str, state_dir: str | N
 
 def stream_hourly_signal_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per event hour: valid transactions, each signal fired, and frauds."""
-
-
-
     state = _gated_stream(
         spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "hourly_parts"), streams.hourly_signal_parts)]
     )
@@ -640,8 +590,6 @@ def stream_hourly_signal_counts(spark: SparkSession, source_dir: str, state_dir:
 def audit_star_quality(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
     """Build and write the star, run every declared rule over the written tables,
     and write the violation report as a table."""
-
-
     star_dir, tables = _built_star(spark, source_dir)
     report_path = report_dir or os.path.join(star_dir, "quality_report")
     quality.audit_star_quality(tables).write.mode("overwrite").parquet(report_path)

@@ -5,7 +5,7 @@
 * ``seen``: the transaction ids delivered so far, partitioned by batch;
 * ``valid``: the scored valid transactions, partitioned by batch (the fact);
 * ``daily`` and ``revenue``: the two rollups, partitioned by day;
-* ``batches``: the log of applied batches (number and arrival cutoff).
+* ``batches``: the log of applied batches (number and latest arrival in it).
 
 A batch gates its deliveries exactly as the full gate does: a delivery is a
 duplicate if its id arrived in an earlier batch or earlier in the same batch.
@@ -13,7 +13,8 @@ Its valid rows are appended to the fact, and the rollup rows it touches are
 recomputed from the whole stored fact and written back by day partition, so rows
 it does not touch keep their values.  Every write replaces only the batch's own
 partition or the touched days, and the batch is logged last, so rerunning a batch
-after a stop changes nothing.
+after a stop changes nothing.  The next batch starts after the latest arrival that
+was applied, so deliveries that come between two runs are never passed over.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.calendar import LAST_STEP, ntz_literal
 from ledgerstar.operators import facts
 from ledgerstar.operators.gate import first_delivery_flag, valid_ledger, with_reasons, with_type
+from ledgerstar.schemas import RAW_TRANSACTIONS
 from ledgerstar.session import checkpoint_dir
 from ledgerstar.sources.warehouse import folder_exists
 
@@ -83,34 +85,52 @@ class IncrementalLedger:
     def applied(self) -> dict[int, datetime]:
         if not folder_exists(self.spark, self.path("batches")):
             return {}
-        return {r["batch"]: r["cutoff"] for r in self.spark.read.parquet(self.path("batches")).collect()}
+        return {r["batch"]: r["latest"] for r in self.spark.read.parquet(self.path("batches")).collect()}
 
     def _stored(self, name: str) -> DataFrame | None:
         return self.spark.read.parquet(self.path(name)) if folder_exists(self.spark, self.path(name)) else None
 
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("valid")).drop("batch")
+        """The valid transactions; no rows if none has arrived."""
+        stored = self._stored("valid")
+        if stored is not None:
+            return stored.drop("batch")
+        nothing = self.spark.createDataFrame([], RAW_TRANSACTIONS)
+        return self._scored(with_reasons(first_delivery_flag(with_type(nothing, self.transaction_types)), self.max_step))
 
     def daily(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("daily"))
+        stored = self._stored("daily")
+        return self._daily_rows(self.fact()) if stored is None else stored
 
     def revenue(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("revenue"))
+        stored = self._stored("revenue")
+        return _revenue_rows(_payments(self.fact())) if stored is None else stored
+
+    def _scored(self, annotated: DataFrame) -> DataFrame:
+        return facts.scored_ledger(valid_ledger(annotated), self.places, self.high_value_threshold)
+
+    def _daily_rows(self, scored: DataFrame) -> DataFrame:
+        return facts.build_daily_activity(facts.build_fact_transaction(scored, self.load_ts), self.load_ts)
 
     # ----------------------------------------------------------------- run
 
     def run(self, raw: DataFrame, cutoffs: list[datetime]) -> None:
+        """Apply what arrived after the last applied batch, cutoff by cutoff."""
         done = self.applied()
-        previous = None
-        for number, cutoff in enumerate(cutoffs):
-            if number not in done:
-                window = F.col("ingested_at") <= ntz_literal(cutoff)
-                if previous is not None:
-                    window = window & (F.col("ingested_at") > ntz_literal(previous))
-                self.apply_batch(number, raw.where(window), cutoff)
-            previous = cutoff
-
-    def apply_batch(self, number: int, deliveries: DataFrame, cutoff: datetime) -> None:
+        number, mark = max(done, default=-1) + 1, max(done.values(), default=None)
+        for cutoff in sorted(cutoffs):
+            if mark is not None and cutoff <= mark:
+                continue
+            arrived = F.col("ingested_at") <= ntz_literal(cutoff)
+            if mark is not None:
+                arrived = arrived & (F.col("ingested_at") > ntz_literal(mark))
+            deliveries = raw.where(arrived)
+            latest = deliveries.agg(F.max("ingested_at")).first()[0]
+            if latest is not None:
+                self.apply_batch(number, deliveries, latest)
+                number, mark = number + 1, latest
+
+    def apply_batch(self, number: int, deliveries: DataFrame, latest: datetime) -> None:
         flagged = first_delivery_flag(with_type(deliveries, self.transaction_types))
         earlier = earlier_ids(self._stored("seen"), deliveries, F.col("batch") < number)
         if earlier is not None:
@@ -121,9 +141,8 @@ class IncrementalLedger:
 
         ids = deliveries.select("transaction_id").distinct().withColumn("batch", F.lit(number))
         self._write_partition(ids.sortWithinPartitions("transaction_id"), "seen", "batch")
-        scored = facts.scored_ledger(valid_ledger(annotated), self.places, self.high_value_threshold)
         self._write_partition(
-            scored.withColumn("batch", F.lit(number)).sortWithinPartitions("activity_date_key"), "valid", "batch"
+            self._scored(annotated).withColumn("batch", F.lit(number)).sortWithinPartitions("activity_date_key"), "valid", "batch"
         )
 
         batch_rows = self._batch_rows(number)
@@ -131,7 +150,7 @@ class IncrementalLedger:
             self._upsert_daily(batch_rows)
         if "revenue" in self.rollups:
             self._upsert_revenue(batch_rows)
-        log = self.spark.createDataFrame([(number, cutoff)], "batch int, cutoff timestamp_ntz")
+        log = self.spark.createDataFrame([(number, latest)], "batch int, latest timestamp_ntz")
         log.write.mode("append").parquet(self.path("batches"))
 
     def _fact_of_days(self, touched: DataFrame) -> DataFrame:
@@ -142,7 +161,8 @@ class IncrementalLedger:
         return self.fact().where(F.col("activity_date_key").isin(days))
 
     def _batch_rows(self, number: int) -> DataFrame:
-        return self.spark.read.parquet(self.path("valid")).where(F.col("batch") == number).drop("batch")
+        stored = self._stored("valid")
+        return self.fact() if stored is None else stored.where(F.col("batch") == number).drop("batch")
 
     def _write_partition(self, df: DataFrame, name: str, column: str) -> None:
         (
@@ -173,25 +193,14 @@ class IncrementalLedger:
         affected = self._fact_of_days(touched).join(
             touched.withColumnRenamed("transaction_type_key", "type_key"), ["activity_date_key", "type_key"], "left_semi"
         )
-        recomputed = facts.build_daily_activity(facts.build_fact_transaction(affected, self.load_ts), self.load_ts)
-        self._replace_rows("daily", recomputed, touched, key)
+        self._replace_rows("daily", self._daily_rows(affected), touched, key)
 
     def _upsert_revenue(self, batch_rows: DataFrame) -> None:
         key = ["activity_date_key", "merchant_account_id"]
         payments = _payments(batch_rows)
         touched = payments.select("activity_date_key", "merchant_account_id").distinct()
         all_payments = _payments(self._fact_of_days(touched)).join(touched, key, "left_semi")
-        rolled = facts.merchant_payment_rollup(all_payments, "merchant_account_id")
-        recomputed = rolled.select(
-            "activity_date_key",
-            "merchant_account_id",
-            F.col("payment_count").cast("int").alias("payment_count"),
-            F.col("gross_revenue").cast("decimal(18,2)").alias("gross_revenue"),
-            F.col("avg_ticket_value").cast("decimal(18,2)").alias("avg_ticket_value"),
-            F.col("max_ticket_value").cast("decimal(18,2)").alias("max_ticket_value"),
-            F.col("distinct_payers").cast("int").alias("distinct_payers"),
-        )
-        self._replace_rows("revenue", recomputed, touched, key)
+        self._replace_rows("revenue", _revenue_rows(all_payments), touched, key)
 
 
 def earlier_ids(seen: DataFrame | None, deliveries: DataFrame, earlier: Column) -> DataFrame | None:
@@ -211,6 +220,19 @@ def earlier_ids(seen: DataFrame | None, deliveries: DataFrame, earlier: Column)
     return in_range.select("transaction_id").distinct().withColumn("_seen", F.lit(True))
 
 
+def _revenue_rows(payments: DataFrame) -> DataFrame:
+    """One row per day and merchant, as the revenue rollup stores them."""
+    return facts.merchant_payment_rollup(payments, "merchant_account_id").select(
+        "activity_date_key",
+        "merchant_account_id",
+        F.col("payment_count").cast("int").alias("payment_count"),
+        F.col("gross_revenue").cast("decimal(18,2)").alias("gross_revenue"),
+        F.col("avg_ticket_value").cast("decimal(18,2)").alias("avg_ticket_value"),
+        F.col("max_ticket_value").cast("decimal(18,2)").alias("max_ticket_value"),
+        F.col("distinct_payers").cast("int").alias("distinct_payers"),
+    )
+
+
 def _payments(scored: DataFrame) -> DataFrame:
     """Revenue-bearing payments to merchant accounts, keyed by merchant id."""
     return scored.where(F.col("is_revenue_bearing") & F.col("dest_account_id").startswith("M")).select(

@@ -6,9 +6,10 @@
   written bytes (read from the files' metadata, not from the rows).
 * ``load_tables``: create the database and declared tables, conform, gate and
   overwrite each table (dimensions before facts), then reconcile with the manifest.
-* ``clustered_write`` / ``export_by_day``: range-partition the fact on
-  ``(date_key, transaction_key)`` so each file covers a narrow date range; a busy
-  hour can spill into the next file instead of landing in one huge task.
+* ``clustered_write``: range-partition the fact so that files share no hour; only an
+  hour with more rows than a file holds is spread over neighbouring files.
+* ``export_by_day``: range-partition on ``(date_key, transaction_key)`` so each file
+  covers a narrow date range.
 * ``stage_deliveries``: append deliveries in arrival-time batches with a recorded
   high-water mark; each batch overwrites only its own partition, so rerunning a
   stopped batch never loads a row twice.
@@ -32,6 +33,8 @@ from ledgerstar.operators.quality import quality_gate
 from ledgerstar.schemas import LOAD_TIME, STAR_TABLES, Column, TableSpec
 
 MANIFEST = "_manifest"
+#: An hour of the fact with more rows is spread over several files.
+ROWS_PER_FILE = 20_000_000
 
 
 # ---------------------------------------------------------------------- conform
@@ -186,12 +189,23 @@ def load_tables(
 # --------------------------------------------------------------- fact layouts
 
 
-def clustered_write(fact: DataFrame, path: str, partitions: int | None = None, max_records_per_file: int | None = None) -> DataFrame:
-    """Write the fact ordered by date and report each file's rows and date range."""
-    writer = _writer(cluster_by_date(fact, partitions))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+def clustered_write(fact: DataFrame, path: str, partitions: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the fact ordered by date and report each file's rows and date range.
+
+    An hour lies in one file, unless it has more than ``rows_per_file`` rows.  ``fact``
+    is read twice: once to count the hours, once to write them.
+    """
+    hours = fact.groupBy("date_key").agg(F.ceil(F.count("*") / F.lit(rows_per_file)).cast("int").alias("_files"))
+    # one row per hour of the calendar at most
+    busy = {r["date_key"]: r["_files"] for r in hours.where("_files > 1").collect()}
+    part = F.lit(0)
+    if busy:
+        files = F.create_map(*[F.lit(x) for pair in busy.items() for x in pair])
+        part = F.coalesce(F.pmod(F.xxhash64("transaction_key"), F.try_element_at(files, F.col("date_key"))), F.lit(0))
+    placed = fact.withColumn("_part", part.cast("int"))
+    keys = ["date_key", "_part"]
+    ranged = placed.repartitionByRange(partitions, *keys) if partitions else placed.repartitionByRange(*keys)
+    _writer(ranged.sortWithinPartitions(*keys, "transaction_key").drop("_part")).parquet(path)
     files = fact.sparkSession.read.parquet(path).select("date_key", F.col("_metadata.file_name").alias("file_name"))
     return files.groupBy("file_name").agg(
         F.count("*").alias("rows"),
@@ -231,39 +245,37 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _marks(spark: SparkSession, marks_path: str):
-    if not folder_exists(spark, marks_path):
-        return None
-    row = spark.read.parquet(marks_path).agg(F.max("cutoff").alias("mark")).first()
-    return row["mark"] if row else None
-
-
 def stage_deliveries(spark: SparkSession, raw: DataFrame, staging_dir: str, cutoffs: list[datetime]) -> DataFrame:
-    """Append deliveries with ``mark < ingested_at <= cutoff`` batch by batch.
+    """Append the deliveries that arrived after the high-water mark, cutoff by cutoff.
 
-    The high-water mark is the largest cutoff recorded in ``_marks``; a rerun
-    resumes after it.  A batch writes only its own ``load_batch`` partition, so a
-    batch stopped before its mark was recorded is replaced, not appended twice.
+    The mark is the latest arrival staged so far, never a cutoff that still lies ahead,
+    so what arrives between two runs is loaded by the second.  Batches are numbered on
+    from the last recorded one.  A batch writes only its own ``load_batch`` partition and
+    is recorded last: one that was stopped is written again, and not read until then.
     """
     data_path = os.path.join(staging_dir, "deliveries")
     marks_path = os.path.join(staging_dir, "_marks")
-    for number, cutoff in enumerate(sorted(cutoffs)):
-        mark = _marks(spark, marks_path)
-        if mark is not None and cutoff <= mark:
-            continue
-        window = F.col("ingested_at") <= ntz_literal(cutoff)
+    staged = T.StructType(list(raw.schema.fields) + [T.StructField("load_batch", T.IntegerType())])
+    marks = spark.read.parquet(marks_path).agg(F.max("load_batch"), F.max("mark")).first() if folder_exists(spark, marks_path) else (0, None)
+    number, mark = marks
+    for cutoff in sorted(cutoffs):
+        arrived = F.col("ingested_at") <= ntz_literal(cutoff)
         if mark is not None:
-            window = window & (F.col("ingested_at") > ntz_literal(mark))
-        batch = raw.where(window).withColumn("load_batch", F.lit(number))
+            arrived = arrived & (F.col("ingested_at") > ntz_literal(mark))
+        batch = raw.where(arrived)
+        latest = batch.agg(F.max("ingested_at")).first()[0] if mark is None or mark < cutoff else None
+        if latest is None:
+            continue
+        number, mark = number + 1, latest
         (
-            batch.write.mode("overwrite")
+            batch.withColumn("load_batch", F.lit(number))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch")
             .parquet(data_path)
         )
-        record = spark.createDataFrame([(number, cutoff)], "load_batch int, cutoff timestamp_ntz")
+        record = spark.createDataFrame([(number, mark)], "load_batch int, mark timestamp_ntz")
         record.write.mode("append").parquet(marks_path)
-    if not folder_exists(spark, data_path):
+    if not number:
         return spark.createDataFrame([], raw.schema)
-    staged = T.StructType(list(raw.schema.fields) + [T.StructField("load_batch", T.IntegerType())])
-    return spark.read.schema(staged).parquet(data_path).drop("load_batch")
+    return spark.read.schema(staged).parquet(data_path).where(F.col("load_batch") <= number).drop("load_batch")
