@@ -40,10 +40,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir``.  Only when the session leaves it unset (a
-    local run) is a folder under the session's warehouse used instead.
+    local run) is a folder under the session's warehouse used instead; a cluster
+    without the setting is refused, since its executors may share no other folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = os.path.join(_strip_file_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc = spark.sparkContext
