@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,9 @@ WRITE_OPTIONS = {
 #: stands before a single space or line break with what follows it.
 _CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Encoded stretches that a task keeps at most.
-MOST_KEPT = 400_000
+MOST_KEPT = 600_000
+#: Text that is cut into stretches at once, one document aside.
+SLICE_BYTES = 2 << 20
 
 
 class Encoder:
@@ -45,17 +48,36 @@ class Encoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 32-bit integers."""
-        parts = _CUT.split(text)
-        new = [part for part in set(parts) if part not in self.known]
+        vocabulary = self.tokenizer.get_vocab()
+        # a byte-level vocabulary writes each byte of a token as one character
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        parts = [_CUT.split(text) for text in texts]
+        distinct = set(chain.from_iterable(parts))
+        new = [part for part in distinct if part not in self.known]
         if len(self.known) + len(new) > MOST_KEPT:
             self.known.clear()
-            new = list(set(parts))
-        for part, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            new = list(distinct)
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode stretches: in one text those that may stand after each other, as they
+        would in a document, which is faster; the others one by one."""
+        joined = [part for part in new if part[:1] in (" ", "\n") and not part[-1].isspace()]
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, "<i4")
+        ends = np.cumsum([len(part.encode()) for part in joined])
+        stops = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
+        plain, start = ids.tobytes(), 0
+        for part, stop in zip(joined, (4 * stops).tolist(), strict=True):
+            self.known[part] = plain[start:stop]
+            start = stop
+        single = [part for part in new if part not in self.known]
+        for part, made in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
             self.known[part] = np.array(made.ids, "<i4").tobytes()
-        return b"".join(map(self.known.__getitem__, parts))
 
 
 @lru_cache(maxsize=1)
@@ -67,8 +89,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -
     """Encode every text of ``docs`` (null: empty), append ``end_id``, and write the ids
     to ``path``.
 
-    ``tokenizer_file`` is a definition of the ``tokenizers`` library, read where this is
-    called.  Documents with equal doc_id are ordered by a hash of their text; those
+    ``tokenizer_file`` defines a byte-level tokenizer of the ``tokenizers`` library; it is
+    read where this is called.  Documents with equal doc_id are ordered by a hash of their text; those
     without doc_id come first.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -77,8 +99,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _encoder(definition), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<i4").tobytes()
-        for batch in sliced(batches, "text"):
-            ids = [encoder.encode(text or "") + end for text in batch.column(1).to_pylist()]
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            ids = [own + end for own in encoder.encode([text or "" for text in batch.column(1).to_pylist()])]
             offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
             tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
             columns = [batch.column(0), np.full(len(ids), part, np.int32), before + offsets[:-1], np.diff(offsets).astype(np.int32), tokens]

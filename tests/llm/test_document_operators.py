@@ -86,8 +86,9 @@ def test_stretches_encode_as_the_whole(text):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(file, encoding="utf-8") as definition:
         encoder = token_files.Encoder(definition.read())
-    ids = encoder.encode(text)
-    assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == encoder.tokenizer.encode(text).ids
+    texts = [text, "one two, three", "", text + " two", "<|endoftext|>" + text]
+    for own, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == encoder.tokenizer.encode(own).ids
 
 
 def test_repeated_spans_go_from_later_documents(spark, none):
