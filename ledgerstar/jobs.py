@@ -22,7 +22,7 @@ from ledgerstar.operators import gate as gate_ops
 from ledgerstar.plans import exposure, fraud, history, intake, revenue, tuning
 from ledgerstar.plans.incremental import REVENUE_COLUMNS, IncrementalLedger, arrival_cutoffs
 from ledgerstar.plans.star import Star, now_load_time, read_star, write_star
-from ledgerstar.schemas import FACT_DAILY_ACTIVITY, STAR_TABLES
+from ledgerstar.schemas import FACT_DAILY_ACTIVITY, RAW_TRANSACTIONS, STAR_TABLES
 from ledgerstar.session import checkpoint_dir, work_dir
 from ledgerstar.sources import feeds, warehouse
 from ledgerstar.streaming import delivery_stream as streams
@@ -172,7 +172,7 @@ def scorecard_threshold_curve(spark: SparkSession, source_dir: str) -> DataFrame
 def top_activity_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest-value day x type rows of the daily rollup, keeping ties at rank ten."""
     star = _star(spark, source_dir)
-    return revenue.top_activity_days(star.fact_daily_financial_activity, star.calendar, star.types)
+    return revenue.top_activity_days(star.daily_totals, star.calendar, star.types)
 
 
 def merchant_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def merchant_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_fraud_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fraud totals per calendar day over all types, the rate recomputed from the sums."""
     star = _star(spark, source_dir)
-    return revenue.daily_fraud_exposure(star.fact_daily_financial_activity, star.calendar)
+    return revenue.daily_fraud_exposure(star.daily_totals, star.calendar)
 
 
 def reconcile_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,7 +293,8 @@ def audit_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values outside the declared ranges: hour of day, month, non-negative amount."""
-    return quality.audit_range(_star(spark, source_dir).materialize().tables())
+    star = _star(spark, source_dir).materialize()
+    return quality.audit_range({name: star.table(name) for name, spec in STAR_TABLES.items() if spec.ranges})
 
 
 def audit_domain(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,11 +427,15 @@ def roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = []
     for name, source in tables.items():
         columns = [c for c in source.columns if c != "dw_load_ts"]
-        loaded = spark.table(f"{WAREHOUSE_DATABASE}.{name}").select(*columns)
-        original = source.select(*columns)
-        missing = original.exceptAll(loaded).agg(F.count("*").alias("missing_rows"))
-        extra = loaded.exceptAll(original).agg(F.count("*").alias("extra_rows"))
-        frames.append(missing.join(extra, how="inner").select(F.lit(name).alias("table_name"), "missing_rows", "extra_rows"))
+        loaded = spark.table(f"{WAREHOUSE_DATABASE}.{name}").select(*columns, F.lit(-1).alias("_side"))
+        both = source.select(*columns, F.lit(1).alias("_side")).unionByName(loaded)
+        surplus = both.groupBy(*columns).agg(F.sum("_side").alias("_surplus"))
+        frames.append(
+            surplus.agg(
+                F.coalesce(F.sum(F.greatest("_surplus", F.lit(0))), F.lit(0)).alias("missing_rows"),
+                F.coalesce(F.sum(F.greatest(-F.col("_surplus"), F.lit(0))), F.lit(0)).alias("extra_rows"),
+            ).select(F.lit(name).alias("table_name"), "missing_rows", "extra_rows")
+        )
     result = frames[0]
     for frame in frames[1:]:
         result = result.unionByName(frame)
@@ -523,7 +528,7 @@ def _gated_stream(spark: SparkSession, source_dir: str, state_dir: str | None, m
 def ingest_raw_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the raw feed into a valid table and a quarantine; the valid rows."""
     state = _gated_stream(spark, source_dir, state_dir, lambda s: [streams.ingest_sink(s)])
-    valid = spark.read.parquet(os.path.join(state, "valid"))
+    valid = streams.read_written(spark, os.path.join(state, "valid"), RAW_TRANSACTIONS)
     return valid.select("transaction_id", "step", "type_code", "amount", "is_fraud")
 
 
@@ -532,7 +537,7 @@ def stream_daily_activity(spark: SparkSession, source_dir: str, state_dir: str |
     state = _gated_stream(
         spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "daily_parts"), streams.daily_activity_parts)]
     )
-    parts = spark.read.parquet(os.path.join(state, "daily_parts"))
+    parts = streams.read_written(spark, os.path.join(state, "daily_parts"), streams.DAILY_PARTS)
     rolled = streams.sum_parts(
         parts,
         ["activity_date_key", "transaction_type_key"],
@@ -557,7 +562,7 @@ def stream_merchant_revenue(spark: SparkSession, source_dir: str, state_dir: str
     state = _gated_stream(
         spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "revenue_parts"), streams.merchant_revenue_parts)]
     )
-    parts = spark.read.parquet(os.path.join(state, "revenue_parts"))
+    parts = streams.read_written(spark, os.path.join(state, "revenue_parts"), streams.REVENUE_PARTS)
     rolled = streams.sum_parts(
         parts, ["activity_date_key", "merchant_account_id"], ["payment_count", "gross_revenue"], ["max_ticket_value"]
     )
@@ -574,7 +579,7 @@ def stream_fraud_alerts(spark: SparkSession, source_dir: str, state_dir: str | N
     """One alert per arriving valid transaction that fires a risk signal."""
     risk = dimensions.build_dim_risk_signal(spark, now_load_time())
     state = _gated_stream(spark, source_dir, state_dir, lambda s: [streams.alert_sink(os.path.join(s, "alerts"), risk)])
-    return spark.read.parquet(os.path.join(state, "alerts")).drop("micro_batch")
+    return streams.read_written(spark, os.path.join(state, "alerts"), streams.ALERTS)
 
 
 def stream_hourly_signal_counts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -583,7 +588,8 @@ def stream_hourly_signal_counts(spark: SparkSession, source_dir: str, state_dir:
         spark, source_dir, state_dir, lambda s: [streams.parts_sink(os.path.join(s, "hourly_parts"), streams.hourly_signal_parts)]
     )
     columns = ["transactions", "ledger_gap", "emptied", "off_hours", "high_value", "frauds"]
-    rolled = streams.sum_parts(spark.read.parquet(os.path.join(state, "hourly_parts")), ["step"], columns)
+    parts = streams.read_written(spark, os.path.join(state, "hourly_parts"), streams.HOURLY_PARTS)
+    rolled = streams.sum_parts(parts, ["step"], columns)
     return rolled.select("step", *[F.col(c).cast("long").alias(c) for c in columns])
 
 

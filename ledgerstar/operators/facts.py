@@ -150,6 +150,21 @@ def build_fact_transaction(scored: DataFrame, load_ts: str) -> DataFrame:
     return conform_to(rows, FACT_TRANSACTION)
 
 
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """The counts and sums of ``build_daily_activity`` alone, one row per day and type."""
+    fraud, types = F.col("is_fraud"), FACT_DAILY_ACTIVITY.schema
+    totals = {
+        "transaction_count": F.count("*"),
+        "total_amount": F.sum("transaction_amount"),
+        "fraud_count": F.count_if(fraud),
+        "fraud_amount": F.coalesce(F.sum(F.when(fraud, F.col("transaction_amount"))), F.lit(0)),
+        "flagged_count": F.count_if("is_flagged_fraud"),
+    }
+    return fact.groupBy(day_key_of_date_key("date_key").alias("activity_date_key"), "transaction_type_key").agg(
+        *[total.cast(types[name].dataType).alias(name) for name, total in totals.items()]
+    )
+
+
 def build_daily_activity(fact: DataFrame, load_ts: str) -> DataFrame:
     """Roll the transaction fact up to one row per calendar day and type, in one pass.
 

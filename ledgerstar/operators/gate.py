@@ -102,7 +102,8 @@ def with_reasons(annotated: DataFrame, max_step: int = LAST_STEP) -> DataFrame:
 
 def annotate_deliveries(raw: DataFrame, transaction_types: DataFrame, max_step: int = LAST_STEP) -> DataFrame:
     """Every delivered row with its cleaned type, type attributes, reasons and verdict."""
-    return with_reasons(first_delivery_flag(with_type(raw, transaction_types)), max_step)
+    # the type's attributes join after the shuffle of the window, which so moves narrow rows
+    return with_reasons(with_type(first_delivery_flag(raw), transaction_types), max_step)
 
 
 def gate_report(annotated: DataFrame) -> DataFrame:

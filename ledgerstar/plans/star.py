@@ -138,6 +138,12 @@ class Star:
             lambda: facts.build_daily_activity(self.fact_transaction, self.load_ts),
         )
 
+    @cached_property
+    def daily_totals(self) -> DataFrame:
+        """Counts and sums per day and type: the stored rollup, or one lazy aggregation
+        of the fact, without the medians and distinct accounts that a rollup has."""
+        return self._table("fact_daily_financial_activity", lambda: facts.daily_totals(self.fact_transaction))
+
     @cached_property
     def fact_merchant_revenue(self) -> DataFrame:
         if "fact_merchant_revenue" in self.stored:
@@ -196,7 +202,7 @@ class Star:
 def write_star(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
     """Gate, then write the valid ledger, the quarantine and all eight star tables.
 
-    The valid ledger is written first and read back, so the dimensions and the fact
+    The gate runs once; the valid ledger is written first and read back, so the dimensions and the fact
     start from stored rows instead of rerunning the gate; the rollups are computed
     from the stored fact.  Every folder is overwritten, so a rerun (also after a
     stop part-way) replaces all tables with the same rows.  Returns
@@ -205,14 +211,17 @@ def write_star(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from ledgerstar.operators.gate import quarantine
+    from ledgerstar.session import checkpoint_dir
     from ledgerstar.sources.warehouse import write_table
     from ledgerstar.schemas import STAR_TABLES
 
     def path(name):
         return f"{out_dir.rstrip('/')}/{name}"
 
-    write_table(star.valid, path("valid_transactions"))
-    write_table(quarantine(star.deliveries), path("quarantine"))
+    checkpoint_dir(spark)
+    annotated = star.deliveries.checkpoint(eager=True)
+    write_table(valid_ledger(annotated), path("valid_transactions"))
+    write_table(quarantine(annotated), path("quarantine"))
     stored = Star.from_valid(
         spark,
         spark.read.parquet(path("valid_transactions")),

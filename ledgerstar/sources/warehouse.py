@@ -113,7 +113,8 @@ def file_metrics(spark: SparkSession, path: str) -> DataFrame:
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table to ``out_dir/<name>`` as ZSTD Parquet and return the manifest.
 
-    The manifest (``table_name, rows, file_mb``) is also written to
+    The manifest (``table_name, rows, file_mb``) counts the rows of the source, so that
+    an incomplete export shows up when it is loaded; it is also written to
     ``out_dir/_manifest`` for the loader to reconcile against.
     """
     frames = []
@@ -122,7 +123,7 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
         write_table(df, path, STAR_TABLES.get(name))
         frames.append(
             file_metrics(spark, path).agg(
-                F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+                F.lit(df.count()).cast("long").alias("rows"),
                 (F.coalesce(F.sum("bytes"), F.lit(0)) / F.lit(1_000_000.0)).alias("file_mb"),
             ).select(F.lit(name).alias("table_name"), "rows", "file_mb")
         )

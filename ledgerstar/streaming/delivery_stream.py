@@ -26,6 +26,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerstar.functions.calendar import LAST_STEP
 from ledgerstar.operators import facts
@@ -33,6 +34,20 @@ from ledgerstar.operators.gate import RAW_COLUMNS, first_delivery_flag, valid_le
 from ledgerstar.plans.incremental import earlier_ids
 from ledgerstar.schemas import RAW_TRANSACTIONS
 
+# Columns of the tables that the sinks write, the micro-batch aside.
+DAILY_PARTS = (
+    "activity_date_key int, transaction_type_key int, transaction_count long, total_amount decimal(28,2), "
+    "max_amount decimal(18,2), fraud_count long, fraud_amount decimal(28,2), flagged_count long"
+)
+REVENUE_PARTS = (
+    "activity_date_key int, merchant_account_id string, payment_count long, gross_revenue decimal(28,2), "
+    "max_ticket_value decimal(18,2)"
+)
+HOURLY_PARTS = (
+    "step int, transactions long, ledger_gap long, emptied long, off_hours long, high_value long, frauds long"
+)
+ALERTS = "transaction_id long, step int, risk_signal_key int, risk_score int, risk_tier string, reason_code_list string"
+
 Sink = Callable[[DataFrame, DataFrame, int], None]
 
 
@@ -63,6 +78,13 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table of the sinks below in its declared columns; no rows if none were written."""
+    empty = spark.createDataFrame([], schema)
+    found = read_table(spark, path)
+    return empty if found is None else found.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema])
+
+
 class StreamGate:
     """``foreachBatch`` function: gate a micro-batch, then call each sink with
     ``(scored valid rows, rejected deliveries with reasons, batch id)``."""
@@ -85,13 +107,13 @@ class StreamGate:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        flagged = first_delivery_flag(with_type(batch, self.transaction_types))
+        flagged = first_delivery_flag(batch)
         earlier = earlier_ids(read_table(spark, self.seen_path), batch, F.col("micro_batch") < batch_id)
         if earlier is not None:
             flagged = flagged.join(earlier, "transaction_id", "left").withColumn(
                 "is_first_delivery", F.col("is_first_delivery") & F.col("_seen").isNull()
             ).drop("_seen")
-        annotated = with_reasons(flagged, self.max_step).persist()
+        annotated = with_reasons(with_type(flagged, self.transaction_types), self.max_step).persist()
         try:
             ids = batch.select("transaction_id").distinct().sortWithinPartitions("transaction_id")
             write_batch_partition(ids, self.seen_path, batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import as_multiset
+from ledgerstar import jobs
 from ledgerstar.plans.star import Star
 from ledgerstar.sources import feeds
 from ledgerstar.streaming.delivery_stream import (
@@ -96,3 +97,18 @@ def test_replaying_a_micro_batch_changes_nothing(spark, odd, arrivals):
     before = sorted(spark.read.parquet(os.path.join(state, "valid")).collect())
     gate(second, 1)  # the same micro-batch again, as after a failure
     assert sorted(spark.read.parquet(os.path.join(state, "valid")).collect()) == before
+
+
+def test_streams_without_valid_rows_give_no_rows(spark, odd, tmp_path):
+    for name in ("transaction_types", "places"):
+        shutil.copy(os.path.join(odd, f"{name}.parquet"), tmp_path)
+    rejected = feeds.raw_transactions(spark, odd).withColumn("amount", F.lit(-1).cast("decimal(18,2)"))
+    rejected.write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    for job in (
+        jobs.ingest_raw_stream,
+        jobs.stream_daily_activity,
+        jobs.stream_merchant_revenue,
+        jobs.stream_fraud_alerts,
+        jobs.stream_hourly_signal_counts,
+    ):
+        assert job(spark, str(tmp_path)).collect() == []
