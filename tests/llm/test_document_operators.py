@@ -104,6 +104,20 @@ def test_repeated_spans_go_from_later_documents(spark, none):
     assert sentence_spans.without_repeated_spans(none).count() == 0
 
 
+def left_of_copies(spark, passage):
+    """How many words of the passage stay in documents with other words around it."""
+    made = [(i, " ".join(f"own{i}x{j}" for j in range(5 + 7 * i)) + f" {passage} " + f"after{i} " * (i + 1)) for i in range(6)]
+    result = by_id(sentence_spans.without_repeated_spans(spark.createDataFrame(made, "doc_id long, text string")))
+    assert result[0]["text"] == made[0][1]
+    assert all(sum(w.startswith("own") for w in result[i]["text"].split()) == 5 + 7 * i for i in result)
+    return [len(set(passage.split()) & set(result[i]["text"].split())) for i in range(1, 6)]
+
+
+def test_passages_go_wherever_they_begin_in_a_sentence(spark):
+    assert max(left_of_copies(spark, " ".join(f"w{i}" for i in range(50)))) <= 20
+    assert max(left_of_copies(spark, " ".join(f"w{i}" for i in range(200)) + ". " + prose(4, 12, 10**6))) <= 20
+
+
 def test_sentences_join_to_the_text():
     for _, text, *_ in rows():
         assert "".join(sentence_spans.sentences(text or "")) == (text or "")
