@@ -21,7 +21,7 @@ from ledgerstar.llm.storage import stored
 from ledgerstar.llm.texts import map_texts
 
 RUN_SENTENCES = 3
-#: Runs with fewer words say too little to count as repeated.
+#: Runs with fewer words say too little to count as repeated; they take in more sentences.
 LEAST_WORDS = 8
 #: Of so many consecutive words in a sentence, the one with the smallest hash ends a piece.
 MOST_WORDS = 10
@@ -66,9 +66,31 @@ def _piece_ends(own: list[str]) -> list[int]:
 
 
 def runs(sizes: list[int]) -> list[tuple[int, int]]:
-    """First sentence and end of each run of enough words, from the sentences' numbers of words."""
-    starts = range(len(sizes) - RUN_SENTENCES + 1)
-    return [(at, at + RUN_SENTENCES) for at in starts if sum(sizes[at : at + RUN_SENTENCES]) >= LEAST_WORDS]
+    """First sentence and end of each run, from the sentences' numbers of words.
+
+    A run of few words is extended to either side until it has enough, so that it is
+    found at the start of a passage as well as at its end.
+    """
+    found, count = [], len(sizes)
+    for start in range(count - RUN_SENTENCES + 1):
+        end = start + RUN_SENTENCES
+        held = sum(sizes[start:end])
+        if held >= LEAST_WORDS:
+            found.append((start, end))
+            continue
+        last, more = end, held
+        while more < LEAST_WORDS and last < count:
+            more += sizes[last]
+            last += 1
+        if more >= LEAST_WORDS:
+            found.append((start, last))
+        first = start
+        while held < LEAST_WORDS and first:
+            first -= 1
+            held += sizes[first]
+        if held >= LEAST_WORDS:
+            found.append((first, end))
+    return sorted(set(found))
 
 
 def run_hashes(text: str) -> tuple[int, list[int]]:

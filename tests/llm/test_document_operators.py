@@ -118,6 +118,10 @@ def test_passages_go_wherever_they_begin_in_a_sentence(spark):
     assert max(left_of_copies(spark, " ".join(f"w{i}" for i in range(200)) + ". " + prose(4, 12, 10**6))) <= 20
 
 
+def test_passages_of_short_lines_go(spark):
+    assert max(left_of_copies(spark, "\n" + "".join(f"a{i} b{i}\n" for i in range(30)))) == 0
+
+
 def test_sentences_join_to_the_text():
     for _, text, *_ in rows():
         assert "".join(sentence_spans.sentences(text or "")) == (text or "")
