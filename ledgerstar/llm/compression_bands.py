@@ -15,20 +15,27 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.texts import map_texts, words
 
 #: Accepted ratios of plain to compressed bytes (zstandard level 3): texts of fewer than
-#: ``bytes`` take the first row that fits.  Prose lies well inside, at about 0.8 below
-#: 100 bytes, 1.5 to 2 at 1 kB and 2.2 to 2.9 from 10 kB on.
+#: ``bytes`` take the first row that fits.  The lower limits lie between words of random
+#: letters and digits (1.2 at 384 bytes, 1.3 at 1 kB, 1.4 from 4 kB on) and prose (from
+#: 1.3, 1.6 and 2.0 on).
 WHOLE_BANDS = (
     # bytes, lowest, highest
-    (256, 0.4, 2.6),
-    (1_024, 1.0, 2.4),
-    (4_096, 1.2, 2.5),
-    (16_384, 1.4, 2.7),
-    (65_536, 1.5, 3.0),
-    (float("inf"), 1.5, 3.5),
+    (128, 1.0, 2.6),
+    (256, 1.15, 2.6),
+    (384, 1.25, 2.4),
+    (512, 1.3, 2.4),
+    (768, 1.4, 2.4),
+    (1_024, 1.5, 2.4),
+    (2_048, 1.55, 2.5),
+    (4_096, 1.6, 2.5),
+    (16_384, 1.7, 2.7),
+    (65_536, 1.7, 3.0),
+    (float("inf"), 1.7, 3.5),
 )
 CHUNK_BYTES = 4_096
-CHUNK_BAND = (1.3, 2.5)
-#: A text is rejected once this share of its full chunks lies outside the band.
+#: For full chunks; the rest after them is held to the band of a text of its length.
+CHUNK_BAND = (1.7, 2.5)
+#: A text is rejected once chunks with this share of its bytes lie outside the band.
 CHUNK_SHARE = 0.25
 SYMBOLS = "#*$%&|<>"
 
@@ -58,18 +65,29 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def _band(size: int) -> tuple[float, float]:
+    return next(band[1:] for band in WHOLE_BANDS if size < band[0])
+
+
+def _inside(ratio: float, band: tuple[float, float]) -> bool:
+    return band[0] <= ratio <= band[1]
+
+
 def judge(text: str) -> tuple:
     """The fields of ``SCHEMA`` after ``doc_id`` for one whole text."""
     own, plain = words(text), text.encode()
     count, repeated = len(own), repeated_words(own)
     compressor = zstandard.ZstdCompressor(level=3)
     ratio = len(plain) / len(compressor.compress(plain))
-    lowest, highest = next(band[1:] for band in WHOLE_BANDS if len(plain) < band[0])
-    starts = range(0, len(plain) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    ratios = [CHUNK_BYTES / len(compressor.compress(plain[start : start + CHUNK_BYTES])) for start in starts]
-    outside = sum(not CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in ratios)
+    starts = range(0, len(plain), CHUNK_BYTES) if len(plain) >= CHUNK_BYTES else ()
+    chunks = [plain[start : start + CHUNK_BYTES] for start in starts]
+    outside = [
+        len(chunk)
+        for chunk in chunks
+        if not _inside(len(chunk) / len(compressor.compress(chunk)), CHUNK_BAND if len(chunk) == CHUNK_BYTES else _band(len(chunk)))
+    ]
     base_failed = count < 50 or 100 * repeated > 50 * count
-    inside = lowest <= ratio <= highest and (not outside or outside < CHUNK_SHARE * len(ratios))
+    inside = _inside(ratio, _band(len(plain))) and (not outside or sum(outside) < CHUNK_SHARE * len(plain))
     return (
         count,
         len(text) - sum(map(text.count, " \t\n\v\f\r")),
@@ -79,7 +97,7 @@ def judge(text: str) -> tuple:
         base_failed,
         inside and not base_failed,
         ratio,
-        outside,
+        len(outside),
     )
 
 

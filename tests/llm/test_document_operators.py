@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -196,6 +197,18 @@ def test_compression_verdicts(docs, none):
     assert compression_bands.compression_verdicts(none).count() == 0
 
 
+def test_random_letters_and_digits_are_not_kept():
+    # made up: words drawn from letters and digits, alone and within ordinary text
+    draw = random.Random(4)
+    codes = " ".join("".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(3, 12))) for _ in range(3_000))
+    for size in (500, 1_000, 2_000, 4_000, 20_000):
+        assert not compression_bands.judge(codes[:size])[6]
+    ordinary = prose(7, 5_000, 40_000)
+    assert compression_bands.judge(ordinary[:20_480])[6]
+    assert not compression_bands.judge(ordinary[:10_240] + codes[:10_240])[6]
+    assert not compression_bands.judge(ordinary[:4_096] + codes[:4_000])[6]
+
+
 def test_shards_are_exact_and_reruns_agree(docs, none):
     first = uniform_shuffle.shuffled_shards(docs, shards=7, seed=3).select("shard", "slot", "row.*", F.lit(1).alias("one")).collect()
     again = uniform_shuffle.shuffled_shards(docs, shards=7, seed=3).select("shard", "slot", "row.*", F.lit(1).alias("one")).collect()
