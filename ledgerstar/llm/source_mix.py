@@ -5,6 +5,10 @@ The mix is a sequence of equal slots.  Slot ``t`` maps the golden-ratio point
 of the mix holds the sources close to their shares.  Each source's documents are
 shuffled, laid end to end and cut into blocks of as many words as a slot has; the k-th
 slot of a source takes its k-th block, starting over when all have been taken.
+
+A source whose target fills few slots would miss it by much.  Such sources have finer
+slots of their own, as many as make up the target, laid between the common ones at
+golden-ratio points of the mix.
 """
 
 from __future__ import annotations
@@ -18,8 +22,10 @@ from ledgerstar.sources.feeds import bounded_broadcast
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN_RATIO = 0.6180339887498949
-#: A slot has this share of all words (rounded up to a whole word).
+#: A common slot has this share of all words (rounded up to a whole word).
 SLOTS = 1 << 17
+#: Sources whose targets fill fewer common slots get about so many of their own.
+OWN_SLOTS = 1 << 10
 #: Equal cells of the unit interval by which points and sources' intervals are joined.
 CELLS = 1 << 10
 
@@ -56,21 +62,33 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
     )
 
 
+def slot_sizes(sources: DataFrame) -> DataFrame:
+    """``source_targets`` with the ``words`` of a source's blocks, whether its slots are its
+    ``own``, and the ``length`` of the mix in common slots."""
+    common = F.greatest(F.ceil(F.col("total") / SLOTS), F.lit(1))
+    shared = F.sum(F.when(~F.col("own"), F.col("target"))).over(Window.partitionBy(F.lit(0)))
+    return sources.withColumn("own", F.col("target") < common * OWN_SLOTS).select(
+        "*",
+        F.when(F.col("own"), F.greatest(F.ceil(F.col("target") / OWN_SLOTS), F.lit(1))).otherwise(common).alias("words"),
+        (F.coalesce(shared, F.col("total")) / common).alias("length"),
+    )
+
+
 def slot_schedule(sources: DataFrame, most_repeats: int = 3) -> DataFrame:
     """``slot, number, block``: the source and the block that each slot of the mix takes.
 
-    ``sources`` comes from ``source_targets``, with the ``words`` of a block added.  Once
-    a source's blocks have all been taken ``most_repeats`` times its slots stay empty and
-    are left out.
+    ``sources`` comes from ``slot_sizes``.  Once a source's blocks have all been taken
+    ``most_repeats`` times its common slots stay empty and are left out.  Own slots have
+    the number of the common slot that they follow.
     """
     everything = Window.partitionBy(F.lit(0))
     high = F.sum("target").over(everything.orderBy("number")) / F.sum("target").over(everything)
+    sized = sources.where("target > 0").withColumn("blocks", F.ceil(F.col("source_size") / F.col("words")))
     intervals = (
-        sources.where("target > 0")
+        sized.where("not own")
         .withColumn("high", high)
         .withColumn("low", F.coalesce(F.lag("high").over(everything.orderBy("number")), F.lit(0.0)))
         .withColumn("high", F.when(F.col("number") == F.max("number").over(everything), 1.0).otherwise(F.col("high")))
-        .withColumn("blocks", F.ceil(F.col("source_size") / F.col("words")))
         .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))))
     )
     point = (F.col("id") + 0.5) * GOLDEN_RATIO
@@ -78,12 +96,24 @@ def slot_schedule(sources: DataFrame, most_repeats: int = 3) -> DataFrame:
     drawn = (
         points.withColumn("cell", F.floor(F.col("point") * CELLS))
         .join(bounded_broadcast(intervals), "cell")
-        .where("low <= point and point < high and slot * words < total")
+        .where("low <= point and point < high and slot < length")
         .select("slot", "number", "blocks", F.lit(1).alias("turn"))
     )
     ranked = running_totals(drawn, F.col("slot"), "slot", ["turn"], group=["number"])
     turn = F.col("turn_running") - 1
-    return ranked.where(turn < F.col("blocks") * most_repeats).select("slot", "number", (turn % F.col("blocks")).alias("block"))
+    common = ranked.where(turn < F.col("blocks") * most_repeats).select("slot", "number", (turn % F.col("blocks")).alias("block"))
+    # whole rounds through the source, then the blocks that make up the rest of the target
+    rounds = F.floor(F.col("target") / F.col("source_size"))
+    rest = F.round((F.col("target") - rounds * F.col("source_size")) / F.col("words")).cast("long")
+    place = (F.col("id") + 0.5) * GOLDEN_RATIO
+    own = (
+        sized.where("own")
+        .withColumn("slots", rounds * F.col("blocks") + rest)
+        .where("slots > 0")
+        .withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1)))
+        .select(F.floor((place - F.floor(place)) * F.col("length")).alias("slot"), "number", (F.col("id") % F.col("blocks")).alias("block"))
+    )
+    return common.unionByName(own)
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_repeats: int = 3, seed: int = 1) -> DataFrame:
@@ -99,8 +129,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
         docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
         "document_sizes",
     )
-    sources = source_targets(sized, weights, most_repeats)
-    sources = stored(sources.withColumn("words", F.greatest(F.ceil(F.col("total") / SLOTS), F.lit(1))), "source_targets")
+    sources = stored(slot_sizes(source_targets(sized, weights, most_repeats)), "source_targets")
     named = sized.join(bounded_broadcast(sources), sized["source"].eqNullSafe(sources["source"])).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "size", "number", "source_size", "target", "words",
         F.struct(F.xxhash64("doc_id", "size", F.lit(seed)), "doc_id", "size").alias("turn"),

@@ -270,6 +270,15 @@ def test_mix_meets_its_targets(spark, docs, none):
     assert copies.columns == docs.columns and copies.where("text is null").count() == 0
 
 
+def test_small_sources_of_a_large_mix_meet_their_targets(spark):
+    large = [(i, "large", "a " * 200_000) for i in range(40)]
+    small = [(100 + i, name, "b " * size) for i, (name, size) in enumerate([("p", 7), ("q", 50), ("q", 3), ("r", 1_501)])]
+    mixed = source_mix.mixed_documents(spark.createDataFrame(large + small, "doc_id long, source string, text string"))
+    found = by_id(mixed)
+    assert [found[i]["taken"] for i in range(100, 104)] == [21, 150, 9, 4_503]
+    assert sum(found[i]["taken"] for i in range(40)) == pytest.approx(found[0]["target"], rel=0.01)
+
+
 def test_quality_scores_hold_out(spark, docs, none):
     # made up: half of the texts are lists of codes
     made = [(i, prose(i, 60 + i % 90) if i % 2 else " ".join(f"#{j % 7}|{i}" for j in range(60 + i % 50))) for i in range(800)]
