@@ -35,7 +35,7 @@ from ledgerstar.llm.texts import sliced, words
 from ledgerstar.session import work_dir
 
 #: Longest n-grams, and the fewest times that those of two or more words must occur.
-ORDER, LEAST_COUNT = 2, 2
+ORDER, LEAST_COUNT = 3, 1
 #: Ends every text; no word holds a space.
 END = b" "
 #: A context and the word after it share one 63-bit key.

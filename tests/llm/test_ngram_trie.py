@@ -91,3 +91,10 @@ def test_nothing_to_learn_from(spark):
     found = ngram_trie.language_scores(docs, F.lit(True)).collect()
     assert [r["n_known"] for r in found] == [0, 0] and {r["train_tokens"] for r in found} == {0}
     assert ngram_trie.language_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_look_back_two_words_and_keep_what_is_seen_once(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "x b d"), (3, "a b c"), (4, "a b d")], "doc_id long, text string")
+    found = {row["doc_id"]: row for row in ngram_trie.language_scores(docs, F.col("doc_id") > 2).collect()}
+    assert found[3]["base_score"] == pytest.approx(found[4]["base_score"])
+    assert found[3]["score"] > found[4]["score"] + 0.1
