@@ -1,20 +1,22 @@
 """The operators applied to whole stored tables.
 
 Every function takes the session and a folder with ``documents``, ``pages``,
-``benchmark`` and ``labels`` as Parquet, and returns one row per document or page, or
-per match.
+``benchmark``, ``labels`` and ``embeddings`` as Parquet, and returns one row per
+document, page or vector, or per match.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm import (
     benchmark_matches,
+    centroids,
     compression_bands,
+    license_scan,
     ngram_trie,
     quality_score,
     sentence_spans,
@@ -101,3 +103,30 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc_archive.read_archives(spark, archives, path).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding vector after ten rounds of k-means with 8 centroids."""
+    return centroids.clustered(_table(spark, folder, "embeddings")).drop("centroid")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or quotes, and the share of its words that do."""
+    phrases = list(license_scan.PHRASES)
+    templates = [*license_scan.PHRASES.items(), *license_scan.TEMPLATES]
+    found = license_scan.license_matches(_table(spark, folder, "documents"), templates)
+    named = F.filter("matches", lambda m: m["label"].isin(phrases))
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["first_word"]).alias("first_word"),
+        F.array_max(named["first_word"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.try_divide("covered", "n_words"), F.lit(0.0)).alias("score"),
+    )
