@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerstar.llm.queries import licensed_documents
 from ledgerstar.llm.license_scan import PHRASES, TEMPLATES, Automaton, license_matches, license_words, parsed
 
 DOCS = "doc_id long, text string, n_words string, matches int, label string"
@@ -59,3 +60,20 @@ def test_scan_of_odd_texts(spark):
         (5, 50_001, 2, [("mit", 49_999, 2)]), (6, size, size, [("MIT", 0, size)]),
     ]
     assert license_matches(spark.createDataFrame([], DOCS), TEMPLATES).count() == 0
+
+
+def test_named_licenses_of_stored_documents(spark, odd):
+    found = {r["doc_id"]: r for r in licensed_documents(spark, odd).collect()}
+    for row in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect():
+        lowered = (row["text"] or "").translate({c: c + 32 for c in range(65, 91)})
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        places = [
+            (i, label) for label, phrase in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        got = found[row["doc_id"]]
+        firsts = [i for i, _ in places]
+        assert (got["n_words"], got["n_base"]) == (len(words), len(places))
+        assert (got["first_word"], got["last_word"]) == (min(firsts, default=None), max(firsts, default=None))
+        assert got["base_labels"] == ",".join(sorted({label for _, label in places}))
+        assert set(got["base_labels"].split(",")) <= set(got["labels"].split(",")) or not places
+        assert 0 <= got["score"] <= 1
