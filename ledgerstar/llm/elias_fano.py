@@ -8,29 +8,53 @@ import tempfile
 import numpy as np
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-_LOW_TYPES = {8: np.uint8, 16: np.uint16, 32: np.uint32}
 
+def pack(values: np.ndarray, width: int | None = None) -> np.ndarray:
+    """Integers from 0 up, each in ``width`` bits (as many as the largest needs); the width
+    comes first."""
+    width = int(values.max(initial=0)).bit_length() if width is None else width
+    rows = np.zeros((-(-len(values) // 64), 64), np.uint64)
+    rows.ravel()[: len(values)] = values
+    # 64 values fill exactly ``width`` words
+    made = np.zeros((len(rows), max(width, 1)), np.uint64)
+    for i in range(64 if width else 0):
+        word, shift = divmod(i * width, 64)
+        made[:, word] |= rows[:, i] << np.uint64(shift)
+        if shift + width > 64:
+            made[:, word + 1] |= rows[:, i] >> np.uint64(64 - shift)
+    return np.concatenate([[np.uint64(width)], made.ravel(), np.zeros(2, np.uint64)])
 
-def encode_monotone(values: np.ndarray) -> dict[str, np.ndarray]:
-    """Elias-Fano form of a non-decreasing sequence that starts at 0 or above.
+
+def packed(data: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The packed values at the given places."""
+    width = int(data[0])
+    bit = index * width
+    at, shift = (bit >> 6) + 1, (bit & 63).astype(np.uint64)
+    value = data[at] >> shift | data[at + 1] << (np.uint64(63) - shift) << np.uint64(1)
+    return (value & np.uint64((1 << width) - 1)).astype(np.int64)
+
+
+def encode_monotone(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
+    """Elias-Fano form of a non-decreasing sequence that starts at 0 or above, as arrays
+    whose names begin with ``name``.
 
     The high parts are unary coded in a bit vector: value ``v`` at place ``i`` sets bit
-    ``(v >> low) + i``.  Low parts take whole bytes, so that they can be mapped.
+    ``(v >> low) + i``.  Low parts are packed.
     """
-    low = max((bits for bits in (0, *_LOW_TYPES) if int(values[-1]) >> bits >= len(values)), default=0)
+    low = max(0, (int(values[-1]) // len(values)).bit_length() - 1)
     places = (values >> low) + np.arange(len(values))
-    high = np.zeros((int(places[-1]) // 64 + 1) * 8, np.uint8)
-    np.bitwise_or.at(high, places >> 3, (1 << (places & 7)).astype(np.uint8))
-    high = high.view("<u8")
+    high = np.zeros((int(places[-1]) // 64 + 1) * 64, bool)
+    high[places] = True
+    high = np.packbits(high, bitorder="little").view("<u8")
     ones = np.cumsum(np.bitwise_count(high), dtype=np.int64).astype(np.uint32)
-    arrays = {"high": high, "ones": ones}
-    return arrays | ({"low": values.astype(_LOW_TYPES[low])} if low else {})
+    arrays = {f"{name}_high": high, f"{name}_ones": ones}
+    return arrays | ({f"{name}_low": pack(values & ((1 << low) - 1), low)} if low else {})
 
 
-def decode_monotone(arrays: dict[str, np.ndarray], index: np.ndarray) -> np.ndarray:
+def decode_monotone(arrays: dict[str, np.ndarray], name: str, index: np.ndarray) -> np.ndarray:
     """The values at the given places."""
-    high, ones = arrays["high"], arrays["ones"]
-    at = np.searchsorted(ones, index, side="right")
+    high, ones = arrays[f"{name}_high"], arrays[f"{name}_ones"]
+    at = np.searchsorted(ones, index.astype(np.uint32), side="right")
     left = index - np.where(at > 0, ones[at - 1], 0)  # ones to skip within the word
     word, bit = high[at], np.zeros(len(index), np.int64)
     for width in (32, 16, 8, 4, 2, 1):
@@ -39,11 +63,19 @@ def decode_monotone(arrays: dict[str, np.ndarray], index: np.ndarray) -> np.ndar
         left = left - np.where(beyond, below, 0)
         bit += np.where(beyond, width, 0)
         word = np.where(beyond, word >> np.uint64(width), word)
-    value = at * 64 + bit - index
-    if "low" not in arrays:
-        return value
-    low = arrays["low"]
-    return value << (8 * low.itemsize) | low[index]
+    return _whole(arrays, name, at * 64 + bit - index, index)
+
+
+def decode_all(arrays: dict[str, np.ndarray], name: str) -> np.ndarray:
+    """The whole sequence."""
+    places = np.flatnonzero(np.unpackbits(arrays[f"{name}_high"].view(np.uint8), bitorder="little"))
+    index = np.arange(len(places))
+    return _whole(arrays, name, places - index, index)
+
+
+def _whole(arrays: dict[str, np.ndarray], name: str, high: np.ndarray, index: np.ndarray) -> np.ndarray:
+    low = arrays.get(f"{name}_low")
+    return high if low is None else high << int(low[0]) | packed(low, index)
 
 
 def save_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> str:

@@ -8,11 +8,16 @@ successor search.  Entries carry a discounted probability in 16 bits.
 
     p(word | context) = entry + left(context) * p(word | context without its first word)
 
-where ``left`` is what a context's entries leave of 1, and a word alone has probability
+An entry seen n times has probability (n - d) / c, where c counts its context and d is the
+level's discount; a context with t entries leaves d * t / c.  A word alone has probability
 ``(count + 0.5) / (all + 0.5 * (words + 1))``.
 
-Each level is cut into segments, files of sorted entries that tasks write on their own
-and all tasks map, so that neither the driver nor any task holds a level in memory.
+A level is cut into segments of about ``SEGMENT_TOKENS`` n-grams, at places that the
+counts of the level below give; a context with very many words lies in several.  Tasks
+count the n-grams of their texts and send each segment one compact block, so n-grams are
+shuffled once, and no task or driver holds more than a segment of a level it writes.
+Tasks that look n-grams up map the segments, so the trie must fit the disk of a machine,
+or the shared folder where that is a local path.
 """
 
 from __future__ import annotations
@@ -26,27 +31,32 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.elias_fano import decode_monotone, encode_monotone, map_arrays, save_arrays
+from ledgerstar.llm.elias_fano import decode_all, decode_monotone, encode_monotone, map_arrays, pack, packed, save_arrays
 from ledgerstar.llm.storage import stored
 from ledgerstar.llm.texts import sliced, words
 from ledgerstar.session import work_dir
 
-#: Longest n-grams, and the fewest times that those of two or more words must occur.
-ORDER, LEAST_COUNT = 3, 1
+#: Longest n-grams.
+ORDER = 3
 #: Ends every text; no word holds a space.
 END = b" "
-#: A context and the word after it share one 63-bit key.
-WORD_BITS = 31
 CODES_PER_DECADE = 4_096
-SEGMENT_ENTRIES = 8_000_000
+#: Tokens whose n-grams form a segment.
+SEGMENT_TOKENS = 4_000_000
 #: Tokens whose n-grams a task counts, or looks up, at once.
 BLOCK_TOKENS = 4_000_000
 #: Words whose numbers a task remembers.
 MOST_KEPT = 1_000_000
-SEGMENT_SCHEMA = "name string, layout string, first long, last long, entries long, tokens long, first_context double, last_context double"
+#: Bits of a word's number where it shares a key with its context's place in a block.
+WORD_BITS = 36
+WORD = (1 << WORD_BITS) - 1
+SEGMENT_SCHEMA = (
+    "part long, name string, layout string, first long, last long, entries long, tokens long,"
+    " once long, twice long, cuts array<struct<entry: long, share: double>>"
+)
 
 
 def _hash(word: bytes) -> int:
@@ -56,45 +66,76 @@ def _hash(word: bytes) -> int:
 
 @dataclass
 class Segment:
-    """A file of consecutive entries; ``start`` is the number of its first one."""
+    """A file of consecutive entries.
+
+    ``first`` and ``last`` are its contexts (of words: hashes), ``start`` the number of its
+    first entry; ``codes`` tells where the probabilities lie, in a file of their own.
+    """
 
     name: str
     layout: str
     first: int
     last: int
     start: int
+    codes: str = ""
 
 
 @dataclass
-class Trie:
-    """Where the levels lie, and the few numbers that concern all of them.
+class Level:
+    """Segments in order, the (context, word) at which each but the first begins, the
+    discount, and the places that cut the next level."""
+
+    segments: list[Segment]
+    bounds: np.ndarray
+    cuts: np.ndarray
+    discount: float = 0.0
 
-    ``shared`` has, by level, the probability that the entries of a context take where
-    they lie in more than one segment.
-    """
+
+@dataclass
+class Trie:
+    """Where the levels lie, how many tokens a segment is for, all tokens learnt from and
+    the number of different words."""
 
     folder: str
-    levels: list[list[Segment]] = field(default_factory=list)
-    shared: list[dict[int, float]] = field(default_factory=list)
+    segment_tokens: int
+    levels: list[Level] = field(default_factory=list)
     tokens: int = 0
     size: int = 0
 
 
+@dataclass
+class Grams:
+    """Different n-grams of a block: ascending contexts, ascending keys (place of the
+    context, word number) and each token's key."""
+
+    contexts: np.ndarray
+    keys: np.ndarray
+    back: np.ndarray
+
+    @classmethod
+    def of(cls, contexts: np.ndarray, own: np.ndarray) -> Grams:
+        different, place = np.unique(contexts, return_inverse=True)
+        return cls(different, *np.unique(place << WORD_BITS | own, return_inverse=True))
+
+    def cut(self, bounds: np.ndarray) -> np.ndarray:
+        """Where in ``keys`` each (context, word) of ``bounds`` lies."""
+        at = np.searchsorted(self.contexts, bounds[:, 0])
+        met = self.contexts[np.minimum(at, len(self.contexts) - 1)] == bounds[:, 0]
+        return np.searchsorted(self.keys, at << WORD_BITS | np.where(met, bounds[:, 1], 0))
+
+
 class Reader:
-    """Looks up words and n-grams in the mapped levels."""
+    """Looks up words and n-grams in the levels; maps a segment when it first needs it."""
 
     def __init__(self, trie: Trie):
         self.trie = trie
-        self.levels = [[map_arrays(trie.folder, s.name, s.layout) for s in level] for level in trie.levels]
+        self.mapped: dict[str, dict[str, np.ndarray]] = {}
         self.known: dict[bytes, int] = {}
 
-    def _by_segment(self, level: int, keys: np.ndarray) -> Iterator[tuple[Segment, dict[str, np.ndarray], slice]]:
-        """The segments that can hold some of the ascending keys."""
-        segments = self.trie.levels[level]
-        cuts = [0, *np.searchsorted(keys, [s.first for s in segments[1:]]), len(keys)] if segments else []
-        for segment, arrays, a, b in zip(segments, self.levels[level], cuts, cuts[1:]):
-            if a < b:
-                yield segment, arrays, slice(a, b)
+    def arrays(self, name: str, layout: str) -> dict[str, np.ndarray]:
+        if name not in self.mapped:
+            self.mapped[name] = map_arrays(self.trie.folder, name, layout)
+        return self.mapped[name]
 
     def numbers(self, own: list[bytes]) -> np.ndarray:
         """The number of each word, -1 for unknown ones."""
@@ -105,54 +146,59 @@ class Reader:
         hashes = np.array([_hash(word) for word in new], np.int64)
         order = np.argsort(hashes)
         found = np.full(len(new), -1, np.int64)
-        for segment, arrays, part in self._by_segment(0, hashes[order]):
-            wanted = hashes[order[part]]
-            at = np.minimum(np.searchsorted(arrays["hash"], wanted), len(arrays["hash"]) - 1)
-            found[order[part]] = np.where(arrays["hash"][at] == wanted, segment.start + at, -1)
+        segments = self.trie.levels[0].segments
+        cuts = [0, *np.searchsorted(hashes[order], [s.first for s in segments[1:]]), len(new)] if segments else []
+        for segment, a, b in zip(segments, cuts, cuts[1:]):
+            if a < b:
+                known, wanted = self.arrays(segment.name, segment.layout)["hash"], hashes[order[a:b]]
+                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+                found[order[a:b]] = np.where(known[at] == wanted, segment.start + at, -1)
         self.known.update(zip(new, found.tolist(), strict=True))
-        return np.fromiter(map(self.known.__getitem__, own), np.int32, len(own))
+        return np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))
 
     def counts(self, level: int, numbers: np.ndarray) -> np.ndarray:
-        """How often the entries with these numbers (0 or above) occur."""
-        found = np.zeros(len(numbers))
-        starts = [s.start for s in self.trie.levels[level]]
-        where = np.searchsorted(starts, numbers, side="right") - 1
-        for i in np.unique(where):
-            own = where == i
-            found[own] = self.levels[level][i]["count"][numbers[own] - starts[i]]
+        """How often the entries with these ascending numbers occur."""
+        found, segments = np.zeros(len(numbers), np.int64), self.trie.levels[level].segments
+        cuts = [0, *np.searchsorted(numbers, [s.start for s in segments[1:]]), len(numbers)] if segments else []
+        for segment, a, b in zip(segments, cuts, cuts[1:]):
+            if a < b:
+                arrays, own = self.arrays(segment.name, segment.layout), numbers[a:b] - segment.start
+                found[a:b] = decode_monotone(arrays, "sums", own + 1) - decode_monotone(arrays, "sums", own)
         return found
 
-    def entries(self, level: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number (-1 if there is none) and probability of ascending context-word keys."""
-        number, chance = np.full(len(keys), -1, np.int64), np.zeros(len(keys))
-        for segment, arrays, part in self._by_segment(level, keys):
-            word = keys[part] & ((1 << WORD_BITS) - 1)
-            context = (keys[part] >> WORD_BITS) - (segment.first >> WORD_BITS)
-            inside = np.minimum(context, len(arrays["taken"]) - 1)
-            low = decode_monotone(arrays, inside)
-            end = np.where(context == inside, decode_monotone(arrays, inside + 1), low)
+    def entries(self, level: int, grams: Grams, chances: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number (-1 if there is none) and, if asked for, probability of each n-gram; and
+        how many entries each context has."""
+        number, chance = np.full(len(grams.keys), -1, np.int64), np.zeros(len(grams.keys))
+        followers = np.zeros(len(grams.contexts), np.int64)
+        own = self.trie.levels[level]
+        cuts = [0, *grams.cut(own.bounds), len(grams.keys)] if own.segments else []
+        for segment, a, b in zip(own.segments, cuts, cuts[1:]):
+            near = slice(*np.searchsorted(grams.contexts, [segment.first, segment.last + 1]))
+            if near.start == near.stop:
+                continue
+            arrays = self.arrays(segment.name, segment.layout)
+            context = grams.contexts[near] - segment.first
+            starts, ends = (decode_monotone(arrays, "starts", context + i) for i in (0, 1))
+            followers[near] += ends - starts
+            key = grams.keys[a:b]
+            place = (key >> WORD_BITS) - near.start
+            inside = (place >= 0) & (place < len(context))
+            if not inside.any():
+                continue
+            place, word = np.clip(place, 0, len(context) - 1), key & WORD
+            low, end = starts[place], np.where(inside, ends[place], starts[place])
             high = end
             while (open_ := low < high).any():  # first of the context's words that is not smaller
                 middle = (low + high) >> 1
-                smaller = open_ & (arrays["word"][np.minimum(middle, len(arrays["word"]) - 1)] < word)
+                smaller = open_ & (packed(arrays["word"], middle) < word)
                 low, high = np.where(smaller, middle + 1, low), np.where(open_ & ~smaller, middle, high)
-            at = np.minimum(low, len(arrays["word"]) - 1)
-            hit = (low < end) & (arrays["word"][at] == word)
-            number[part] = np.where(hit, segment.start + at, -1)
-            chance[part] = np.where(hit, _CHANCES[arrays["code"][at]], 0)
-        return number, chance
-
-    def left(self, level: int, contexts: np.ndarray) -> np.ndarray:
-        """What the entries of each context (-1: none) leave of probability 1."""
-        unique, back = np.unique(contexts, return_inverse=True)
-        taken = np.zeros(len(unique))
-        for segment, arrays, part in self._by_segment(level, unique << WORD_BITS | ((1 << WORD_BITS) - 1)):
-            at = unique[part] - (segment.first >> WORD_BITS)
-            inside = (at >= 0) & (at < len(arrays["taken"]))
-            taken[part] = np.where(inside, arrays["taken"][np.clip(at, 0, len(arrays["taken"]) - 1)], 0)
-        for context, share in self.trie.shared[level].items():
-            taken[unique == context] = share
-        return (1 - taken)[back]
+            hit = low < end
+            hit[hit] = packed(arrays["word"], low[hit]) == word[hit]
+            number[a:b][hit] = segment.start + low[hit]
+            if chances:
+                chance[a:b][hit] = _CHANCES[self.arrays(f"{segment.name}-codes", segment.codes)["code"][low[hit]]]
+        return number, chance, followers
 
 
 _CHANCES = 10.0 ** (-np.arange(1 << 16) / CODES_PER_DECADE)
@@ -171,45 +217,124 @@ def _reader(trie: Trie) -> Reader:
     return kept[0]
 
 
-def _write_level(rows: DataFrame, trie: Trie, discount: float | None) -> None:
-    """Add a level from ``key`` and ``n``; ``discount`` is None for the words."""
-    level, folder = len(trie.levels), trie.folder
-
-    def save(keys: np.ndarray, n: np.ndarray) -> dict:
-        name = f"level{level + 1}-{uuid.uuid4().hex}"
-        made = {"first": keys[0], "last": keys[-1], "entries": len(keys), "tokens": n.sum(), "first_context": 0.0, "last_context": 0.0}
-        if discount is None:
-            return made | {"name": name, "layout": save_arrays(folder, name, {"hash": keys, "count": n})}
-        context = keys >> WORD_BITS
-        chance = (n - discount) / _reader(trie).counts(level - 1, context)
-        code = np.clip(np.rint(-np.log10(chance) * CODES_PER_DECADE), 0, (1 << 16) - 1).astype(np.uint16)
-        context -= context[0]
-        starts = np.searchsorted(context, np.arange(context[-1] + 2))
-        taken = np.bincount(context, _CHANCES[code])
-        arrays = encode_monotone(starts) | {"word": (keys & ((1 << WORD_BITS) - 1)).astype(np.uint32), "code": code, "taken": taken.astype(np.float32)}
-        arrays |= {"count": n.astype(np.float32)}
-        return made | {"name": name, "layout": save_arrays(folder, name, arrays), "first_context": taken[0], "last_context": taken[-1]}
+def _saved(trie: Trie, part: int, first: int, last: int, n: np.ndarray, arrays: dict[str, np.ndarray]) -> dict:
+    """Write a segment of entries that occur ``n`` times; the row that describes it.
+
+    It proposes cuts of the next level: the entries (and the share of their words) at which
+    another segment's tokens have gone by.
+    """
+    most = trie.segment_tokens
+    name, sums = f"level{len(trie.levels) + 1}-{uuid.uuid4().hex}", np.cumsum([0, *n])
+    layout = save_arrays(trie.folder, name, arrays | encode_monotone(sums, "sums"))
+    passed = np.arange(-(-int(sums[-1]) // most)) * most
+    at = np.searchsorted(sums, passed, side="right") - 1
+    cuts = [{"entry": e, "share": s} for e, s in zip(at.tolist(), ((passed - sums[at]) / n[at]).tolist())]
+    place = {"part": part, "name": name, "layout": layout, "first": first, "last": last, "cuts": cuts}
+    return place | {"entries": len(n), "tokens": int(sums[-1]), "once": int((n == 1).sum()), "twice": int((n == 2).sum())}
+
+
+def _add_level(trie: Trie, written: DataFrame, bounds: np.ndarray | None) -> list:
+    """Put the segments just written into the trie as its next level."""
+    found = sorted(stored(written, "trie_segments").collect(), key=lambda s: (s["part"], s["first"]))  # a row for each file
+    starts = np.cumsum([0, *[s["entries"] for s in found]]).tolist()
+    segments = [Segment(s["name"], s["layout"], s["first"], s["last"], start) for s, start in zip(found, starts)]
+    cuts = [(start + c["entry"], c["share"]) for s, start in zip(found, starts) for c in s["cuts"]]
+    size = trie.size or starts[-1]
+    cuts = np.array([(entry, int(share * size)) for entry, share in cuts[1:]], np.int64).reshape(-1, 2)
+    if bounds is None:
+        bounds = np.zeros((0, 2), np.int64)
+    else:
+        # only parts that have entries are segments
+        bounds = np.concatenate([np.zeros((1, 2), np.int64), bounds])[[s["part"] for s in found][1:]]
+    trie.levels.append(Level(segments, bounds, cuts))
+    return found
+
+
+def _write_words(counts: DataFrame, trie: Trie) -> None:
+    """Add the first level from ``key`` (hash) and ``n`` of every word."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, n in _blocks(([c.to_numpy() for c in batch.columns] for batch in batches), SEGMENT_ENTRIES):
-            yield pa.RecordBatch.from_pylist([save(keys, n)], schema=target)
+        for keys, n in _blocks(([c.to_numpy() for c in batch.columns] for batch in batches), trie.segment_tokens):
+            yield pa.RecordBatch.from_pylist([_saved(trie, 0, int(keys[0]), int(keys[-1]), n, {"hash": keys})], schema=target)
 
     target = _arrow(SEGMENT_SCHEMA)
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.select("key", "n").repartitionByRange(parts, "key").sortWithinPartitions("key")
-    found = sorted(stored(ordered.mapInArrow(run, SEGMENT_SCHEMA), "trie_segments").collect(), key=lambda s: s["first"])  # a row for each file
-    start, segments, sums = 0, [], Counter()
-    for s in found:
-        segments.append(Segment(s["name"], s["layout"], s["first"], s["last"], start))
-        start += s["entries"]
-        ends = {s["first"] >> WORD_BITS: s["first_context"], s["last"] >> WORD_BITS: s["last_context"]}
-        sums.update(ends)
-    if start >= 1 << (63 - WORD_BITS if level else WORD_BITS):
-        raise ValueError(f"level {level + 1} has {start} entries, more than keys can tell apart; raise least_count")
-    trie.levels.append(segments)
-    trie.shared.append(dict(sums) if level else {})
-    if not level:
-        trie.tokens, trie.size = sum(s["tokens"] for s in found), start
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = counts.select("key", "n").repartitionByRange(parts, "key").sortWithinPartitions("key")
+    found = _add_level(trie, ordered.mapInArrow(run, SEGMENT_SCHEMA), None)
+    trie.tokens, trie.size = sum(s["tokens"] for s in found), sum(s["entries"] for s in found)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Integers as their lowest bytes, then the next ones and so on, which compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _write_grams(texts: DataFrame, trie: Trie) -> None:
+    """Add the next level, counted over all ``texts``."""
+    level, bits = len(trie.levels), max(trie.size, 1).bit_length()
+    bounds = trie.levels[-1].cuts
+    # a segment's contexts are counted from its first one
+    origins = np.concatenate([[0], bounds[:, 0]])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers, sizes in _blocks((_flat(batch.column(0)) for batch in batches), BLOCK_TOKENS):
+            *_, (_, _, grams, _) = _follow(numbers, sizes, _reader(trie), level + 1, chances=False)
+            if not len(grams.keys):
+                continue
+            n = np.bincount(grams.back, minlength=len(grams.keys))
+            cuts = [0, *grams.cut(bounds), len(grams.keys)]
+            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if a < b:
+                    keys = (grams.contexts[grams.keys[a:b] >> WORD_BITS] - origins[part]) << bits | grams.keys[a:b] & WORD
+                    row = {"part": [part], "keys": [_planes(np.diff(keys, prepend=0))], "n": [_planes(n[a:b])]}
+                    yield pa.RecordBatch.from_pydict(row)
+
+    def write(blocks: pa.Table) -> pa.Table:
+        part = blocks["part"][0].as_py()
+        keys = np.concatenate([np.cumsum(_from_planes(k.as_py())) for k in blocks["keys"]])
+        times = np.concatenate([_from_planes(n.as_py()) for n in blocks["n"]])
+        order = np.argsort(keys, kind="stable")
+        keys, times = keys[order], times[order]
+        new = np.flatnonzero(np.diff(keys, prepend=-1))
+        keys, n = keys[new], np.add.reduceat(times, new)
+        context, word = keys >> bits, keys & ((1 << bits) - 1)
+        starts = np.searchsorted(context, np.arange(context[0], context[-1] + 2))
+        arrays = encode_monotone(starts, "starts") | {"word": pack(word)}
+        first, last = (int(origins[part] + context[i]) for i in (0, -1))
+        return pa.Table.from_pylist([_saved(trie, part, first, last, n, arrays)], schema=target)
+
+    target = _arrow(SEGMENT_SCHEMA)
+    blocks = texts.select("numbers").mapInArrow(count, "part long, keys binary, n binary")
+    found = _add_level(trie, blocks.groupBy("part").applyInArrow(write, SEGMENT_SCHEMA), bounds)
+    once, twice = (sum(s[c] for s in found) for c in ("once", "twice"))
+    trie.levels[-1].discount = once / (once + 2 * twice) if once and twice else 0.5
+    _write_chances(texts, trie)
+
+
+def _write_chances(texts: DataFrame, trie: Trie) -> None:
+    """Write the probabilities of the last level's entries, now that its discount is known."""
+    level = trie.levels[-1]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for i in (i for batch in batches for i in batch.column(0).to_pylist()):
+            segment, reader = level.segments[i], Reader(trie)
+            arrays = reader.arrays(segment.name, segment.layout)
+            followers = np.diff(decode_all(arrays, "starts"))
+            below = reader.counts(len(trie.levels) - 2, np.arange(segment.first, segment.last + 1))
+            chance = (np.diff(decode_all(arrays, "sums")) - level.discount) / np.repeat(below, followers)
+            # rounded down, so that a context never gives away more than it has
+            code = np.clip(np.ceil(-np.log10(chance) * CODES_PER_DECADE), 0, (1 << 16) - 1).astype(np.uint16)
+            layout = save_arrays(trie.folder, f"{segment.name}-codes", {"code": code})
+            yield pa.RecordBatch.from_pydict({"segment": [i], "layout": [layout]})
+
+    many = len(level.segments)
+    each = texts.sparkSession.range(0, many, 1, max(many, 1)).mapInArrow(run, "segment long, layout string")
+    for row in stored(each, "trie_codes").collect():
+        level.segments[row["segment"]].codes = row["layout"]
 
 
 def _arrow(schema: str) -> pa.Schema:
@@ -260,7 +385,7 @@ def _numbered(docs: DataFrame, trie: Trie) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], names=["doc_id", "held_out", "numbers"])
 
-    return docs.select("doc_id", "held_out", "text").mapInArrow(run, "doc_id long, held_out boolean, numbers array<int>")
+    return docs.select("doc_id", "held_out", "text").mapInArrow(run, "doc_id long, held_out boolean, numbers array<long>")
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -269,42 +394,21 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.values.to_numpy()[ends[0] : ends[-1]], np.diff(ends)
 
 
-def _follow(numbers: np.ndarray, sizes: np.ndarray, reader: Reader, levels: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each level from 2 to one above ``levels``: the level, every token's context there
-    (-1: none), its key, and which tokens have one.  Receives back each token's entry."""
+def _follow(numbers: np.ndarray, sizes: np.ndarray, reader: Reader, levels: int, chances: bool) -> Iterator[tuple]:
+    """For each level from 2 to ``levels``: the level below, which tokens have a context
+    there, their n-grams, and what the trie has of these (nothing of a level to come)."""
     starts = np.cumsum(sizes) - sizes
-    entry = numbers.astype(np.int64)
-    for level in range(1, levels + 1):
+    entry, word = numbers, np.where(numbers < 0, WORD, numbers)
+    for level in range(1, levels):
         context = np.concatenate([[-1], entry[:-1]])
         context[starts] = -1
-        usable = (context >= 0) & (numbers >= 0)
-        keys, back = np.unique(context[usable] << WORD_BITS | numbers[usable], return_inverse=True)
-        yield level, context, usable, keys, back
-        if level < levels:
+        usable = context >= 0
+        grams = Grams.of(context[usable], word[usable])
+        found = reader.entries(level, grams, chances) if level < len(reader.trie.levels) else None
+        yield level, usable, grams, found
+        if level + 1 < levels:
             entry = np.full(len(numbers), -1, np.int64)
-            entry[usable] = reader.entries(level, keys)[0][back]
-
-
-def _gram_counts(texts: DataFrame, trie: Trie) -> DataFrame:
-    """How often each n-gram of the next level occurs, if its context is in the trie."""
-    level = len(trie.levels)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers, sizes in _blocks((_flat(batch.column(0)) for batch in batches), BLOCK_TOKENS):
-            *_, (_, _, _, keys, back) = _follow(numbers, sizes, _reader(trie), level)
-            yield pa.RecordBatch.from_pydict({"key": keys, "n": np.bincount(back, minlength=len(keys))})
-
-    return texts.select("numbers").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def build_trie(texts: DataFrame, trie: Trie, order: int, least_count: int) -> None:
-    """Add the levels from 2 to ``order``, counted over all ``texts``."""
-    for _ in range(1, order):
-        seen = Observation()
-        grams = _gram_counts(texts, trie).observe(seen, F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"))
-        kept = stored(grams.where(F.col("n") >= least_count), "ngrams")
-        once, twice = seen.get["once"], seen.get["twice"]
-        _write_level(kept, trie, once / (once + 2 * twice) if once and twice else 0.5)
+            entry[usable] = found[0][grams.back]
 
 
 SCORE_SCHEMA = (
@@ -312,19 +416,21 @@ SCORE_SCHEMA = (
 )
 
 
-def language_scores(docs: DataFrame, held_out: Column, order: int = ORDER, least_count: int = LEAST_COUNT) -> DataFrame:
+def language_scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """``SCORE_SCHEMA`` for every row of ``docs``: its tokens, how many of them occur in
     the texts learnt from, and its log10 probability by single words and by the trie.
 
     ``held_out`` is a boolean column of ``docs``; marked rows are scored but not learnt
     from, and null counts as unmarked.  A-Z count as a-z.  Null and empty texts consist of
-    their end alone; repeated rows are learnt from and scored as often as they come.
+    their end alone; repeated rows are learnt from and scored as often as they come.  An
+    empty table gives no rows.  Other columns are not read, so their names can't clash.
     """
     marked = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    trie = Trie(work_dir(docs.sparkSession, "trie"))
-    _write_level(stored(_word_counts(marked.where("not held_out")), "word_counts"), trie, None)
+    trie = Trie(work_dir(docs.sparkSession, "trie"), SEGMENT_TOKENS)
+    _write_words(stored(_word_counts(marked.where("not held_out")), "word_counts"), trie)
     texts = stored(_numbered(marked, trie), "numbered_texts")
-    build_trie(texts.where("not held_out"), trie, order, least_count)
+    for _ in range(1, order):
+        _write_grams(texts.where("not held_out"), trie)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _reader(trie)
@@ -334,12 +440,13 @@ def language_scores(docs: DataFrame, held_out: Column, order: int = ORDER, least
             numbers, sizes = _flat(batch.column(2))
             known, starts = numbers >= 0, np.cumsum(sizes) - sizes
             times = np.zeros(len(numbers))
-            times[known] = reader.counts(0, numbers[known])
+            different, back = np.unique(numbers[known], return_inverse=True)
+            times[known] = reader.counts(0, different)[back]
             chance = (times + 0.5) / (trie.tokens + 0.5 * (trie.size + 1))
             base = np.add.reduceat(np.log10(chance), starts)
-            for level, context, usable, keys, back in _follow(numbers, sizes, reader, len(trie.levels) - 1):
-                chance = chance * np.where(context >= 0, reader.left(level, context), 1)
-                chance[usable] += reader.entries(level, keys)[1][back]
+            for level, usable, grams, (_, entry, followers) in _follow(numbers, sizes, reader, len(trie.levels), chances=True):
+                left = trie.levels[level].discount * followers / reader.counts(level - 1, grams.contexts)
+                chance[usable] = chance[usable] * left[grams.keys >> WORD_BITS][grams.back] + entry[grams.back]
             columns = [sizes, np.add.reduceat(known.astype(np.int64), starts), np.full(len(sizes), trie.tokens)]
             columns = [c.astype(np.int64) for c in columns] + [base, np.add.reduceat(np.log10(chance), starts)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, columns)], names=names)

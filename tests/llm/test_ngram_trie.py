@@ -9,17 +9,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.llm import ngram_trie
-from ledgerstar.llm.elias_fano import decode_monotone, encode_monotone
+from ledgerstar.llm.elias_fano import decode_all, decode_monotone, encode_monotone, pack, packed
 
 
 def test_pointers_round_trip():
     draw = np.random.default_rng(2)
     for most in (1, 3, 1_000, 5_000_000):
         values = np.cumsum(draw.integers(0, most, 700))
-        arrays = encode_monotone(values)
+        arrays = encode_monotone(values, "v")
         places = draw.integers(0, len(values), 2_000)
-        assert (decode_monotone(arrays, places) == values[places]).all()
-    assert decode_monotone(encode_monotone(np.zeros(1, np.int64)), np.zeros(1, np.int64)).tolist() == [0]
+        assert (decode_monotone(arrays, "v", places) == values[places]).all()
+        assert (decode_all(arrays, "v") == values).all()
+    assert decode_monotone(encode_monotone(np.zeros(1, np.int64), "v"), "v", np.zeros(1, np.int64)).tolist() == [0]
+
+
+@pytest.mark.parametrize("most", [1, 2, 3, 200, 70_000, 1 << 40, 1 << 62])
+def test_packed_values_round_trip(most):
+    draw = np.random.default_rng(3)
+    for size in (1, 63, 64, 65, 1_000):
+        values = draw.integers(0, most, size)
+        assert (packed(pack(values), np.arange(size)) == values).all()
 
 
 def rows():
@@ -34,7 +43,7 @@ def rows():
     return made + [(300, None), (301, ""), (302, "\n"), (303, "unseen Ünseen"), (None, "w1 w8"), made[2], (304, "w1 " * 20_000)]
 
 
-def plain_scores(order, least_count):
+def plain_scores(order):
     """Each text's score by interpolation over dictionaries of n-gram counts."""
     texts = [(i, [*"".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in t or "").split(), " "]) for i, t in rows()]
     learnt = [own for i, own in texts if i is None or i % 4]
@@ -47,9 +56,8 @@ def plain_scores(order, least_count):
         grams = {gram: n for gram, n in grams.items() if gram[:-1] in levels[-1]}
         once, twice = (sum(n == times for n in grams.values()) for times in (1, 2))
         discount = once / (once + 2 * twice) if once and twice else 0.5
-        kept = {gram: n for gram, n in grams.items() if n >= least_count}
-        chances.append({gram: (n - discount) / levels[-1][gram[:-1]] for gram, n in kept.items()})
-        levels.append(kept)
+        chances.append({gram: (n - discount) / levels[-1][gram[:-1]] for gram, n in grams.items()})
+        levels.append(grams)
     left = [Counter() for _ in chances]
     for sums, level in zip(left, chances):
         for gram, chance in level.items():
@@ -69,12 +77,12 @@ def plain_scores(order, least_count):
     return found
 
 
-@pytest.mark.parametrize(("order", "least_count", "segment"), [(2, 2, 8_000_000), (3, 1, 50)])
-def test_scores_equal_a_plain_model(spark, monkeypatch, order, least_count, segment):
-    monkeypatch.setattr(ngram_trie, "SEGMENT_ENTRIES", segment)
+@pytest.mark.parametrize(("order", "segment"), [(2, 4_000_000), (3, 50), (4, 1_000)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, order, segment):
+    monkeypatch.setattr(ngram_trie, "SEGMENT_TOKENS", segment)
     docs = spark.createDataFrame(rows(), "doc_id long, text string").withColumn("held_out", F.lit("another"))
-    found = ngram_trie.language_scores(docs, F.col("doc_id") % 4 == 0, order, least_count).collect()
-    expected = plain_scores(order, least_count)
+    found = ngram_trie.language_scores(docs, F.col("doc_id") % 4 == 0, order).collect()
+    expected = plain_scores(order)
     assert len(found) == len(rows())
     for row in found:
         n_tokens, n_known, total, base, score = expected[row["doc_id"]]
@@ -98,3 +106,9 @@ def test_scores_look_back_two_words_and_keep_what_is_seen_once(spark):
     found = {row["doc_id"]: row for row in ngram_trie.language_scores(docs, F.col("doc_id") > 2).collect()}
     assert found[3]["base_score"] == pytest.approx(found[4]["base_score"])
     assert found[3]["score"] > found[4]["score"] + 0.1
+
+
+def test_a_context_with_one_usual_follower_leaves_something_for_others(spark):
+    docs = spark.createDataFrame([(1, "a " * 20_000), (2, "a b"), (3, "a a a c")], "doc_id long, text string")
+    found = ngram_trie.language_scores(docs, F.col("doc_id") > 1).collect()
+    assert all(math.isfinite(row["score"]) and row["score"] < 0 for row in found)
