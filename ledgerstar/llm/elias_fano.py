@@ -66,6 +66,20 @@ def decode_monotone(arrays: dict[str, np.ndarray], name: str, index: np.ndarray)
     return _whole(arrays, name, at * 64 + bit - index, index)
 
 
+def decode_pairs(arrays: dict[str, np.ndarray], name: str, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values at the given places and those after them."""
+    values = decode_monotone(arrays, name, index)
+    low = arrays.get(f"{name}_low")
+    place = (values if low is None else values >> int(low[0])) + index
+    beyond = arrays[f"{name}_high"][place >> 6] >> (place & 63).astype(np.uint64) >> np.uint64(1)
+    # the next set bit mostly lies in the same word
+    step = np.bitwise_count(~beyond & (beyond - np.uint64(1)))
+    after = _whole(arrays, name, place + step - index, index + 1)
+    other = beyond == 0
+    after[other] = decode_monotone(arrays, name, index[other] + 1)
+    return values, after
+
+
 def decode_all(arrays: dict[str, np.ndarray], name: str) -> np.ndarray:
     """The whole sequence."""
     places = np.flatnonzero(np.unpackbits(arrays[f"{name}_high"].view(np.uint8), bitorder="little"))

@@ -23,33 +23,30 @@ or the shared folder where that is a local path.
 from __future__ import annotations
 
 import uuid
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.elias_fano import decode_all, decode_monotone, encode_monotone, map_arrays, pack, packed, save_arrays
+from ledgerstar.llm.elias_fano import decode_all, decode_pairs, encode_monotone, map_arrays, pack, packed, save_arrays
 from ledgerstar.llm.storage import stored
-from ledgerstar.llm.texts import sliced, words
+from ledgerstar.llm.texts import sliced
 from ledgerstar.session import work_dir
 
 #: Longest n-grams.
 ORDER = 3
 #: Ends every text; no word holds a space.
-END = b" "
+END = pa.array([" "])
 CODES_PER_DECADE = 4_096
 #: Tokens whose n-grams form a segment.
 SEGMENT_TOKENS = 4_000_000
 #: Tokens whose n-grams a task counts, or looks up, at once.
 BLOCK_TOKENS = 4_000_000
-#: Words whose numbers a task remembers.
-MOST_KEPT = 1_000_000
 #: Bits of a word's number where it shares a key with its context's place in a block.
 WORD_BITS = 36
 WORD = (1 << WORD_BITS) - 1
@@ -59,9 +56,42 @@ SEGMENT_SCHEMA = (
 )
 
 
-def _hash(word: bytes) -> int:
-    value = xxhash.xxh64_intdigest(word, 42)
-    return value - (value >> 63 << 64)
+_draw = np.random.default_rng(64)
+#: A random number for each byte value, and an odd factor for its place in a word.
+_BYTES = _draw.integers(0, 1 << 64, 256, np.uint64)
+_FACTOR = np.uint64(_draw.integers(0, 1 << 63) * 2 + 1)
+
+
+def hashes(own: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of the words, none of them empty."""
+    ends = np.frombuffer(own.buffers()[1], np.int32)[own.offset : own.offset + len(own) + 1]
+    sizes = np.diff(ends)
+    if not len(sizes):
+        return np.zeros(0, np.int64)
+    starts = ends[:-1] - ends[0]
+    values = _BYTES[np.frombuffer(own.buffers()[2], np.uint8)[ends[0] : ends[-1]]]
+    powers = np.multiply.accumulate(np.full(sizes.max(), _FACTOR))
+    values *= powers[np.arange(len(values)) - np.repeat(starts, sizes)]
+    mixed = np.add.reduceat(values, starts)
+    mixed ^= mixed >> np.uint64(32)
+    return (mixed * _FACTOR).view(np.int64)
+
+
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, A-Z lower-cased, and how many each text has; null has none."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    pieces = lists.flatten()
+    real = pc.greater(pc.binary_length(pieces), 0)
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    ends = lists.offsets.to_numpy()
+    return pieces.filter(real), np.diff(before[ends - ends[0]])
+
+
+def ordered(values: np.ndarray) -> np.ndarray:
+    """Places of the values (0 or above, below 2^40 or so) in ascending order; ties keep
+    theirs.  Sorting value and place as one number is much faster than ``argsort``."""
+    bits = len(values).bit_length()
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
 
 
 @dataclass
@@ -106,16 +136,25 @@ class Trie:
 @dataclass
 class Grams:
     """Different n-grams of a block: ascending contexts, ascending keys (place of the
-    context, word number) and each token's key."""
+    context, word number), each token's key, and how often each key occurs."""
 
     contexts: np.ndarray
     keys: np.ndarray
     back: np.ndarray
 
+    times: np.ndarray
+
     @classmethod
     def of(cls, contexts: np.ndarray, own: np.ndarray) -> Grams:
-        different, place = np.unique(contexts, return_inverse=True)
-        return cls(different, *np.unique(place << WORD_BITS | own, return_inverse=True))
+        by_word = ordered(own)
+        order = by_word[ordered(contexts[by_word])]
+        contexts, own = contexts[order], own[order]
+        other = np.diff(contexts, prepend=-1) != 0
+        new = other | (np.diff(own, prepend=-1) != 0)
+        back = np.empty(len(own), np.int64)
+        back[order] = np.cumsum(new) - 1
+        keys = (np.cumsum(other) - 1 << WORD_BITS | own)[new]
+        return cls(contexts[other], keys, back, np.diff(np.flatnonzero(new), append=len(own)))
 
     def cut(self, bounds: np.ndarray) -> np.ndarray:
         """Where in ``keys`` each (context, word) of ``bounds`` lies."""
@@ -130,31 +169,26 @@ class Reader:
     def __init__(self, trie: Trie):
         self.trie = trie
         self.mapped: dict[str, dict[str, np.ndarray]] = {}
-        self.known: dict[bytes, int] = {}
 
     def arrays(self, name: str, layout: str) -> dict[str, np.ndarray]:
         if name not in self.mapped:
             self.mapped[name] = map_arrays(self.trie.folder, name, layout)
         return self.mapped[name]
 
-    def numbers(self, own: list[bytes]) -> np.ndarray:
+    def numbers(self, own: pa.Array) -> np.ndarray:
         """The number of each word, -1 for unknown ones."""
-        new = [word for word in set(own) if word not in self.known]
-        if len(self.known) + len(new) > MOST_KEPT:
-            self.known.clear()
-            new = list(set(own))
-        hashes = np.array([_hash(word) for word in new], np.int64)
-        order = np.argsort(hashes)
-        found = np.full(len(new), -1, np.int64)
+        coded = own.dictionary_encode()
+        new = hashes(coded.dictionary)
+        order = np.argsort(new)
+        wanted, found = new[order], np.full(len(new), -1, np.int64)
         segments = self.trie.levels[0].segments
-        cuts = [0, *np.searchsorted(hashes[order], [s.first for s in segments[1:]]), len(new)] if segments else []
+        cuts = [0, *np.searchsorted(wanted, [s.first for s in segments[1:]]), len(new)] if segments else []
         for segment, a, b in zip(segments, cuts, cuts[1:]):
             if a < b:
-                known, wanted = self.arrays(segment.name, segment.layout)["hash"], hashes[order[a:b]]
-                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                found[order[a:b]] = np.where(known[at] == wanted, segment.start + at, -1)
-        self.known.update(zip(new, found.tolist(), strict=True))
-        return np.fromiter(map(self.known.__getitem__, own), np.int64, len(own))
+                known = self.arrays(segment.name, segment.layout)["hash"]
+                at = np.minimum(np.searchsorted(known, wanted[a:b]), len(known) - 1)
+                found[order[a:b]] = np.where(known[at] == wanted[a:b], segment.start + at, -1)
+        return found[coded.indices.to_numpy()]
 
     def counts(self, level: int, numbers: np.ndarray) -> np.ndarray:
         """How often the entries with these ascending numbers occur."""
@@ -163,7 +197,8 @@ class Reader:
         for segment, a, b in zip(segments, cuts, cuts[1:]):
             if a < b:
                 arrays, own = self.arrays(segment.name, segment.layout), numbers[a:b] - segment.start
-                found[a:b] = decode_monotone(arrays, "sums", own + 1) - decode_monotone(arrays, "sums", own)
+                before, after = decode_pairs(arrays, "sums", own)
+                found[a:b] = after - before
         return found
 
     def entries(self, level: int, grams: Grams, chances: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,7 +214,7 @@ class Reader:
                 continue
             arrays = self.arrays(segment.name, segment.layout)
             context = grams.contexts[near] - segment.first
-            starts, ends = (decode_monotone(arrays, "starts", context + i) for i in (0, 1))
+            starts, ends = decode_pairs(arrays, "starts", context)
             followers[near] += ends - starts
             key = grams.keys[a:b]
             place = (key >> WORD_BITS) - near.start
@@ -188,11 +223,7 @@ class Reader:
                 continue
             place, word = np.clip(place, 0, len(context) - 1), key & WORD
             low, end = starts[place], np.where(inside, ends[place], starts[place])
-            high = end
-            while (open_ := low < high).any():  # first of the context's words that is not smaller
-                middle = (low + high) >> 1
-                smaller = open_ & (packed(arrays["word"], middle) < word)
-                low, high = np.where(smaller, middle + 1, low), np.where(open_ & ~smaller, middle, high)
+            _successors(arrays["word"], low, end, word)
             hit = low < end
             hit[hit] = packed(arrays["word"], low[hit]) == word[hit]
             number[a:b][hit] = segment.start + low[hit]
@@ -201,6 +232,20 @@ class Reader:
         return number, chance, followers
 
 
+def _successors(data: np.ndarray, low: np.ndarray, end: np.ndarray, word: np.ndarray) -> None:
+    """Move each ``low`` to the first place before ``end`` whose packed value isn't smaller
+    than ``word``, or to ``end``."""
+    open_ = np.flatnonzero(low < end)
+    a, b, wanted = low[open_], end[open_], word[open_]
+    while len(open_):
+        middle = (a + b) >> 1
+        smaller = packed(data, middle) < wanted
+        a, b = np.where(smaller, middle + 1, a), np.where(smaller, b, middle)
+        going = a < b
+        low[open_] = a
+        open_, a, b, wanted = open_[going], a[going], b[going], wanted[going]
+
+
 _CHANCES = 10.0 ** (-np.arange(1 << 16) / CODES_PER_DECADE)
 
 
@@ -285,12 +330,11 @@ def _write_grams(texts: DataFrame, trie: Trie) -> None:
             *_, (_, _, grams, _) = _follow(numbers, sizes, _reader(trie), level + 1, chances=False)
             if not len(grams.keys):
                 continue
-            n = np.bincount(grams.back, minlength=len(grams.keys))
             cuts = [0, *grams.cut(bounds), len(grams.keys)]
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
                     keys = (grams.contexts[grams.keys[a:b] >> WORD_BITS] - origins[part]) << bits | grams.keys[a:b] & WORD
-                    row = {"part": [part], "keys": [_planes(np.diff(keys, prepend=0))], "n": [_planes(n[a:b])]}
+                    row = {"part": [part], "keys": [_planes(np.diff(keys, prepend=0))], "n": [_planes(grams.times[a:b])]}
                     yield pa.RecordBatch.from_pydict(row)
 
     def write(blocks: pa.Table) -> pa.Table:
@@ -357,19 +401,17 @@ def _blocks(parts: Iterable[list[np.ndarray]], most: int) -> Iterator[list[np.nd
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times: Counter = Counter()
-        for batch in sliced(batches, "text"):
-            for text in batch.column(0).to_pylist():
-                times.update(words(text or "", lower=True))
-            times[END] += batch.num_rows
-            if len(times) > MOST_KEPT:
-                yield made(times)
-                times.clear()
-        yield made(times)
+    """``key`` (hash) and ``n`` of every word and of the ends of texts."""
 
-    def made(times: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"key": pa.array(map(_hash, times), pa.int64()), "n": pa.array(times.values(), pa.int64())})
+    def counted(batch: pa.RecordBatch) -> list[np.ndarray]:
+        coded = split(batch.column(0))[0].dictionary_encode()
+        n = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
+        return [np.append(hashes(coded.dictionary), hashes(END)), np.append(n, batch.num_rows)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _blocks(map(counted, sliced(batches, "text")), BLOCK_TOKENS):
+            different, back = np.unique(keys, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({"key": different, "n": np.bincount(back, n).astype(np.int64)})
 
     return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -378,11 +420,15 @@ def _numbered(docs: DataFrame, trie: Trie) -> DataFrame:
     """Every text as the numbers of its words and end."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _reader(trie)
         for batch in sliced(batches, "text"):
-            own = [[*words(text or "", lower=True), END] for text in batch.column(2).to_pylist()]
-            ends = np.cumsum([0, *map(len, own)]).astype(np.int32)
-            numbers = _reader(trie).numbers([word for text in own for word in text])
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))
+            own, sizes = split(batch.column(2))
+            ends = np.cumsum(sizes + 1)
+            numbers = np.empty(len(own) + len(sizes), np.int64)
+            last = np.zeros(len(numbers), bool)
+            last[ends - 1] = True
+            numbers[~last], numbers[last] = reader.numbers(own), reader.numbers(END)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(numbers))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], names=["doc_id", "held_out", "numbers"])
 
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, "doc_id long, held_out boolean, numbers array<long>")

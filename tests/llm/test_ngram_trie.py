@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerstar.llm import ngram_trie
-from ledgerstar.llm.elias_fano import decode_all, decode_monotone, encode_monotone, pack, packed
+from ledgerstar.llm.elias_fano import decode_all, decode_monotone, decode_pairs, encode_monotone, pack, packed
 
 
 def test_pointers_round_trip():
@@ -20,6 +20,8 @@ def test_pointers_round_trip():
         places = draw.integers(0, len(values), 2_000)
         assert (decode_monotone(arrays, "v", places) == values[places]).all()
         assert (decode_all(arrays, "v") == values).all()
+        places = places[places < len(values) - 1]
+        assert all((a == b).all() for a, b in zip(decode_pairs(arrays, "v", places), (values[places], values[places + 1]), strict=True))
     assert decode_monotone(encode_monotone(np.zeros(1, np.int64), "v"), "v", np.zeros(1, np.int64)).tolist() == [0]
 
 
