@@ -36,8 +36,10 @@ def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shuffle all documents uniformly into shards of equal row counts."""
-    return uniform_shuffle.shuffled_shards(docs, SHARDS).select("row.*", "shard", "slot")
+    """Shuffle all documents uniformly into shards of equal row counts.  Columns of the
+    documents that are called ``shard`` or ``slot`` give way to the new ones."""
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return uniform_shuffle.shuffled_shards(docs.select(*kept), SHARDS).select("row.*", "shard", "slot")
 
 
 STAGES = [
