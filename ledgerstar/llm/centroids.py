@@ -32,7 +32,7 @@ def whole_vectors(table: DataFrame, key: str, vector: str, components: int, scal
 
     def whole(x: Column) -> Column:
         scaled = F.floor(x.cast("double") * scale)
-        return F.when(F.abs(scaled) <= LARGEST, scaled.cast("int")).otherwise(
+        return F.when(F.abs(scaled) <= LARGEST, scaled).otherwise(
             F.raise_error(F.lit("a vector component is too large for exact distances"))
         )
 
@@ -51,8 +51,8 @@ def nearest(centroids: list[list[int]]) -> Column:
     """(distance, cluster) of the nearest centroid; the smaller number wins ties."""
 
     def distance(centroid: list[int]) -> Column:
-        squares = F.zip_with("whole", F.lit(centroid), lambda x, c: (x - c).cast("long") * (x - c))
-        return F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: total + square)
+        apart = F.zip_with("whole", F.lit(centroid).cast("array<long>"), lambda x, c: x - c)
+        return F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d)
 
     return F.array_min(
         F.array(*[F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centroids)])
@@ -106,7 +106,7 @@ def clustered(
         for i, c in enumerate(centroids)
     ]
     clusters = table.sparkSession.createDataFrame(
-        report, "cluster int, cluster_inertia long, inertia long, centroid array<int>, centroid_sha256 string"
+        report, "cluster int, cluster_inertia long, inertia long, centroid array<long>, centroid_sha256 string"
     )
     # one row per centroid
     return assigned.join(F.broadcast(clusters), "cluster").select(

@@ -2,10 +2,13 @@
 
 Repetitive text compresses far better than prose of its length, random or encoded text
 hardly at all.  Longer texts compress better, so the accepted band depends on length.
+Letters of all alphabets count as one byte each, so that a text's verdict doesn't depend
+on the alphabet it is written in.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import zstandard
@@ -32,6 +35,18 @@ WHOLE_BANDS = (
     (65_536, 1.7, 3.0),
     (float("inf"), 1.7, 3.5),
 )
+#: The same for scripts with thousands of characters, in three bytes each: between random
+#: Korean syllables (1.25 at 480 bytes, 1.45 at 1.8 kB, 1.55 from 8 kB on) and words made of
+#: them (from 1.4, 1.8 and 2.3 on).
+LARGE_BANDS = (
+    (384, 1.0, 3.0),
+    (768, 1.33, 3.0),
+    (1_536, 1.45, 3.0),
+    (4_096, 1.55, 3.2),
+    (float("inf"), 1.65, 3.6),
+)
+#: Characters of such scripts: from the first CJK radicals to the last Korean syllable.
+LARGE_SCRIPTS = re.compile("[\u2e80-\ud7a3]")
 CHUNK_BYTES = 4_096
 #: For full chunks; the rest after them is held to the band of a text of its length.
 CHUNK_BAND = (1.7, 2.5)
@@ -65,29 +80,43 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def _band(size: int) -> tuple[float, float]:
-    return next(band[1:] for band in WHOLE_BANDS if size < band[0])
+def one_byte_letters(text: str) -> bytes:
+    """ASCII characters as they are and all others as the bytes left over, the most
+    frequent first; those that get none keep their UTF-8 form."""
+    if text.isascii():
+        return text.encode()
+    times = Counter(text)
+    free = (chr(i) for i in range(256) if i > 127 or chr(i) not in times)
+    others = sorted((c for c in times if c > "\x7f"), key=lambda c: (-times[c], c))
+    codes = dict(zip(map(ord, others), free))
+    if len(codes) == len(others):
+        return text.translate(codes).encode("latin-1")
+    return text.translate(codes | {ord(c): c.encode().decode("latin-1") for c in others[len(codes) :]}).encode("latin-1")
 
 
-def _inside(ratio: float, band: tuple[float, float]) -> bool:
-    return band[0] <= ratio <= band[1]
+def _inside(size: int, packed: int, bands: tuple) -> bool:
+    low, high = next(band[1:] for band in bands if size < band[0])
+    return low <= size / packed <= high
 
 
 def judge(text: str) -> tuple:
     """The fields of ``SCHEMA`` after ``doc_id`` for one whole text."""
-    own, plain = words(text), text.encode()
+    own = words(text)
     count, repeated = len(own), repeated_words(own)
+    large = not text.isascii() and 4 * len(LARGE_SCRIPTS.findall(text)) >= len(text)
+    plain, bands = (text.encode(), LARGE_BANDS) if large else (one_byte_letters(text), WHOLE_BANDS)
+    full = LARGE_BANDS if large else ((float("inf"), *CHUNK_BAND),)
     compressor = zstandard.ZstdCompressor(level=3)
-    ratio = len(plain) / len(compressor.compress(plain))
+    packed = len(compressor.compress(plain))
     starts = range(0, len(plain), CHUNK_BYTES) if len(plain) >= CHUNK_BYTES else ()
     chunks = [plain[start : start + CHUNK_BYTES] for start in starts]
     outside = [
         len(chunk)
         for chunk in chunks
-        if not _inside(len(chunk) / len(compressor.compress(chunk)), CHUNK_BAND if len(chunk) == CHUNK_BYTES else _band(len(chunk)))
+        if not _inside(len(chunk), len(compressor.compress(chunk)), full if len(chunk) == CHUNK_BYTES else bands)
     ]
     base_failed = count < 50 or 100 * repeated > 50 * count
-    inside = _inside(ratio, _band(len(plain))) and (not outside or sum(outside) < CHUNK_SHARE * len(plain))
+    inside = _inside(len(plain), packed, bands) and (not outside or sum(outside) < CHUNK_SHARE * len(plain))
     return (
         count,
         len(text) - sum(map(text.count, " \t\n\v\f\r")),
@@ -96,7 +125,7 @@ def judge(text: str) -> tuple:
         repeated,
         base_failed,
         inside and not base_failed,
-        ratio,
+        len(plain) / packed,
         len(outside),
     )
 
@@ -108,7 +137,8 @@ def compression_verdicts(docs: DataFrame) -> DataFrame:
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     three-word windows.  ``kept``: not so, and inside the bands of the text's length.
     Null and empty texts count no words and are not kept; repeated rows and rows without
-    doc_id are judged like any other.
+    doc_id are judged like any other; an empty table gives no rows.  Other columns are not
+    read, so their names can't clash.
     """
     return map_texts(docs, ["doc_id"], judge, SCHEMA)
 

@@ -44,9 +44,9 @@ ORDER = 3
 END = pa.array([" "])
 CODES_PER_DECADE = 4_096
 #: Tokens whose n-grams form a segment.
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 2_000_000
 #: Tokens whose n-grams a task counts, or looks up, at once.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 #: Bits of a word's number where it shares a key with its context's place in a block.
 WORD_BITS = 36
 WORD = (1 << WORD_BITS) - 1

@@ -152,10 +152,12 @@ def mixed_copies(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most_r
     """The rows of ``docs``, each as often as the mix takes it, to the nearest whole
     number (only one document of a source is cut by the end of the mix).
 
-    Rows that share a doc_id are all repeated as often as the most taken of them.  Texts
-    without words and rows without doc_id are no part of a mix and go.
+    Rows equal in doc_id and text are all repeated as often as the most taken of them.
+    Texts without words are no part of a mix and go.
     """
-    mix = mixed_documents(docs, weights, most_repeats, seed).where("taken > 0")
-    times = mix.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("mixed_id")).join(times.where("times > 0"), "mixed_id")
+    # doc_id may be missing or repeated, so both sides know a row by this hash
+    own = F.xxhash64("doc_id", "text")
+    mix = mixed_documents(docs.select(own.alias("doc_id"), "source", "text"), weights, most_repeats, seed).where("taken > 0")
+    times = mix.groupBy(F.col("doc_id").alias("own")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), own.alias("own")).join(times.where("times > 0"), "own")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

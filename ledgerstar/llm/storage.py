@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from ledgerstar.session import work_dir
@@ -13,3 +14,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_file(folder: str, name: str, data: bytes) -> None:
+    """Write one file of a task's own to a shared folder (a path or URI)."""
+    files, base = FileSystem.from_uri(folder)
+    files.create_dir(base)
+    with files.open_output_stream(f"{base}/{name}", compression=None) as out:
+        out.write(data)
+
+
+def read_file(folder: str, name: str) -> bytes:
+    files, base = FileSystem.from_uri(folder)
+    with files.open_input_stream(f"{base}/{name}", compression=None) as file:
+        return file.read()

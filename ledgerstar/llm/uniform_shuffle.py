@@ -8,8 +8,11 @@ exchanged, and permuted again within their shard.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.session import work_dir
@@ -41,14 +44,33 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
 
 
 def _hypergeometric(draw: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    if not sample or not good:
-        return 0
-    if good + bad < 1_000_000_000:
-        return int(draw.hypergeometric(good, bad, sample))
-    # beyond numpy's range the normal approximation is exact to far below one row in a million
-    share, total = good / (good + bad), good + bad
-    spread = (sample * share * (1 - share) * (total - sample) / (total - 1)) ** 0.5
-    return int(min(good, sample, max(0, sample - bad, round(draw.normal(sample * share, spread)))))
+    """How many of ``sample`` places drawn from ``good + bad`` are good ones: the exact
+    distribution, inverted over all values that can come up (12 standard deviations)."""
+    total = good + bad
+    lowest, highest = max(0, sample - bad), min(good, sample)
+    if lowest == highest:
+        return lowest
+    likeliest = (sample + 1) * (good + 1) // (total + 2)
+    reach = 40 + int(12 * (sample * (good / total) * (bad / total)) ** 0.5)
+    first = max(lowest, likeliest - reach)
+    k = np.arange(first, min(highest, likeliest + reach), dtype=float)
+    # each probability from the one before it
+    steps = (good - k) * (sample - k) / ((k + 1) * (bad - sample + k + 1))
+    below = np.cumsum(np.cumprod(np.concatenate([[1.0], steps])))
+    return first + int(np.searchsorted(below, draw.random() * below[-1], side="right"))
+
+
+@contextmanager
+def _fixed_partitions(spark: SparkSession) -> Iterator[None]:
+    """Files are split in the same way throughout, even if executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, before or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
 
 
 def shuffled_shards(docs: DataFrame, shards: int = 40, seed: int = 1) -> DataFrame:
@@ -59,8 +81,14 @@ def shuffled_shards(docs: DataFrame, shards: int = 40, seed: int = 1) -> DataFra
     files, a table or a checkpoint, whose partitions are the same each time they are
     read; a run in which they are not fails.  Equal seeds over equal files give equal
     shards.  Null values, empty texts and repeated rows are rows like any other; an
-    empty table gives an empty one.
+    empty table gives an empty one.  Columns of ``docs`` can't clash with ``shard`` and
+    ``slot``, since they stay in their struct.
     """
+    with _fixed_partitions(docs.sparkSession):
+        return _shuffled(docs, shards, seed)
+
+
+def _shuffled(docs: DataFrame, shards: int, seed: int) -> DataFrame:
     spark = docs.sparkSession
     if docs.rdd.getNumPartitions() > MOST_PARTITIONS:
         docs = docs.coalesce(MOST_PARTITIONS)

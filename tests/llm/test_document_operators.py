@@ -7,6 +7,7 @@ import re
 import string
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 import xxhash
@@ -128,15 +129,18 @@ def test_sentences_join_to_the_text():
         assert "".join(sentence_spans.sentences(text or "")) == (text or "")
 
 
-def edits(item, text):
-    """Smallest edit distance of item to any part of text, by the full table."""
-    above = [0] * (len(text) + 1)
+def edits(item, text, whole_words=False):
+    """Smallest edit distance of item to any part of text, or any of whole words, by the
+    full table."""
+    above = [0]
+    for i, b in enumerate(text):
+        above.append(0 if not whole_words or b == " " else above[-1] + 1)
     for i, a in enumerate(item, 1):
         row = [i]
         for j, b in enumerate(text, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
         above = row
-    return min(above)
+    return min(n for n, end in zip(above, [*text, " "], strict=True) if not whole_words or end == " ")
 
 
 def test_bit_parallel_distance_equals_the_table():
@@ -144,10 +148,29 @@ def test_bit_parallel_distance_equals_the_table():
     for _ in range(200):
         item = "".join(draw.choices("abc ", k=draw.randint(1, 90)))
         text = "".join(draw.choices("abc ", k=draw.randint(0, 60))) + item[draw.randint(0, 3) :].replace("ab", "b", 2) + "cab"
-        best = edits(item, text)
-        found = bm.edit_distance_within(item, text, len(item))
-        assert found[0] == best
-        assert bm.edit_distance_within(item, text, best - 1) is None
+        assert min(bm.edit_distances(item, text, anchored=False)) == min(edits(item, text), len(item))
+        item, text = bm.normal(item) or "a", bm.normal(text)
+        best = edits(item, text, whole_words=True)
+        assert bm.distance_within(item, text, 0, len(text), len(item)) == (best if best <= len(item) else None)
+        assert bm.distance_within(item, text, 0, len(text), best - 1) is None
+
+
+def test_benchmark_items_match_whole_words_once(spark):
+    texts = ["In 1942 a parisian", "42 of them", "Paris!", "it was parisparis", "a paris", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("item_id", F.lit("own"))
+    items = [(1, "42"), (2, "Paris"), (2, "paris"), (2, "PARIS")] + [(2, "Paris")] * 3
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted(map(tuple, bm.benchmark_matches(docs, benchmark).collect())) == [(1, 1, 0), (2, 2, 0), (4, 2, 0)]
+    assert sorted(r["doc_id"] for r in bm.without_benchmark(docs, benchmark).collect()) == [0, 3, 5]
+
+
+def test_a_benchmark_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(bm, "BLOCK_CHARS", 100)
+    texts = [prose(n, 30) for n in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(n, f"x {t} y" if n % 2 else prose(n + 50, 40)) for n, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(map(tuple, bm.benchmark_matches(docs, benchmark).collect())) == [(n, n, 0) for n in range(1, 12, 2)]
+    assert sorted(r["doc_id"] for r in bm.without_benchmark(docs, benchmark).collect()) == [0, 2, 4, 6, 8, 10]
 
 
 def test_benchmark_items_are_found_with_edits(spark, docs, none):
@@ -164,7 +187,7 @@ def test_benchmark_items_are_found_with_edits(spark, docs, none):
     for doc_id, text in made:
         for item_id, item in items[:8]:
             item = bm.normal(item)
-            if (distance := edits(item, bm.normal(text))) <= int(len(item) * bm.ERROR_SHARE):
+            if (distance := edits(item, bm.normal(text), whole_words=True)) <= int(len(item) * bm.ERROR_SHARE):
                 expected[doc_id, item_id] = distance
     assert result == expected and 10 < len(result) < 40
     assert bm.benchmark_matches(docs, benchmark).count() == bm.benchmark_matches(none, benchmark).count() == 0
@@ -209,6 +232,28 @@ def test_random_letters_and_digits_are_not_kept():
     assert not compression_bands.judge(ordinary[:4_096] + codes[:4_000])[6]
 
 
+def test_verdicts_do_not_depend_on_the_alphabet():
+    # made up: ordinary text in Latin letters, and the same in Cyrillic and Devanagari ones
+    letters = string.ascii_lowercase + string.digits
+    for seed in range(30):
+        text = prose(seed, 60 * (seed + 1), 5_000)
+        verdict = compression_bands.judge(text)
+        for first in (0x430, 0x905):
+            other = text.translate({ord(c): chr(first + i) for i, c in enumerate(letters)})
+            assert compression_bands.judge(other)[5:7] == verdict[5:7]
+
+
+def test_korean_words_are_kept_and_random_syllables_are_not():
+    # made up: words of syllables, the first ones more frequent, against syllables alike
+    draw = random.Random(1)
+    syllable = lambda most: chr(0xAC00 + 4 * min(int(draw.expovariate(1 / most)), 2_349))
+    known = ["".join(syllable(250) for _ in range(draw.randint(1, 4))) for _ in range(8_000)]
+    for count in (60, 200, 1_000):
+        text = " ".join(draw.choices(known, [1 / (i + 3) for i in range(8_000)], k=count))
+        assert compression_bands.judge(text)[6]
+        assert not compression_bands.judge("".join(c if c == " " else chr(0xAC00 + 4 * draw.randrange(2_350)) for c in text))[6]
+
+
 def test_shards_are_exact_and_reruns_agree(docs, none):
     first = uniform_shuffle.shuffled_shards(docs, shards=7, seed=3).select("shard", "slot", "row.*", F.lit(1).alias("one")).collect()
     again = uniform_shuffle.shuffled_shards(docs, shards=7, seed=3).select("shard", "slot", "row.*", F.lit(1).alias("one")).collect()
@@ -223,6 +268,22 @@ def test_shards_are_exact_and_reruns_agree(docs, none):
     assert uniform_shuffle.shuffled_shards(none, shards=7).count() == 0
 
 
+@pytest.mark.parametrize(("good", "bad", "sample"), [(7, 5, 6), (3, 400, 90), (50_000_000, 1_950_000_000, 60), (10**12, 39 * 10**12, 5)])
+def test_draws_invert_the_exact_probabilities(good, bad, sample):
+    class Fixed:
+        def random(self):
+            return self.value
+
+    chances = [Fraction(math.comb(good, k) * math.comb(bad, sample - k), math.comb(good + bad, sample)) for k in range(min(good, sample) + 1)]
+    draw, below = Fixed(), Fraction(0)
+    for k, chance in enumerate(chances):
+        for part in (0.001, 0.5, 0.999):
+            draw.value = float(below + chance * Fraction(part))
+            if chance > 1e-9 and draw.value < 1 - 1e-9:
+                assert uniform_shuffle._hypergeometric(draw, good, bad, sample) == k
+        below += chance
+
+
 def test_communication_matrix_is_hypergeometric():
     matrices = [uniform_shuffle.communication_matrix([30, 0, 50, 21], 4, seed) for seed in range(2_000)]
     assert all(m.sum(axis=1).tolist() == [30, 0, 50, 21] and m.sum(axis=0).tolist() == [26, 25, 25, 25] for m in matrices)
