@@ -326,7 +326,7 @@ def _write_grams(texts: DataFrame, trie: Trie) -> None:
     origins = np.concatenate([[0], bounds[:, 0]])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers, sizes in _blocks((_flat(batch.column(0)) for batch in batches), BLOCK_TOKENS):
+        for numbers, sizes in _blocks(map(_flat, sliced(batches, "numbers", 8 * BLOCK_TOKENS)), BLOCK_TOKENS):
             *_, (_, _, grams, _) = _follow(numbers, sizes, _reader(trie), level + 1, chances=False)
             if not len(grams.keys):
                 continue
@@ -434,10 +434,11 @@ def _numbered(docs: DataFrame, trie: Trie) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, "doc_id long, held_out boolean, numbers array<long>")
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat(batch: pa.RecordBatch) -> list[np.ndarray]:
     """The numbers of several texts in one array, and the length of each text."""
+    lists = batch.column(batch.schema.get_field_index("numbers"))
     ends = lists.offsets.to_numpy()
-    return lists.values.to_numpy()[ends[0] : ends[-1]], np.diff(ends)
+    return [lists.values.to_numpy()[ends[0] : ends[-1]], np.diff(ends)]
 
 
 def _follow(numbers: np.ndarray, sizes: np.ndarray, reader: Reader, levels: int, chances: bool) -> Iterator[tuple]:
@@ -480,10 +481,8 @@ def language_scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _reader(trie)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            numbers, sizes = _flat(batch.column(2))
+        for batch in sliced(batches, "numbers", 8 * BLOCK_TOKENS):
+            numbers, sizes = _flat(batch)
             known, starts = numbers >= 0, np.cumsum(sizes) - sizes
             times = np.zeros(len(numbers))
             different, back = np.unique(numbers[known], return_inverse=True)
