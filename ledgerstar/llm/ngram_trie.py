@@ -132,6 +132,11 @@ class Trie:
     tokens: int = 0
     size: int = 0
 
+    @property
+    def number_bytes(self) -> int:
+        """Bytes that hold a word's number plus one."""
+        return self.size.bit_length() + 7 >> 3 or 1
+
 
 @dataclass
 class Grams:
@@ -326,7 +331,7 @@ def _write_grams(texts: DataFrame, trie: Trie) -> None:
     origins = np.concatenate([[0], bounds[:, 0]])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers, sizes in _blocks(map(_flat, sliced(batches, "numbers", 8 * BLOCK_TOKENS)), BLOCK_TOKENS):
+        for numbers, sizes in _blocks((own for _, *own in _flat(batches, trie)), BLOCK_TOKENS):
             *_, (_, _, grams, _) = _follow(numbers, sizes, _reader(trie), level + 1, chances=False)
             if not len(grams.keys):
                 continue
@@ -417,7 +422,8 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _numbered(docs: DataFrame, trie: Trie) -> DataFrame:
-    """Every text as the numbers of its words and end."""
+    """Every text as the numbers of its words and end, plus one, in as many bytes as the
+    largest needs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _reader(trie)
@@ -428,17 +434,26 @@ def _numbered(docs: DataFrame, trie: Trie) -> DataFrame:
             last = np.zeros(len(numbers), bool)
             last[ends - 1] = True
             numbers[~last], numbers[last] = reader.numbers(own), reader.numbers(END)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(numbers))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], lists], names=["doc_id", "held_out", "numbers"])
+            data = np.ascontiguousarray((numbers + 1).view(np.uint8).reshape(-1, 8)[:, :width])
+            places = np.append(0, ends * width).astype(np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(places), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], texts], names=["doc_id", "held_out", "numbers"])
 
-    return docs.select("doc_id", "held_out", "text").mapInArrow(run, "doc_id long, held_out boolean, numbers array<long>")
+    width = trie.number_bytes
+    return docs.select("doc_id", "held_out", "text").mapInArrow(run, "doc_id long, held_out boolean, numbers binary")
 
 
-def _flat(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The numbers of several texts in one array, and the length of each text."""
-    lists = batch.column(batch.schema.get_field_index("numbers"))
-    ends = lists.offsets.to_numpy()
-    return [lists.values.to_numpy()[ends[0] : ends[-1]], np.diff(ends)]
+def _flat(batches: Iterable[pa.RecordBatch], trie: Trie) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Texts of up to ``BLOCK_TOKENS`` tokens, their numbers (-1 for unknown words) in one
+    array, and the length of each text."""
+    width = trie.number_bytes
+    for batch in sliced(batches, "numbers", width * BLOCK_TOKENS):
+        texts = batch.column(batch.schema.get_field_index("numbers"))
+        ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]].reshape(-1, width)
+        numbers = np.zeros((len(data), 8), np.uint8)
+        numbers[:, :width] = data
+        yield batch, numbers.view(np.int64).ravel() - 1, np.diff(ends) // width
 
 
 def _follow(numbers: np.ndarray, sizes: np.ndarray, reader: Reader, levels: int, chances: bool) -> Iterator[tuple]:
@@ -481,8 +496,7 @@ def language_scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _reader(trie)
-        for batch in sliced(batches, "numbers", 8 * BLOCK_TOKENS):
-            numbers, sizes = _flat(batch)
+        for batch, numbers, sizes in _flat(batches, trie):
             known, starts = numbers >= 0, np.cumsum(sizes) - sizes
             times = np.zeros(len(numbers))
             different, back = np.unique(numbers[known], return_inverse=True)
