@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 def clean_code(code) -> Column:
     """Leading and trailing white space removed, then upper-cased; NULL stays NULL."""
     code = F.col(code) if isinstance(code, str) else code
-    return F.upper(F.regexp_replace(code, r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(code, F.lit(" \t\n\v\f\r")))

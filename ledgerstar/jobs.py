@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerstar.operators import dimensions, facts, quality, scd2, sketches
 from ledgerstar.operators import gate as gate_ops
-from ledgerstar.plans import exposure, fraud, history, intake, revenue, tuning
+from ledgerstar.operators.account_versions import shared_key_fixes
+from ledgerstar.plans import behaviour, exposure, fraud, history, intake, migration, prediction, revenue, tuning
 from ledgerstar.plans.incremental import REVENUE_COLUMNS, IncrementalLedger, arrival_cutoffs
 from ledgerstar.plans.star import Star, now_load_time, read_star, write_star
 from ledgerstar.schemas import FACT_DAILY_ACTIVITY, RAW_TRANSACTIONS, STAR_TABLES
@@ -96,7 +97,12 @@ def build_dim_transaction_type(spark: SparkSession, source_dir: str, out_dir: st
 
 def build_dim_account(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write ``dim_account``; returns the stored table."""
-    return _stored(spark, _star(spark, source_dir).dim_account, "dim_account", out_dir)
+    star = _star(spark, source_dir)
+    written = _stored(spark, star.dim_account, "dim_account", out_dir)
+    fixes = shared_key_fixes(written)
+    if fixes is None:
+        return written
+    return _stored(spark, star.over(star.valid, key_fixes=fixes).dim_account, "dim_account", out_dir)
 
 
 def build_dim_risk_signal(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,7 +117,7 @@ def build_dim_location(spark: SparkSession, source_dir: str, out_dir: str | None
 
 def build_fact_transaction(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write ``fact_transaction``; returns the stored table."""
-    return _stored(spark, _star(spark, source_dir).fact_transaction, "fact_transaction", out_dir)
+    return _stored(spark, _star(spark, source_dir).with_unique_keys().fact_transaction, "fact_transaction", out_dir)
 
 
 def build_daily_activity(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,7 +128,7 @@ def build_daily_activity(spark: SparkSession, source_dir: str, out_dir: str | No
 
 def build_merchant_revenue(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the day x merchant revenue rollup; returns the stored table."""
-    return _stored(spark, _star(spark, source_dir).fact_merchant_revenue, "fact_merchant_revenue", out_dir)
+    return _stored(spark, _star(spark, source_dir).with_unique_keys().fact_merchant_revenue, "fact_merchant_revenue", out_dir)
 
 
 def ledger_measures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,6 +284,35 @@ def fit_scorecard_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return tuning.fit_scorecard_weights(_star(spark, source_dir).scored)
 
 
+def predict_fraud(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fraud probability of every transaction of the last days, learnt from the first three weeks."""
+    star = _star(spark, source_dir).materialize()
+    return prediction.fraud_probabilities(star.valid, star.scored)
+
+
+# ------------------------------------------------------------- account behaviour
+
+
+def account_velocity_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both accounts' activity in the day before every transaction, as input for fraud rules and models."""
+    return behaviour.account_velocity(_star(spark, source_dir).valid)
+
+
+def trace_transfer_cash_outs(spark: SparkSession, source_dir: str, window: int = behaviour.RECENT_HOURS) -> DataFrame:
+    """Transfers whose receiver withdraws money within a day, the usual way stolen funds leave."""
+    return behaviour.transfer_cash_outs(_star(spark, source_dir).valid, window)
+
+
+def find_fraud_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that fraudulent transactions connect, as rings to investigate."""
+    return behaviour.fraud_rings(_star(spark, source_dir).valid)
+
+
+def merchant_payer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each week's new merchant customers pay again in later weeks, and how much."""
+    return behaviour.payer_retention(_star(spark, source_dir).valid)
+
+
 # ----------------------------------------------------------------------- audits
 
 
@@ -373,21 +408,13 @@ def apply_scd2_from_ledger(spark: SparkSession, source_dir: str, out_dir: str |
     applied = scd2.apply_profile_snapshot(spark.read.parquet(first_path), star.dim_account, LEDGER_SNAPSHOT_DATE)
     applied_path = os.path.join(folder, "dim_account")
     warehouse.write_table(applied, applied_path)
-    return spark.read.parquet(applied_path).select(
-        "account_key",
-        "account_id",
-        "account_class",
-        "total_txn_count",
-        "activity_band",
-        "effective_from_date",
-        "effective_to_date",
-        "is_current_row",
-    )
+    return spark.read.parquet(applied_path)
 
 
 # ------------------------------------------------------------- storage jobs
 
 WAREHOUSE_DATABASE = "ledgerstar_warehouse"
+SOURCE_DATABASE = "ledgerstar_source"
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -395,6 +422,28 @@ def build_star_schema(spark: SparkSession, source_dir: str, out_dir: str | None
     return write_star(spark, _star(spark, source_dir), out_dir or work_dir(spark, "star"))
 
 
+def build_star_with_account_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the warehouse with daily account versions, each transaction with the versions
+    valid on its date; every version and the facts that carry its key in either role."""
+    folder = out_dir or work_dir(spark, "star_with_history")
+    write_star(spark, _star(spark, source_dir, account_history=True), folder)
+    tables = read_star(spark, folder)
+    versions = tables["dim_account"]
+    for role, column in (("orig", "sent_facts"), ("dest", "received_facts")):
+        used = tables["fact_transaction"].groupBy(F.col(f"{role}_account_key").alias("account_key")).agg(F.count("*").alias(column))
+        versions = versions.join(used, "account_key", "left")
+    return versions.select(
+        "account_key",
+        "account_id",
+        "activity_band",
+        "effective_from_date",
+        "effective_to_date",
+        "is_current_row",
+        F.col("total_txn_count").cast("long").alias("total_txn_count"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sent_facts", "received_facts")],
+    )
+
+
 def _built_star(spark: SparkSession, source_dir: str) -> tuple[str, dict[str, DataFrame]]:
     star_dir = work_dir(spark, "star")
     write_star(spark, _star(spark, source_dir), star_dir)
@@ -442,6 +491,29 @@ def roundtrip_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return result
 
 
+def migrate_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse in one database, copy it to another through exported files, and
+    compare every figure of the four analyses, each run on one side's stored tables.
+
+    Stops if a loaded table has another number of rows than its source table.
+    """
+    folder = work_dir(spark, "star")
+    write_star(spark, _star(spark, source_dir), folder)
+    warehouse.register_tables(spark, SOURCE_DATABASE, folder, STAR_TABLES)
+    return copy_and_compare(spark, SOURCE_DATABASE, WAREHOUSE_DATABASE)
+
+
+def copy_and_compare(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Copy the star tables of database ``source`` to ``target`` and compare the analyses."""
+    exported = work_dir(spark, "export")
+    warehouse.export_tables(spark, {name: spark.table(f"{source}.{name}") for name in STAR_TABLES}, exported)
+    report = warehouse.load_tables(spark, exported, target, work_dir(spark, "warehouse"), now_load_time())
+    wrong = report.where("difference IS NULL OR difference <> 0").collect()  # eight tables at most
+    if wrong:
+        raise RuntimeError(f"tables with rows lost or gained: {[r['table_name'] for r in wrong]}")
+    return migration.compare_figures(migration.database_star(spark, source), migration.database_star(spark, target))
+
+
 def clustered_write(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact ordered by date; rows and date range per written file."""
     return warehouse.clustered_write(_star(spark, source_dir).materialize().fact_transaction, out_dir or work_dir(spark, "fact_clustered"))

@@ -136,12 +136,9 @@ def type_rows(transaction_types: DataFrame, load_ts: str) -> DataFrame:
     return conform_to(rows, DIM_TRANSACTION_TYPE)
 
 
-def account_profiles(valid: DataFrame) -> DataFrame:
-    """Per account id, activity over both roles: counts, amount, first and last step.
-
-    Each transaction contributes one row per role (a self-transfer counts in both).
-    """
-    roles = valid.select(
+def account_roles(valid: DataFrame) -> DataFrame:
+    """One row per transaction and role (a self-transfer counts in both)."""
+    return valid.select(
         F.inline(
             F.array(
                 F.struct(
@@ -161,7 +158,11 @@ def account_profiles(valid: DataFrame) -> DataFrame:
             )
         )
     )
-    return roles.groupBy("account_id").agg(
+
+
+def account_profiles(valid: DataFrame) -> DataFrame:
+    """Per account id, activity over both roles: counts, amount, first and last step."""
+    return account_roles(valid).groupBy("account_id").agg(
         F.min("step").alias("first_seen_step"),
         F.max("step").alias("last_seen_step"),
         F.sum("sent").alias("sent_txn_count"),

@@ -289,7 +289,7 @@ def build_merchant_revenue(
     lookup).  The merchant filter runs after aggregation, on one row per day and
     destination, so the hot chain merchant is one row per day when it meets the join.
     """
-    revenue_types = F.broadcast(
+    revenue_types = bounded_broadcast(
         dim_transaction_type.where("is_revenue_bearing").select("transaction_type_key")
     )
     payments = fact.join(revenue_types, "transaction_type_key", "left_semi").select(

@@ -20,9 +20,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.functions.calendar import LAST_STEP
+from ledgerstar.operators import account_versions as accounts
 from ledgerstar.operators import dimensions as dims
 from ledgerstar.operators import facts
 from ledgerstar.operators.gate import annotate_deliveries, valid_ledger
+from ledgerstar.schemas import DIM_ACCOUNT
 from ledgerstar.sources import feeds
 
 STAR_TABLE_NAMES = (
@@ -51,6 +53,10 @@ class Star:
     load_ts: str = field(default_factory=now_load_time)
     high_value_threshold: Decimal = facts.DEFAULT_HIGH_VALUE_THRESHOLD
     max_step: int = LAST_STEP
+    #: Whether accounts have a version for each day on which their band changes.
+    account_history: bool = False
+    #: Other keys for accounts whose hash keys collide (``shared_key_fixes``).
+    key_fixes: DataFrame | None = None
     stored: dict = field(default_factory=dict)
 
     # ------------------------------------------------------------------ inputs
@@ -95,7 +101,15 @@ class Star:
     @cached_property
     def scored(self) -> DataFrame:
         """Valid ledger with measures, signals, keys and the natural ids kept."""
-        return facts.scored_ledger(self.valid, self.places, self.high_value_threshold)
+        scored = facts.scored_ledger(self.valid, self.places, self.high_value_threshold)
+        if self.account_history:
+            scored = accounts.with_version_keys(scored, self.account_hours)
+        return accounts.with_fixed_keys(scored, self.key_fixes, ("orig_", "dest_"))
+
+    @cached_property
+    def account_hours(self) -> DataFrame:
+        """Running totals and bands by account and hour, from which versions are made."""
+        return accounts.account_hours(self.valid)
 
     # -------------------------------------------------------------- star tables
 
@@ -117,7 +131,14 @@ class Star:
 
     @cached_property
     def dim_account(self) -> DataFrame:
-        return self._table("dim_account", lambda: dims.build_dim_account(self.valid, self.load_ts))
+        def build() -> DataFrame:
+            if self.account_history:
+                rows = accounts.account_versions(self.account_hours, self.load_ts)
+            else:
+                rows = dims.build_dim_account(self.valid, self.load_ts)
+            return dims.conform_to(accounts.with_fixed_keys(rows, self.key_fixes, ("",)), DIM_ACCOUNT)
+
+        return self._table("dim_account", build)
 
     @cached_property
     def dim_risk_signal(self) -> DataFrame:
@@ -179,16 +200,20 @@ class Star:
         from ledgerstar.session import checkpoint_dir
 
         checkpoint_dir(self.spark)
-        stored = self.valid.checkpoint(eager=True)
-        return Star.from_valid(
-            self.spark,
-            stored,
-            self.transaction_types,
-            self.places,
-            load_ts=self.load_ts,
-            high_value_threshold=self.high_value_threshold,
-            max_step=self.max_step,
-        )
+        return self.over(self.valid.checkpoint(eager=True))
+
+    def over(self, valid: DataFrame, **options) -> "Star":
+        """The same star over a stored valid ledger."""
+        own = ("load_ts", "high_value_threshold", "max_step", "account_history", "key_fixes")
+        options = {name: getattr(self, name) for name in own} | options
+        return Star.from_valid(self.spark, valid, self.transaction_types, self.places, **options)
+
+    def with_unique_keys(self) -> "Star":
+        """This star over a stored valid ledger, with other keys for accounts whose hashes
+        collide."""
+        star = self.materialize()
+        fixes = accounts.shared_key_fixes(star.dim_account)
+        return star if fixes is None else star.over(star.valid, key_fixes=fixes)
 
     def table(self, name: str) -> DataFrame:
         if name not in STAR_TABLE_NAMES:
@@ -222,15 +247,8 @@ def write_star(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
     annotated = star.deliveries.checkpoint(eager=True)
     write_table(valid_ledger(annotated), path("valid_transactions"))
     write_table(quarantine(annotated), path("quarantine"))
-    stored = Star.from_valid(
-        spark,
-        spark.read.parquet(path("valid_transactions")),
-        star.transaction_types,
-        star.places,
-        load_ts=star.load_ts,
-        high_value_threshold=star.high_value_threshold,
-        max_step=star.max_step,
-    )
+    stored = star.over(spark.read.parquet(path("valid_transactions")))
+
     def write_all(names, source):
         # independent tables: submit their jobs together so Spark runs them side by side
         frames = {name: source.table(name) for name in names}
@@ -243,6 +261,10 @@ def write_star(spark: SparkSession, star: Star, out_dir: str) -> DataFrame:
         ("dim_date", "dim_transaction_type", "dim_account", "dim_risk_signal", "dim_location", "fact_transaction"),
         stored,
     )
+    fixes = accounts.shared_key_fixes(written["dim_account"])
+    if fixes is not None:
+        # two accounts have one hash key, which is rare: write both tables again with other keys
+        written.update(write_all(("dim_account", "fact_transaction"), stored.over(stored.valid, key_fixes=fixes)))
     from_disk = Star.from_tables(spark, written)
     from_disk.load_ts = star.load_ts
     written.update(write_all(("fact_daily_financial_activity", "fact_merchant_revenue"), from_disk))

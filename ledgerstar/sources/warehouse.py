@@ -6,6 +6,7 @@
   written bytes (read from the files' metadata, not from the rows).
 * ``load_tables``: create the database and declared tables, conform, gate and
   overwrite each table (dimensions before facts), then reconcile with the manifest.
+* ``load_deliveries``: load overlapping deliveries together, every primary key once.
 * ``clustered_write``: range-partition the fact so that files share no hour; only an
   hour with more rows than a file holds is spread over neighbouring files.
 * ``export_by_day``: range-partition on ``(date_key, transaction_key)`` so each file
@@ -22,15 +23,17 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstar.functions.calendar import date_of_day_key, day_key_of_date_key, ntz_literal
 from ledgerstar.operators.quality import quality_gate
 from ledgerstar.schemas import LOAD_TIME, STAR_TABLES, Column, TableSpec
+from ledgerstar.session import stored
 
 MANIFEST = "_manifest"
 #: An hour of the fact with more rows is spread over several files.
@@ -187,6 +190,62 @@ def load_tables(
     )
 
 
+def register_tables(spark: SparkSession, database: str, folder: str, names) -> None:
+    """Make stored tables known to the catalog, each where it lies below ``folder``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", path=os.path.join(folder, name), source="parquet")
+
+
+def load_deliveries(
+    spark: SparkSession,
+    deliveries: dict[str, list[str]],
+    database: str,
+    warehouse_dir: str,
+    load_ts: str,
+    specs=STAR_TABLES,
+) -> DataFrame:
+    """Load several deliveries of the star tables together, every primary key once.
+
+    ``deliveries`` lists each table's Parquet folders; their rows may overlap.  Rows that
+    break a row rule never enter the table, so they can't displace a valid row of the same
+    key.  Of the valid rows of a key one is loaded: the one loaded last at the source, and
+    of several such rows always the same, in whatever order the folders come.  All other
+    rows go to ``<table>_quarantine`` with their reasons (``DUPLICATE`` or the broken
+    rules).  Both tables are replaced, so a rerun ends with the same ones.
+
+    Returns per table the delivered, loaded, duplicate and invalid rows.
+    """
+    create_declared_tables(spark, database, warehouse_dir, specs)
+    frames = []
+    for name, spec in specs.items():
+        parts = [conform_by_name(spark.read.parquet(folder), spec, load_ts) for folder in deliveries.get(name, [])]
+        rows = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], spec.schema)
+        gated = quality_gate(rows, spec)
+        valid = F.col("_rejections").isNull()
+        columns = [c.name for c in spec.columns]
+        content = F.xxhash64(*[c for c in columns if c != "dw_load_ts"])
+        # invalid rows are ranked apart; keys repeat as often as deliveries overlap
+        rank = F.row_number().over(Window.partitionBy(*spec.key, valid).orderBy(F.desc("dw_load_ts"), content))
+        reasons = F.when(valid & (rank > 1), F.lit("DUPLICATE")).otherwise(F.col("_rejections"))
+        judged = stored(gated.select(*columns, reasons.alias("reasons")), f"judged_{name}")
+        loaded, rejected = judged.where("reasons IS NULL").drop("reasons"), judged.where("reasons IS NOT NULL")
+        if spec.cluster_by == "date_key":
+            loaded = cluster_by_date(loaded)
+        for table, df in ((name, loaded), (f"{name}_quarantine", rejected)):
+            _writer(df).option("path", os.path.join(warehouse_dir, table)).saveAsTable(f"{database}.{table}")
+        frames.append(
+            judged.agg(
+                F.count("*").alias("delivered_rows"),
+                F.count_if(F.col("reasons").isNull()).alias("loaded_rows"),
+                F.count_if(F.col("reasons") == "DUPLICATE").alias("duplicate_rows"),
+                F.count_if(F.col("reasons") != "DUPLICATE").alias("invalid_rows"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
 # --------------------------------------------------------------- fact layouts
 
 
