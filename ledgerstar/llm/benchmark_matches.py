@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.storage import read_file, stored, write_file
+from ledgerstar.llm.storage import read_file, write_file
 from ledgerstar.llm.texts import map_texts
-from ledgerstar.session import work_dir
+from ledgerstar.session import stored, work_dir
 
 #: Edits (characters inserted, deleted or replaced) accepted per character of an item.
 ERROR_SHARE = 0.07

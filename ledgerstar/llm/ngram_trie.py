@@ -34,9 +34,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.elias_fano import decode_all, decode_pairs, encode_monotone, map_arrays, pack, packed, save_arrays
-from ledgerstar.llm.storage import stored
 from ledgerstar.llm.texts import sliced
-from ledgerstar.session import work_dir
+from ledgerstar.session import stored, work_dir
 
 #: Longest n-grams.
 ORDER = 3

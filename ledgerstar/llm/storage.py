@@ -1,19 +1,8 @@
-"""Intermediate tables in the shared folder of the session."""
+"""Intermediate files in the shared folder of the session."""
 
 from __future__ import annotations
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
-
-from ledgerstar.session import work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a fresh shared folder and read it back, which cuts its lineage:
-    later stages, also those that rerun after an executor is lost, read the files."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_file(folder: str, name: str, data: bytes) -> None:
