@@ -30,6 +30,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ CODES_PER_DECADE = 4_096
 #: Tokens whose n-grams form a segment.
 SEGMENT_TOKENS = 2_000_000
 #: Tokens whose n-grams a task counts, or looks up, at once.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 #: Bits of a word's number where it shares a key with its context's place in a block.
 WORD_BITS = 36
 WORD = (1 << WORD_BITS) - 1
@@ -259,7 +260,10 @@ def _mapped(folder: str, levels: int) -> list[Reader]:
 
 
 def _reader(trie: Trie) -> Reader:
-    """One reader for each trie and state of it in a Python worker."""
+    """A reader for a task.  Segments in a local path are mapped anew by each task, so that
+    no idle worker holds on to them; copies from another store are kept in the worker."""
+    if isinstance(FileSystem.from_uri(trie.folder)[0], LocalFileSystem):
+        return Reader(trie)
     kept = _mapped(trie.folder, len(trie.levels))
     if not kept:
         kept.append(Reader(trie))
