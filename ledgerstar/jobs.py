@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerstar.operators import dimensions, facts, quality, scd2, sketches
 from ledgerstar.operators import gate as gate_ops
 from ledgerstar.operators.account_versions import shared_key_fixes
-from ledgerstar.plans import behaviour, exposure, fraud, history, intake, migration, prediction, revenue, tuning
+from ledgerstar.plans import behaviour, exposure, forecast, fraud, history, intake, migration, prediction, revenue, tracing, tuning
 from ledgerstar.plans.incremental import REVENUE_COLUMNS, IncrementalLedger, arrival_cutoffs
 from ledgerstar.plans.star import Star, now_load_time, read_star, write_star
 from ledgerstar.schemas import FACT_DAILY_ACTIVITY, RAW_TRANSACTIONS, STAR_TABLES
@@ -313,6 +313,21 @@ def merchant_payer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return behaviour.payer_retention(_star(spark, source_dir).valid)
 
 
+def follow_stolen_funds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that stolen money can have reached over any number of transfers, and what they withdrew."""
+    return tracing.stolen_funds(_star(spark, source_dir).valid)
+
+
+def find_compromise_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants whose customers were defrauded later, next to the number to be expected."""
+    return tracing.compromise_points(_star(spark, source_dir).valid)
+
+
+def forecast_merchant_revenue(spark: SparkSession, source_dir: str, first_day: str = forecast.FIRST_FORECAST_DAY) -> DataFrame:
+    """Every merchant's revenue on each of the seven days from ``first_day``, forecast from its earlier payments."""
+    return forecast.merchant_forecasts(_star(spark, source_dir).valid, first_day)
+
+
 # ----------------------------------------------------------------------- audits
 
 

@@ -9,7 +9,7 @@ rows are spread over all its hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.calendar import calendar_date_of_step
@@ -120,9 +120,14 @@ def fraud_rings(valid: DataFrame) -> DataFrame:
     return accounts.join(totals, "ring_id").select("account_id", "ring_id", "ring_accounts", "ring_transactions", "ring_amount")
 
 
+def is_merchant_payment() -> Column:
+    """Whether a row is a revenue-bearing payment to a merchant, as the merchant revenue
+    rollup counts them."""
+    return F.col("is_revenue_bearing") & F.col("dest_account_id").startswith("M")
+
+
 def merchant_payments(valid: DataFrame) -> DataFrame:
-    """The revenue-bearing payments to merchants, as the merchant revenue rollup counts them."""
-    return valid.where(F.col("is_revenue_bearing") & F.col("dest_account_id").startswith("M"))
+    return valid.where(is_merchant_payment())
 
 
 def payer_retention(valid: DataFrame) -> DataFrame:

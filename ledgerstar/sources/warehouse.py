@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from ledgerstar.functions.calendar import date_of_day_key, day_key_of_date_key, ntz_literal
 from ledgerstar.operators.quality import quality_gate
 from ledgerstar.schemas import LOAD_TIME, STAR_TABLES, Column, TableSpec
-from ledgerstar.session import stored
+from ledgerstar.session import stored, work_dir
 
 MANIFEST = "_manifest"
 #: An hour of the fact with more rows is spread over several files.
@@ -198,6 +198,22 @@ def register_tables(spark: SparkSession, database: str, folder: str, names) -> N
         spark.catalog.createTable(f"{database}.{name}", path=os.path.join(folder, name), source="parquet")
 
 
+def replace_table(spark: SparkSession, table: str, rows: DataFrame, spec: TableSpec | None = None) -> DataFrame:
+    """Store ``rows`` in a new folder and let the table point to it; returns the table.
+
+    The rows may come from the table itself: readers see the old files until all new ones
+    are there, and the old ones stay.
+    """
+    path = work_dir(spark, table)
+    write_table(rows, path, spec)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
+
+
 def load_deliveries(
     spark: SparkSession,
     deliveries: dict[str, list[str]],

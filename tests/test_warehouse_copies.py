@@ -58,3 +58,28 @@ def test_overlapping_deliveries_load_every_key_once(spark, star_dir):
             assert sorted(map(str, spark.table(f"overlaps.{name}").collect())) == sorted(map(str, table.collect())), name
         reasons = spark.table("overlaps.fact_transaction_quarantine").groupBy("reasons").count().collect()
         assert {r["reasons"]: r["count"] for r in reasons} == {"DUPLICATE": 10, "range:transaction_amount": 9}
+
+
+def test_a_drifted_copy_is_repaired_row_by_row(spark, star_dir):
+    warehouse.register_tables(spark, "drift_source", star_dir, STAR_TABLES)
+    jobs.copy_and_compare(spark, "drift_source", "drift_copy")
+    before = {name: sorted(map(str, spark.table(f"drift_source.{name}").collect())) for name in STAR_TABLES}
+    fact = spark.table("drift_copy.fact_transaction")
+    extra = fact.where("transaction_key = 5").withColumn("transaction_key", F.lit(5000).cast("long"))
+    location = F.when(F.col("transaction_key") == 7, F.lit(-1)).otherwise(F.col("location_key"))
+    ratio = F.when(F.col("transaction_key") == 8, F.lit(None)).otherwise(F.col("balance_drain_ratio"))
+    changed = fact.where("transaction_key > 2").withColumns({"location_key": location, "balance_drain_ratio": ratio.cast("decimal(15,6)")})
+    # another load time is no difference
+    changed = changed.withColumn("dw_load_ts", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
+    warehouse.replace_table(spark, "drift_copy.fact_transaction", changed.unionByName(extra))
+    report = {r["table_name"]: tuple(r)[1:] for r in migration.repair_copy(spark, "drift_source", "drift_copy").collect()}
+    assert report.pop("fact_transaction") == (2, 1, 2, "location_key,balance_drain_ratio")
+    assert set(report.values()) == {(0, 0, 0, None)} and len(report) == 7
+    listed = {(r["transaction_key"], r["difference"]) for r in spark.table("drift_copy.fact_transaction_differences").collect()}
+    assert listed == {(1, "missing"), (2, "missing"), (5000, "extra"), (7, "changed"), (8, "changed")}
+    for name in STAR_TABLES:
+        assert sorted(map(str, spark.table(f"drift_source.{name}").collect())) == before[name]
+    again = migration.repair_copy(spark, "drift_source", "drift_copy").collect()
+    assert {tuple(r)[1:] for r in again} == {(0, 0, 0, None)}
+    # rows that did not differ are those that were there
+    assert spark.table("drift_copy.fact_transaction").where("dw_load_ts = '2030-01-01 00:00:00'").count() == 39 + 30 - 4
