@@ -123,20 +123,28 @@ def _matcher(folder: str, block: str, error_share: float) -> Matcher:
 def _blocks(benchmark: DataFrame) -> tuple[str, list[str]]:
     """A shared folder and the files in it that hold the normalised items in blocks.
 
-    All texts of an item lie in one block.  The driver only sees the files' names.
+    All texts of an item lie in one block.  How many blocks there are depends on the size of
+    the benchmark alone, not on how Spark deals it out, since documents are read once for
+    each.  The driver only sees the files' names.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
     folder = work_dir(benchmark.sparkSession, "benchmark")
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    count = -(-chars // BLOCK_CHARS) or 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(i, own) for batch in batches for i, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True) if (own := normal(text))]
-        if found:
+        found: dict[int, set[tuple[int, str]]] = defaultdict(set)
+        for batch in batches:
+            for block, item_id, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+                if own := normal(text):
+                    found[block].add((item_id, own))
+        for own_items in found.values():
             name = uuid.uuid4().hex
-            write_file(folder, name, json.dumps(sorted(set(found))).encode())
+            write_file(folder, name, json.dumps(sorted(own_items)).encode())
             yield pa.RecordBatch.from_pydict({"block": [name]})
 
-    blocks = items.repartition(-(-chars // BLOCK_CHARS) or 1, "item_id").mapInArrow(run, "block string")
+    numbered = items.select(F.pmod(F.xxhash64("item_id"), F.lit(count)).alias("number"), "item_id", "text")
+    blocks = numbered.repartition(count, "number").mapInArrow(run, "block string")
     return folder, [row["block"] for row in stored(blocks, "benchmark_blocks").collect()]
 
 

@@ -400,3 +400,17 @@ def test_anchors_lose_no_link(spark):
         expected = {(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints) if i < j and (a ^ b).bit_count() <= most}
         assert {tuple(sorted(r)) for r in links.collect()} == expected
     assert math.comb(64, 3) > len(expected) > 100
+
+
+def test_benchmark_blocks_depend_on_its_size_only(spark, monkeypatch):
+    rows = [(i, f"item number {i} of the benchmark") for i in range(40)]
+    items = spark.createDataFrame(rows, "item_id long, text string").repartition(7)
+    repartition = type(items).repartition
+    # a cluster may deal the items out to more tasks than asked for
+    monkeypatch.setattr(type(items), "repartition", lambda self, count, *by: repartition(self, max(count, 16), *by))
+    assert len(bm._blocks(items)[1]) == 1
+    monkeypatch.setattr(bm, "BLOCK_CHARS", 400)
+    folder, blocks = bm._blocks(items)
+    assert 1 < len(blocks) <= 4
+    found = [tuple(item) for block in blocks for item in bm.json.loads(bm.read_file(folder, block))]
+    assert sorted(found) == rows
