@@ -92,13 +92,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
     One side of the join stands only at its nearest anchors, the other at every anchor
     in reach.  Buckets of an anchor are joined, not gathered, so a crowded one is split.
+    Neither side is broadcast: a small table of fingerprints has very many anchors.
     """
     near = prints.select(F.explode(_anchors(F.col("fp"), 1)).alias("anchor"), F.col("fp").alias("fp_a"), F.col("id").alias("a"))
     reach = prints.select(
         F.explode(_anchors(F.col("fp"), 1 + max_bits // 2)).alias("anchor"), F.col("fp").alias("fp_b"), F.col("id").alias("b")
     )
     close = (F.col("fp_a") < F.col("fp_b")) & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= max_bits)
-    return near.join(reach, "anchor").where(close).select("a", "b")
+    return near.hint("merge").join(reach, "anchor").where(close).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
@@ -114,10 +115,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     rows = stored(map_texts(docs, ["doc_id"], lambda text: (fingerprint(text, shingle_words),), "doc_id long, fp long"), "fingerprints")
     nodes = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("id")), "fingerprint_nodes")
     linked = components(fingerprint_links(nodes.where("id is not null"), max_bits))
-    grouped = nodes.join(linked, nodes["id"] == linked["node"], "left").select(
+    grouped = nodes.join(linked.hint("merge"), nodes["id"] == linked["node"], "left").select(
         "fp", F.coalesce("component", "id").alias("component_id")
     )
-    return rows.join(grouped, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return rows.join(grouped.hint("merge"), "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

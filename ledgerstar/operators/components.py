@@ -16,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     neighbours are linked to the smallest node around it, until every node is linked
     straight to the smallest of its component.  The number of links never grows, the
     steps are few (logarithmic in practice), and a node with very many links is only
-    ever aggregated or joined, never gathered.
+    ever aggregated or joined, never gathered.  All joins are shuffled ones, so that the
+    driver holds none of the links, however well they compress.
     """
     now = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     state = _state(now)
@@ -37,10 +38,10 @@ def _state(links: DataFrame) -> tuple:
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    others = links.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    others = links.join(least.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return others.unionAll(least.select("a", F.col("m").alias("b"))).distinct()

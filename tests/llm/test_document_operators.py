@@ -385,6 +385,17 @@ def test_simhash_groups(docs, none):
     assert simhash_anchors.simhash_groups(none).count() == 0
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(3).selectExpr("id", "id AS fp")
+    assert "Broadcast" not in _plan(simhash_anchors.fingerprint_links(prints))
+    docs = spark.createDataFrame([(1, "one text")], "doc_id long, text string")
+    assert "Broadcast" not in _plan(simhash_anchors.simhash_groups(docs))
+
+
 def test_anchors_lose_no_link(spark):
     draw = random.Random(1)
     prints = {draw.getrandbits(64) for _ in range(40)}
