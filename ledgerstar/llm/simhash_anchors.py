@@ -131,5 +131,5 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3
         .distinct()
     )
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("kept_id"))
-    single = rows.join(kept, "kept_id").dropDuplicates(["kept_id"])
+    single = rows.join(kept.hint("merge"), "kept_id").dropDuplicates(["kept_id"])
     return single.select("row.*").unionAll(docs.where("doc_id is null"))

@@ -396,6 +396,11 @@ def test_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(simhash_anchors.simhash_groups(docs))
 
 
+def test_kept_ids_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, "one text")], "doc_id long, text string")
+    assert "Broadcast" not in _plan(simhash_anchors.one_of_each_group(docs))
+
+
 def test_anchors_lose_no_link(spark):
     draw = random.Random(1)
     prints = {draw.getrandbits(64) for _ in range(40)}
