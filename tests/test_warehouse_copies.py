@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from builders import delivery, places_frame, raw_frame, types_frame
 from ledgerstar import jobs
+from ledgerstar.operators import differences
 from ledgerstar.plans import migration
 from ledgerstar.plans.star import Star, read_star, write_star
 from ledgerstar.schemas import STAR_TABLES
@@ -83,3 +84,13 @@ def test_a_drifted_copy_is_repaired_row_by_row(spark, star_dir):
     assert {tuple(r)[1:] for r in again} == {(0, 0, 0, None)}
     # rows that did not differ are those that were there
     assert spark.table("drift_copy.fact_transaction").where("dw_load_ts = '2030-01-01 00:00:00'").count() == 39 + 30 - 4
+
+
+def test_only_unequal_parts_are_compared(spark):
+    rows = [(i, i % 4, 7, None) for i in range(40)]
+    source = spark.createDataFrame(rows, "id long, part int, a int, b int")
+    # a value that moves to the next column, beside a NULL
+    copy = spark.createDataFrame([(i, p, None, 7) if i == 6 else (i, p, a, b) for i, p, a, b in rows], source.schema)
+    for side in differences.unequal_parts(source, copy, ["id", "a", "b"], F.col("part")):
+        assert sorted(r["id"] for r in side.collect()) == list(range(2, 40, 4))
+    assert all(side.isEmpty() for side in differences.unequal_parts(source, source, ["id", "a", "b"], F.col("part")))
