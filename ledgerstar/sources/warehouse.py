@@ -321,6 +321,39 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def arrival_batches(raw: DataFrame, cutoffs: list[datetime], mark: datetime | None) -> list[tuple[datetime, DataFrame]]:
+    """The deliveries after ``mark``, in one batch for each cutoff up to which any arrived:
+    the latest arrival and the rows.
+
+    Several batches are first split into folders of their own in one pass, so that each
+    later reads its own rows only, not the whole feed.
+    """
+    ahead = [c for c in sorted(set(cutoffs)) if mark is None or c > mark]
+    if not ahead:
+        return []
+    spark, arrival = raw.sparkSession, F.col("ingested_at")
+    pending = raw.where(arrival <= ntz_literal(ahead[-1]))
+    if mark is not None:
+        pending = pending.where(arrival > ntz_literal(mark))
+    if len(ahead) == 1:
+        latest = pending.agg(F.max(arrival)).first()[0]
+        return [] if latest is None else [(latest, pending)]
+
+    def number(first: int, last: int):
+        """Place of the earliest cutoff not before the arrival, found by halving."""
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(arrival <= ntz_literal(ahead[middle]), number(first, middle)).otherwise(number(middle + 1, last))
+
+    path = work_dir(spark, "arrivals")
+    split = pending.select("*", number(0, len(ahead) - 1).alias("_batch"))
+    split.write.partitionBy("_batch").parquet(path)
+    arrived = spark.read.schema(split.schema).parquet(path).groupBy("_batch").agg(F.max(arrival)).orderBy("_batch")
+    # one row per cutoff at most
+    return [(latest, spark.read.schema(raw.schema).parquet(f"{path}/_batch={n}")) for n, latest in arrived.collect()]
+
+
 def stage_deliveries(spark: SparkSession, raw: DataFrame, staging_dir: str, cutoffs: list[datetime]) -> DataFrame:
     """Append the deliveries that arrived after the high-water mark, cutoff by cutoff.
 
@@ -334,14 +367,7 @@ def stage_deliveries(spark: SparkSession, raw: DataFrame, staging_dir: str, cuto
     staged = T.StructType(list(raw.schema.fields) + [T.StructField("load_batch", T.IntegerType())])
     marks = spark.read.parquet(marks_path).agg(F.max("load_batch"), F.max("mark")).first() if folder_exists(spark, marks_path) else (0, None)
     number, mark = marks
-    for cutoff in sorted(cutoffs):
-        arrived = F.col("ingested_at") <= ntz_literal(cutoff)
-        if mark is not None:
-            arrived = arrived & (F.col("ingested_at") > ntz_literal(mark))
-        batch = raw.where(arrived)
-        latest = batch.agg(F.max("ingested_at")).first()[0] if mark is None or mark < cutoff else None
-        if latest is None:
-            continue
+    for latest, batch in arrival_batches(raw, cutoffs, mark):
         number, mark = number + 1, latest
         (
             batch.withColumn("load_batch", F.lit(number))

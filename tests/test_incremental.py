@@ -6,7 +6,7 @@ from compare import as_multiset
 from ledgerstar.plans.incremental import IncrementalLedger, arrival_cutoffs
 from ledgerstar.plans.star import Star
 from ledgerstar.sources import feeds
-from ledgerstar.sources.warehouse import stage_deliveries
+from ledgerstar.sources.warehouse import arrival_batches, stage_deliveries
 
 
 def test_batches_rebuild_the_full_rollup_and_reruns_change_nothing(spark, small):
@@ -40,3 +40,13 @@ def test_staging_resumes_without_loss_or_double_loading(spark, small):
     stage_deliveries(spark, raw, staging, cutoffs[:2])  # stopped after two batches
     staged = stage_deliveries(spark, raw, staging, cutoffs)  # rerun over all cutoffs
     assert as_multiset(staged.collect()) == as_multiset(raw.collect())
+
+
+def test_each_arrival_batch_reads_its_own_rows_only(spark, small):
+    raw = feeds.raw_transactions(spark, small)
+    cutoffs = arrival_cutoffs(raw)
+    batches = arrival_batches(raw, cutoffs, None)
+    files = [set(rows.inputFiles()) for _, rows in batches]
+    assert len(files) > 2 and sum(map(len, files)) == len(set().union(*files))
+    assert sum(rows.count() for _, rows in batches) == raw.count()
+    assert [latest for latest, _ in arrival_batches(raw, cutoffs, batches[1][0])] == [latest for latest, _ in batches[2:]]
