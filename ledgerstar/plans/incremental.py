@@ -25,12 +25,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.calendar import LAST_STEP, ntz_literal
+from ledgerstar.functions.calendar import LAST_STEP
 from ledgerstar.operators import facts
 from ledgerstar.operators.gate import first_delivery_flag, valid_ledger, with_reasons, with_type
 from ledgerstar.schemas import RAW_TRANSACTIONS
 from ledgerstar.session import checkpoint_dir
-from ledgerstar.sources.warehouse import folder_exists
+from ledgerstar.sources.warehouse import arrival_batches, folder_exists
 
 FIRST_CUTOFF = datetime(2024, 1, 20)
 
@@ -118,17 +118,9 @@ class IncrementalLedger:
         """Apply what arrived after the last applied batch, cutoff by cutoff."""
         done = self.applied()
         number, mark = max(done, default=-1) + 1, max(done.values(), default=None)
-        for cutoff in sorted(cutoffs):
-            if mark is not None and cutoff <= mark:
-                continue
-            arrived = F.col("ingested_at") <= ntz_literal(cutoff)
-            if mark is not None:
-                arrived = arrived & (F.col("ingested_at") > ntz_literal(mark))
-            deliveries = raw.where(arrived)
-            latest = deliveries.agg(F.max("ingested_at")).first()[0]
-            if latest is not None:
-                self.apply_batch(number, deliveries, latest)
-                number, mark = number + 1, latest
+        for latest, deliveries in arrival_batches(raw, cutoffs, mark):
+            self.apply_batch(number, deliveries, latest)
+            number += 1
 
     def apply_batch(self, number: int, deliveries: DataFrame, latest: datetime) -> None:
         flagged = first_delivery_flag(with_type(deliveries, self.transaction_types))
