@@ -118,12 +118,13 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
 
     The manifest (``table_name, rows, file_mb``) counts the rows of the source, so that
     an incomplete export shows up when it is loaded; it is also written to
-    ``out_dir/_manifest`` for the loader to reconcile against.
+    ``out_dir/_manifest`` for the loader to reconcile against.  Rows are written as they
+    are stored, so that an export of clustered tables needs no shuffle.
     """
     frames = []
     for name, df in tables.items():
         path = os.path.join(out_dir, name)
-        write_table(df, path, STAR_TABLES.get(name))
+        write_table(df, path)
         frames.append(
             file_metrics(spark, path).agg(
                 F.lit(df.count()).cast("long").alias("rows"),

@@ -94,3 +94,10 @@ def test_only_unequal_parts_are_compared(spark):
     for side in differences.unequal_parts(source, copy, ["id", "a", "b"], F.col("part")):
         assert sorted(r["id"] for r in side.collect()) == list(range(2, 40, 4))
     assert all(side.isEmpty() for side in differences.unequal_parts(source, source, ["id", "a", "b"], F.col("part")))
+
+
+def test_exports_keep_the_stored_order(spark):
+    rows = spark.range(5).selectExpr("id AS transaction_key", "CAST(9 - id AS int) AS date_key").coalesce(1)
+    folder = work_dir(spark, "test_export")
+    warehouse.export_tables(spark, {"fact_transaction": rows}, folder)
+    assert [r[0] for r in spark.read.parquet(f"{folder}/fact_transaction").collect()] == [0, 1, 2, 3, 4]
