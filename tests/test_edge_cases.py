@@ -140,6 +140,20 @@ def test_daily_mean_and_median_round_half_up(spark):
     assert (row["distinct_orig_accounts"], row["distinct_dest_accounts"], row["fraud_amount"]) == (1, 1, Decimal("0.00"))
 
 
+def test_daily_rollup_shuffles_no_amounts(spark):
+    schema = (
+        "transaction_key bigint, date_key int, transaction_type_key int, orig_account_key bigint, dest_account_key bigint, "
+        "transaction_amount decimal(18,2), is_fraud boolean, is_flagged_fraud boolean"
+    )
+    amounts = {1: [5, 1, 9], 2: [7, 7, 2, 10**12], 3: [4, 4], 4: [1000.01, 1000.02, 1000.03, 1000.04], 5: [0]}
+    rows = [(i, 2024010100 + i, kind, 1, 2, Decimal(str(a)), False, False) for kind, own in amounts.items() for i, a in enumerate(own)]
+    daily = build_daily_activity(spark.createDataFrame(rows, schema), LOAD)
+    found = {r["transaction_type_key"]: r["median_amount"] for r in daily.collect()}
+    assert found == {1: Decimal(5), 2: Decimal(7), 3: Decimal(4), 4: Decimal("1000.03"), 5: Decimal(0)}
+    # distinct accounts aside, rows leave a task as counts by rounded amount
+    assert "_step" in daily._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_gate_lists_every_reason_in_order(spark):
     # the second delivery repeats id 1 later and is also bad in every other way
     rows = [
