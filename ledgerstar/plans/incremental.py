@@ -25,11 +25,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.functions.calendar import LAST_STEP
+from ledgerstar.functions.calendar import LAST_STEP, ntz_literal
 from ledgerstar.operators import facts
 from ledgerstar.operators.gate import first_delivery_flag, valid_ledger, with_reasons, with_type
 from ledgerstar.schemas import RAW_TRANSACTIONS
-from ledgerstar.session import checkpoint_dir
+from ledgerstar.session import checkpoint_dir, stored
 from ledgerstar.sources.warehouse import arrival_batches, folder_exists
 
 FIRST_CUTOFF = datetime(2024, 1, 20)
@@ -92,47 +92,60 @@ class IncrementalLedger:
 
     def fact(self) -> DataFrame:
         """The valid transactions; no rows if none has arrived."""
-        stored = self._stored("valid")
-        if stored is not None:
-            return stored.drop("batch")
+        rows = self._stored("valid")
+        if rows is not None:
+            return rows.drop("batch")
         nothing = self.spark.createDataFrame([], RAW_TRANSACTIONS)
         return self._scored(with_reasons(first_delivery_flag(with_type(nothing, self.transaction_types)), self.max_step))
 
     def daily(self) -> DataFrame:
-        stored = self._stored("daily")
-        return self._daily_rows(self.fact()) if stored is None else stored
+        rows = self._stored("daily")
+        return self._daily_rows(self.fact()) if rows is None else rows
 
     def revenue(self) -> DataFrame:
-        stored = self._stored("revenue")
-        return _revenue_rows(_payments(self.fact())) if stored is None else stored
+        rows = self._stored("revenue")
+        return _revenue_rows(_payments(self.fact())) if rows is None else rows
 
     def _scored(self, annotated: DataFrame) -> DataFrame:
         return facts.scored_ledger(valid_ledger(annotated), self.places, self.high_value_threshold)
 
     def _daily_rows(self, scored: DataFrame) -> DataFrame:
-        return facts.build_daily_activity(facts.build_fact_transaction(scored, self.load_ts), self.load_ts)
+        fact = facts.build_fact_transaction(scored, self.load_ts).select(*facts.DAILY_COLUMNS)
+        return facts.build_daily_activity(stored(fact, "daily_rows"), self.load_ts)
 
     # ----------------------------------------------------------------- run
 
     def run(self, raw: DataFrame, cutoffs: list[datetime]) -> None:
-        """Apply what arrived after the last applied batch, cutoff by cutoff."""
+        """Apply what arrived after the last applied batch, cutoff by cutoff.
+
+        All these deliveries are compared with the ids of earlier ones once, before they
+        are split into batches: a first delivery is so whichever cutoffs lie around it.
+        """
         done = self.applied()
         number, mark = max(done, default=-1) + 1, max(done.values(), default=None)
-        for latest, deliveries in arrival_batches(raw, cutoffs, mark):
-            self.apply_batch(number, deliveries, latest)
+        pending = raw if mark is None else raw.where(F.col("ingested_at") > ntz_literal(mark))
+        for latest, deliveries in arrival_batches(self._first_deliveries(pending, number), cutoffs, mark):
+            self._apply(number, deliveries, latest)
             number += 1
 
     def apply_batch(self, number: int, deliveries: DataFrame, latest: datetime) -> None:
-        flagged = first_delivery_flag(with_type(deliveries, self.transaction_types))
+        """Apply one batch of raw deliveries, also again after a stop."""
+        self._apply(number, self._first_deliveries(deliveries, number), latest)
+
+    def _first_deliveries(self, deliveries: DataFrame, number: int) -> DataFrame:
+        """Deliveries with ``is_first_delivery``: whether neither a batch before ``number``
+        nor an earlier one of these rows brought their id."""
+        flagged = first_delivery_flag(deliveries)
         earlier = earlier_ids(self._stored("seen"), deliveries, F.col("batch") < number)
-        if earlier is not None:
-            flagged = flagged.join(earlier, "transaction_id", "left").withColumn(
-                "is_first_delivery", F.col("is_first_delivery") & F.col("_seen").isNull()
-            ).drop("_seen")
-        annotated = with_reasons(flagged, self.max_step)
+        if earlier is None:
+            return flagged
+        first = F.col("is_first_delivery") & F.col("_seen").isNull()
+        return flagged.join(earlier, "transaction_id", "left").withColumn("is_first_delivery", first).drop("_seen")
 
-        ids = deliveries.select("transaction_id").distinct().withColumn("batch", F.lit(number))
+    def _apply(self, number: int, flagged: DataFrame, latest: datetime) -> None:
+        ids = flagged.where("is_first_delivery").select("transaction_id", F.lit(number).alias("batch"))
         self._write_partition(ids.sortWithinPartitions("transaction_id"), "seen", "batch")
+        annotated = with_reasons(with_type(flagged, self.transaction_types), self.max_step)
         self._write_partition(
             self._scored(annotated).withColumn("batch", F.lit(number)).sortWithinPartitions("activity_date_key"), "valid", "batch"
         )

@@ -2,8 +2,11 @@
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from compare import as_multiset
-from ledgerstar.plans.incremental import IncrementalLedger, arrival_cutoffs
+from ledgerstar.plans import incremental
+from ledgerstar.plans.incremental import IncrementalLedger, arrival_cutoffs, earlier_ids
 from ledgerstar.plans.star import Star
 from ledgerstar.sources import feeds
 from ledgerstar.sources.warehouse import arrival_batches, stage_deliveries
@@ -50,3 +53,17 @@ def test_each_arrival_batch_reads_its_own_rows_only(spark, small):
     assert len(files) > 2 and sum(map(len, files)) == len(set().union(*files))
     assert sum(rows.count() for _, rows in batches) == raw.count()
     assert [latest for latest, _ in arrival_batches(raw, cutoffs, batches[1][0])] == [latest for latest, _ in batches[2:]]
+
+
+def test_one_run_compares_its_deliveries_with_earlier_ids_once(spark, small, monkeypatch):
+    raw = feeds.raw_transactions(spark, small)
+    cutoffs = arrival_cutoffs(raw)
+    state = tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
+    ledger = IncrementalLedger(spark, feeds.transaction_types(spark, small), feeds.places(spark, small), state, "2024-03-01 00:00:00", rollups=())
+    ledger.run(raw, cutoffs[:1])
+    compared = []
+    monkeypatch.setattr(incremental, "earlier_ids", lambda *given: compared.append(1) or earlier_ids(*given))
+    ledger.run(raw, cutoffs[:4])
+    assert len(ledger.applied()) == 4 and len(compared) == 1
+    arrived = Star.from_feeds(spark, small).deliveries.where(F.col("accepted") & (F.col("ingested_at") <= cutoffs[3]))
+    assert as_multiset(ledger.fact().select("transaction_id").collect()) == as_multiset(arrived.select("transaction_id").collect())
