@@ -158,16 +158,16 @@ class IncrementalLedger:
         log = self.spark.createDataFrame([(number, latest)], "batch int, latest timestamp_ntz")
         log.write.mode("append").parquet(self.path("batches"))
 
-    def _fact_of_days(self, touched: DataFrame) -> DataFrame:
-        """Stored fact rows of the touched days only.  The day list is small (bounded
-        by the calendar) and becomes a filter Parquet pushes down to its row-group
-        statistics, so a batch does not rescan the whole fact."""
+    def _of_days(self, rows: DataFrame, touched: DataFrame) -> DataFrame:
+        """Stored rows of the touched days only.  The day list is small (bounded by the
+        calendar) and becomes a filter on folders, or on row-group statistics, so a batch
+        does not rescan the whole fact or rollup."""
         days = [r[0] for r in touched.select("activity_date_key").distinct().collect()]
-        return self.fact().where(F.col("activity_date_key").isin(days))
+        return rows.where(F.col("activity_date_key").isin(days))
 
     def _batch_rows(self, number: int) -> DataFrame:
-        stored = self._stored("valid")
-        return self.fact() if stored is None else stored.where(F.col("batch") == number).drop("batch")
+        rows = self._stored("valid")
+        return self.fact() if rows is None else rows.where(F.col("batch") == number).drop("batch")
 
     def _write_partition(self, df: DataFrame, name: str, column: str) -> None:
         (
@@ -183,19 +183,17 @@ class IncrementalLedger:
         """Rewrite the touched days: old untouched rows of those days plus recomputed rows."""
         current = self._stored(name)
         if current is not None:
-            days = touched.select("activity_date_key").distinct()
-            kept = current.join(days, "activity_date_key", "left_semi").join(touched, key, "left_anti")
+            kept = self._of_days(current, touched).join(touched, key, "left_anti")
             rows = kept.unionByName(recomputed)
         else:
             rows = recomputed
-        # materialise first: the rows are read from the same folder they replace
-        rows = rows.checkpoint(eager=True)
-        self._write_partition(rows, name, "activity_date_key")
+        # stored first: the rows are read from the same folder they replace
+        self._write_partition(stored(rows, name), name, "activity_date_key")
 
     def _upsert_daily(self, batch_rows: DataFrame) -> None:
         key = ["activity_date_key", "transaction_type_key"]
-        touched = batch_rows.select("activity_date_key", F.col("type_key").alias("transaction_type_key")).distinct()
-        affected = self._fact_of_days(touched).join(
+        touched = stored(batch_rows.select("activity_date_key", F.col("type_key").alias("transaction_type_key")).distinct(), "touched")
+        affected = self._of_days(self.fact(), touched).join(
             touched.withColumnRenamed("transaction_type_key", "type_key"), ["activity_date_key", "type_key"], "left_semi"
         )
         self._replace_rows("daily", self._daily_rows(affected), touched, key)
@@ -203,8 +201,8 @@ class IncrementalLedger:
     def _upsert_revenue(self, batch_rows: DataFrame) -> None:
         key = ["activity_date_key", "merchant_account_id"]
         payments = _payments(batch_rows)
-        touched = payments.select("activity_date_key", "merchant_account_id").distinct()
-        all_payments = _payments(self._fact_of_days(touched)).join(touched, key, "left_semi")
+        touched = stored(payments.select("activity_date_key", "merchant_account_id").distinct(), "touched")
+        all_payments = _payments(self._of_days(self.fact(), touched)).join(touched, key, "left_semi")
         self._replace_rows("revenue", _revenue_rows(all_payments), touched, key)
 
 

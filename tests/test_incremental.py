@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from builders import delivery, places_frame, raw_frame, types_frame
 from compare import as_multiset
 from ledgerstar.plans import incremental
 from ledgerstar.plans.incremental import IncrementalLedger, arrival_cutoffs, earlier_ids
@@ -67,3 +68,13 @@ def test_one_run_compares_its_deliveries_with_earlier_ids_once(spark, small, mon
     assert len(ledger.applied()) == 4 and len(compared) == 1
     arrived = Star.from_feeds(spark, small).deliveries.where(F.col("accepted") & (F.col("ingested_at") <= cutoffs[3]))
     assert as_multiset(ledger.fact().select("transaction_id").collect()) == as_multiset(arrived.select("transaction_id").collect())
+
+
+def test_a_batch_reads_the_folders_of_its_days_only(spark):
+    state = tempfile.mkdtemp(prefix="incremental-", dir="/tmp")
+    ledger = IncrementalLedger(spark, types_frame(spark), places_frame(spark), state, "2024-03-01 00:00:00", rollups=("revenue",))
+    rows = [delivery(i, step=1 + 24 * i, type_code="PAYMENT", dest_account_id="M1") for i in range(5)]
+    ledger.apply_batch(0, raw_frame(spark, rows), rows[-1]["ingested_at"])
+    touched = ledger.revenue().where("activity_date_key = 2024010300")
+    plan = ledger._of_days(ledger.revenue(), touched)._jdf.queryExecution().executedPlan().toString()
+    assert "2024010300" in plan.split("PartitionFilters: ")[1].split("]")[0]
