@@ -8,11 +8,9 @@ or only the counts, without reading the rest.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +31,13 @@ WRITE_OPTIONS = {
     "parquet.enable.dictionary#tokens.list.element": "true",
     "compression": "zstd",
 }
-#: Text between these places is encoded on its own: the tokenizer never joins what
-#: stands before a single space or line break with what follows it.
-_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
+#: ASCII white space, and the first bytes of all other white space in UTF-8.
+_ASCII_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_OTHER_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 #: Encoded stretches that a task keeps at most.
 MOST_KEPT = 600_000
 #: Text that is cut into stretches at once, one document aside.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Encoder:
@@ -55,14 +53,20 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        parts = [_CUT.split(text) for text in texts]
-        distinct = set(chain.from_iterable(parts))
+        stretches, firsts = _stretches(pa.array(texts, pa.string()))
+        coded = stretches.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         new = [part for part in distinct if part not in self.known]
         if len(self.known) + len(new) > MOST_KEPT:
             self.known.clear()
-            new = list(distinct)
+            new = distinct
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+        found = list(map(self.known.__getitem__, distinct))
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        own = lists.take(coded.indices)
+        plain, bounds = own.values.to_numpy().tobytes(), (4 * own.offsets.to_numpy()[firsts]).tolist()
+        return [plain[start:stop] for start, stop in zip(bounds, bounds[1:])]
 
     def _learn(self, new: list[str]) -> None:
         """Encode stretches: in one text those that may stand after each other, as they
@@ -80,6 +84,26 @@ class Encoder:
             self.known[part] = np.array(made.ids, "<i4").tobytes()
 
 
+def _stretches(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts cut into stretches that can be encoded on their own, and the number of
+    stretches before each text and before the end.
+
+    Cuts lie at single spaces and line breaks between words: the tokenizer never joins
+    what stands before one with what follows it.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2] or pa.py_buffer(b"")
+    own = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+    space, other = _ASCII_SPACE[own], _OTHER_SPACE[own]
+    first = np.zeros(len(own) + 1, bool)
+    # a separator, and no character beside it that may be white space
+    first[2:-2] = ((own[2:-1] == 32) | (own[2:-1] == 10)) & ~(space[1:-2] | other[:-3] | space[3:] | other[3:])
+    first[3:-2] &= ~other[:-4]
+    first[offsets - offsets[0]] = True
+    starts = (np.flatnonzero(first) + offsets[0]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data), np.searchsorted(starts, offsets)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)

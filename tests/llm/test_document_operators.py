@@ -93,6 +93,24 @@ def test_stretches_encode_as_the_whole(text):
         assert [int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] == encoder.tokenizer.encode(own).ids
 
 
+def test_known_stretches_are_looked_up_once_for_many_copies():
+    """Words that come again cost no Python work each."""
+
+    class Counting(dict):
+        looked_up = 0
+
+        def __getitem__(self, key):
+            self.looked_up += 1
+            return super().__getitem__(key)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as definition:
+        encoder = token_files.Encoder(definition.read())
+    encoder.known = Counting()
+    texts = ["one" + " two three" * 500, "é\n x", "a", ""]
+    assert [len(ids) // 4 for ids in encoder.encode(texts)] == [len(encoder.tokenizer.encode(text).ids) for text in texts]
+    assert encoder.known.looked_up < 10
+
+
 def test_repeated_spans_go_from_later_documents(spark, none):
     passage = "The first part says one thing. The second part says another one. The third part adds a last word."
     made = [(1, f"Own start here now. {passage} Own end."), (2, f"Something else first. {passage}\nAnd more."), (3, "Clean text. All new."), (2, "Same id.")]
