@@ -38,6 +38,8 @@ _OTHER_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 MOST_KEPT = 600_000
 #: Text that is cut into stretches at once, one document aside.
 SLICE_BYTES = 8 << 20
+#: Stretches that are encoded at once; the tokenizer needs many times the memory of its text.
+LEARNED_AT_ONCE = 20_000
 
 
 class Encoder:
@@ -60,7 +62,8 @@ class Encoder:
         if len(self.known) + len(new) > MOST_KEPT:
             self.known.clear()
             new = distinct
-        self._learn(new)
+        for start in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[start : start + LEARNED_AT_ONCE])
         found = list(map(self.known.__getitem__, distinct))
         ends = np.cumsum([0, *map(len, found)]) // 4
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
