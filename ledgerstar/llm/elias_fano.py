@@ -56,14 +56,24 @@ def decode_monotone(arrays: dict[str, np.ndarray], name: str, index: np.ndarray)
     high, ones = arrays[f"{name}_high"], arrays[f"{name}_ones"]
     at = np.searchsorted(ones, index.astype(np.uint32), side="right")
     left = index - np.where(at > 0, ones[at - 1], 0)  # ones to skip within the word
-    word, bit = high[at], np.zeros(len(index), np.int64)
-    for width in (32, 16, 8, 4, 2, 1):
-        below = np.bitwise_count(word & np.uint64((1 << width) - 1))
-        beyond = left >= below
-        left = left - np.where(beyond, below, 0)
-        bit += np.where(beyond, width, 0)
-        word = np.where(beyond, word >> np.uint64(width), word)
-    return _whole(arrays, name, at * 64 + bit - index, index)
+    return _whole(arrays, name, at * 64 + _place_of_one(high[at], left.astype(np.uint64)) - index, index)
+
+
+_LOWEST, _HIGHEST = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
+#: The place of a set bit in a byte, at ``byte * 8 + set bits before it``.
+_PLACES = np.array([([i for i in range(8) if byte >> i & 1] + [0] * 8)[:8] for byte in range(256)], np.uint8).ravel()
+
+
+def _place_of_one(word: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    """The place of the set bit of each word that comes after ``skipped`` others."""
+    one, two, four, byte = (np.uint64(i) for i in (1, 2, 4, 8))
+    sums = word - (word >> one & np.uint64(0x5555555555555555))
+    sums = (sums & np.uint64(0x3333333333333333)) + (sums >> two & np.uint64(0x3333333333333333))
+    # each byte holds the set bits up to its end
+    sums = (sums + (sums >> four) & np.uint64(0x0F0F0F0F0F0F0F0F)) * _LOWEST
+    passed = np.bitwise_count((skipped * _LOWEST | _HIGHEST) - sums & _HIGHEST).astype(np.uint64) * byte
+    left = skipped - (sums << byte >> passed & np.uint64(255))
+    return (passed + _PLACES[(word >> passed & np.uint64(255)) * byte + left]).astype(np.int64)
 
 
 def decode_pairs(arrays: dict[str, np.ndarray], name: str, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,5 +130,6 @@ def map_arrays(folder: str, name: str, layout: str) -> dict[str, np.ndarray]:
                 copy.write(block)
             copy.flush()
             whole = np.memmap(copy, np.uint8, mode="r")
+    whole = np.asarray(whole)  # slices of plain arrays are made faster
     ends = {key: start + np.dtype(kind).itemsize * length for key, (start, kind, length) in found.items()}
     return {key: whole[start : ends[key]].view(kind) for key, (start, kind, _) in found.items()}

@@ -88,12 +88,24 @@ def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def ordered(values: np.ndarray) -> np.ndarray:
-    """Places of the values (0 or above, below 2^40 or so) in ascending order; ties keep
-    theirs.  Sorting value and place as one number is much faster than ``argsort``."""
+    """Places of the values (0 or above) in ascending order; ties keep theirs.  Sorting value
+    and place as one number, where both fit, is much faster than ``argsort``."""
     bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
     return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
 
 
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values (0 or above) in ascending order, and each value's place there."""
+    order = ordered(values)
+    rows = values[order]
+    new = np.diff(rows, prepend=-1) != 0
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(new) - 1
+    return rows[new], ranks
+
+
 @dataclass
 class Segment:
     """A file of consecutive entries.
@@ -150,16 +162,15 @@ class Grams:
     times: np.ndarray
 
     @classmethod
-    def of(cls, contexts: np.ndarray, own: np.ndarray) -> Grams:
-        by_word = ordered(own)
-        order = by_word[ordered(contexts[by_word])]
-        contexts, own = contexts[order], own[order]
-        other = np.diff(contexts, prepend=-1) != 0
-        new = other | (np.diff(own, prepend=-1) != 0)
-        back = np.empty(len(own), np.int64)
-        back[order] = np.cumsum(new) - 1
-        keys = (np.cumsum(other) - 1 << WORD_BITS | own)[new]
-        return cls(contexts[other], keys, back, np.diff(np.flatnonzero(new), append=len(own)))
+    def of(cls, entries: np.ndarray, context: np.ndarray, words: np.ndarray, word: np.ndarray) -> Grams:
+        """``context`` and ``word`` are each token's places in the ascending ``entries`` and
+        ``words``, small numbers that sort as one."""
+        bits = len(words).bit_length()
+        pairs, back = ranked(context << bits | word)
+        own = pairs >> bits
+        other = np.diff(own, prepend=-1) != 0
+        keys = np.cumsum(other) - 1 << WORD_BITS | words[pairs & ((1 << bits) - 1)]
+        return cls(entries[own[other]], keys, back, np.bincount(back, minlength=len(keys)))
 
     def cut(self, bounds: np.ndarray) -> np.ndarray:
         """Where in ``keys`` each (context, word) of ``bounds`` lies."""
@@ -207,10 +218,10 @@ class Reader:
         return found
 
     def entries(self, level: int, grams: Grams, chances: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Number (-1 if there is none) and, if asked for, probability of each n-gram; and
-        how many entries each context has."""
+        """Number of each n-gram (-1 if there is none); if asked for, also its probability and
+        what each context leaves to shorter ones."""
         number, chance = np.full(len(grams.keys), -1, np.int64), np.zeros(len(grams.keys))
-        followers = np.zeros(len(grams.contexts), np.int64)
+        followers, times = np.zeros(len(grams.contexts), np.int64), np.ones(len(grams.contexts), np.int64)
         own = self.trie.levels[level]
         cuts = [0, *grams.cut(own.bounds), len(grams.keys)] if own.segments else []
         for segment, a, b in zip(own.segments, cuts, cuts[1:]):
@@ -220,7 +231,10 @@ class Reader:
             arrays = self.arrays(segment.name, segment.layout)
             context = grams.contexts[near] - segment.first
             starts, ends = decode_pairs(arrays, "starts", context)
-            followers[near] += ends - starts
+            if chances:
+                codes = self.arrays(f"{segment.name}-codes", segment.codes)
+                followers[near] += ends - starts
+                times[near] = packed(codes["times"], context)
             key = grams.keys[a:b]
             place = (key >> WORD_BITS) - near.start
             inside = (place >= 0) & (place < len(context))
@@ -233,8 +247,8 @@ class Reader:
             hit[hit] = packed(arrays["word"], low[hit]) == word[hit]
             number[a:b][hit] = segment.start + low[hit]
             if chances:
-                chance[a:b][hit] = _CHANCES[self.arrays(f"{segment.name}-codes", segment.codes)["code"][low[hit]]]
-        return number, chance, followers
+                chance[a:b][hit] = _CHANCES[codes["code"][low[hit]]]
+        return number, chance, own.discount * followers / times
 
 
 def _successors(data: np.ndarray, low: np.ndarray, end: np.ndarray, word: np.ndarray) -> None:
@@ -335,7 +349,7 @@ def _write_grams(texts: DataFrame, trie: Trie) -> None:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers, sizes in _blocks((own for _, *own in _flat(batches, trie)), BLOCK_TOKENS):
-            *_, (_, _, grams, _) = _follow(numbers, sizes, _reader(trie), level + 1, chances=False)
+            *_, (_, grams, _) = _follow(*ranked(numbers), sizes, _reader(trie), level + 1, chances=False)
             if not len(grams.keys):
                 continue
             cuts = [0, *grams.cut(bounds), len(grams.keys)]
@@ -380,7 +394,7 @@ def _write_chances(texts: DataFrame, trie: Trie) -> None:
             chance = (np.diff(decode_all(arrays, "sums")) - level.discount) / np.repeat(below, followers)
             # rounded down, so that a context never gives away more than it has
             code = np.clip(np.ceil(-np.log10(chance) * CODES_PER_DECADE), 0, (1 << 16) - 1).astype(np.uint16)
-            layout = save_arrays(trie.folder, f"{segment.name}-codes", {"code": code})
+            layout = save_arrays(trie.folder, f"{segment.name}-codes", {"code": code, "times": pack(below)})
             yield pa.RecordBatch.from_pydict({"segment": [i], "layout": [layout]})
 
     many = len(level.segments)
@@ -447,7 +461,7 @@ def _numbered(docs: DataFrame, trie: Trie) -> DataFrame:
 
 
 def _flat(batches: Iterable[pa.RecordBatch], trie: Trie) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Texts of up to ``BLOCK_TOKENS`` tokens, their numbers (-1 for unknown words) in one
+    """Texts of up to ``BLOCK_TOKENS`` tokens, their numbers (``WORD`` for unknown words) in one
     array, and the length of each text."""
     width = trie.number_bytes
     for batch in sliced(batches, "numbers", width * BLOCK_TOKENS):
@@ -456,24 +470,28 @@ def _flat(batches: Iterable[pa.RecordBatch], trie: Trie) -> Iterator[tuple[pa.Re
         data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]].reshape(-1, width)
         numbers = np.zeros((len(data), 8), np.uint8)
         numbers[:, :width] = data
-        yield batch, numbers.view(np.int64).ravel() - 1, np.diff(ends) // width
+        yield batch, numbers.view(np.int64).ravel() - 1 & WORD, np.diff(ends) // width
 
 
-def _follow(numbers: np.ndarray, sizes: np.ndarray, reader: Reader, levels: int, chances: bool) -> Iterator[tuple]:
-    """For each level from 2 to ``levels``: the level below, which tokens have a context
-    there, their n-grams, and what the trie has of these (nothing of a level to come)."""
+def _follow(words: np.ndarray, word: np.ndarray, sizes: np.ndarray, reader: Reader, levels: int, chances: bool) -> Iterator[tuple]:
+    """For each level from 2 to ``levels``: which tokens have a context in the level below,
+    their n-grams, and what the trie has of these (nothing of a level to come).
+
+    ``word`` is each token's place in the ascending ``words``; unknown words are ``WORD``.
+    """
     starts = np.cumsum(sizes) - sizes
-    entry, word = numbers, np.where(numbers < 0, WORD, numbers)
+    # the entry of each token's n-gram, as its place in ``entries``
+    entries, entry = words, np.where(words == WORD, -1, np.arange(len(words)))[word]
     for level in range(1, levels):
         context = np.concatenate([[-1], entry[:-1]])
         context[starts] = -1
         usable = context >= 0
-        grams = Grams.of(context[usable], word[usable])
+        grams = Grams.of(entries, context[usable], words, word[usable])
         found = reader.entries(level, grams, chances) if level < len(reader.trie.levels) else None
-        yield level, usable, grams, found
+        yield usable, grams, found
         if level + 1 < levels:
-            entry = np.full(len(numbers), -1, np.int64)
-            entry[usable] = found[0][grams.back]
+            entries, entry = found[0], np.full(len(word), -1, np.int64)
+            entry[usable] = np.where(entries < 0, -1, np.arange(len(entries)))[grams.back]
 
 
 SCORE_SCHEMA = (
@@ -500,14 +518,13 @@ def language_scores(docs: DataFrame, held_out: Column, order: int = ORDER) -> Da
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _reader(trie)
         for batch, numbers, sizes in _flat(batches, trie):
-            known, starts = numbers >= 0, np.cumsum(sizes) - sizes
-            times = np.zeros(len(numbers))
-            different, back = np.unique(numbers[known], return_inverse=True)
-            times[known] = reader.counts(0, different)[back]
-            chance = (times + 0.5) / (trie.tokens + 0.5 * (trie.size + 1))
-            base = np.add.reduceat(np.log10(chance), starts)
-            for level, usable, grams, (_, entry, followers) in _follow(numbers, sizes, reader, len(trie.levels), chances=True):
-                left = trie.levels[level].discount * followers / reader.counts(level - 1, grams.contexts)
+            known, starts = numbers != WORD, np.cumsum(sizes) - sizes
+            words, word = ranked(numbers)
+            times = np.zeros(len(words))
+            times[words != WORD] = reader.counts(0, words[words != WORD])
+            alone = (times + 0.5) / (trie.tokens + 0.5 * (trie.size + 1))
+            base, chance = np.add.reduceat(np.log10(alone)[word], starts), alone[word]
+            for usable, grams, (_, entry, left) in _follow(words, word, sizes, reader, len(trie.levels), chances=True):
                 chance[usable] = chance[usable] * left[grams.keys >> WORD_BITS][grams.back] + entry[grams.back]
             columns = [sizes, np.add.reduceat(known.astype(np.int64), starts), np.full(len(sizes), trie.tokens)]
             columns = [c.astype(np.int64) for c in columns] + [base, np.add.reduceat(np.log10(chance), starts)]

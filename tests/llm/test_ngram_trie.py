@@ -33,6 +33,14 @@ def test_packed_values_round_trip(most):
         assert (packed(pack(values), np.arange(size)) == values).all()
 
 
+def test_values_are_ranked_whatever_their_size():
+    for most in (5, 1 << 40, 1 << 62):
+        values = np.random.default_rng(4).integers(0, most, 3_000)
+        assert (ngram_trie.ordered(values) == np.argsort(values, kind="stable")).all()
+        different, ranks = ngram_trie.ranked(values)
+        assert (np.diff(different) > 0).all() and (different[ranks] == values).all()
+
+
 def rows():
     """Sentences of few words made up here, with odd rows among them."""
     draw, made = random.Random(6), []
