@@ -22,6 +22,8 @@ that is stopped and rerun ends with the same tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -107,6 +109,13 @@ def write_table(df: DataFrame, path: str, spec: TableSpec | None = None, max_rec
     writer.parquet(path)
 
 
+def side_by_side(function: Callable, *arguments: Iterable) -> list:
+    """``map`` for independent tables: their jobs are submitted together, so that the last
+    tasks of one table leave no cores idle."""
+    with ThreadPoolExecutor(max_workers=len(STAR_TABLES)) as pool:
+        return list(pool.map(function, *arguments))
+
+
 def file_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Rows and bytes per data file of a written Parquet folder."""
     files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size")
@@ -121,19 +130,16 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
     ``out_dir/_manifest`` for the loader to reconcile against.  Rows are written as they
     are stored, so that an export of clustered tables needs no shuffle.
     """
-    frames = []
-    for name, df in tables.items():
+
+    def export(name: str, df: DataFrame) -> DataFrame:
         path = os.path.join(out_dir, name)
         write_table(df, path)
-        frames.append(
-            file_metrics(spark, path).agg(
-                F.lit(df.count()).cast("long").alias("rows"),
-                (F.coalesce(F.sum("bytes"), F.lit(0)) / F.lit(1_000_000.0)).alias("file_mb"),
-            ).select(F.lit(name).alias("table_name"), "rows", "file_mb")
-        )
-    manifest = frames[0]
-    for frame in frames[1:]:
-        manifest = manifest.unionByName(frame)
+        return file_metrics(spark, path).agg(
+            F.lit(df.count()).cast("long").alias("rows"),
+            (F.coalesce(F.sum("bytes"), F.lit(0)) / F.lit(1_000_000.0)).alias("file_mb"),
+        ).select(F.lit(name).alias("table_name"), "rows", "file_mb")
+
+    manifest = reduce(DataFrame.unionByName, side_by_side(export, tables.keys(), tables.values()))
     _writer(manifest.coalesce(1)).parquet(os.path.join(out_dir, MANIFEST))
     return spark.read.parquet(os.path.join(out_dir, MANIFEST))
 
@@ -144,11 +150,14 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: st
 def create_declared_tables(spark: SparkSession, database: str, warehouse_dir: str, specs=STAR_TABLES) -> None:
     """Create the database and each declared table, empty, where absent."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, spec in specs.items():
+
+    def create(name: str, spec: TableSpec) -> None:
         if not spark.catalog.tableExists(f"{database}.{name}"):
-            empty = spark.createDataFrame([], spec.schema)
+            empty = spark.createDataFrame([], spec.schema).limit(0)  # known to be empty, so no task reads it
             _writer(empty).option("path", os.path.join(warehouse_dir, name)).saveAsTable(f"{database}.{name}")
 
+    side_by_side(create, specs.keys(), specs.values())
+
 
 def load_tables(
     spark: SparkSession,
@@ -165,7 +174,8 @@ def load_tables(
     """
     create_declared_tables(spark, database, warehouse_dir, specs)
     manifest = spark.read.parquet(os.path.join(export_dir, MANIFEST))
-    for name, spec in specs.items():
+
+    def load(name: str, spec: TableSpec) -> None:
         delivered = spark.read.parquet(os.path.join(export_dir, name))
         gated = quality_gate(conform_by_name(delivered, spec, load_ts), spec)
         accepted = gated.where(F.col("_rejections").isNull()).drop("_rejections")
@@ -173,9 +183,14 @@ def load_tables(
             accepted = cluster_by_date(accepted)
         _writer(accepted).option("path", os.path.join(warehouse_dir, name)).saveAsTable(f"{database}.{name}")
         rejected = gated.where(F.col("_rejections").isNotNull())
+        # both counts come from file footers; if all rows were accepted, they needn't be judged again
+        if spark.table(f"{database}.{name}").count() == delivered.count():
+            rejected = rejected.limit(0)
         _writer(rejected).option("path", os.path.join(warehouse_dir, f"{name}_rejects")).saveAsTable(
             f"{database}.{name}_rejects"
         )
+
+    side_by_side(load, specs.keys(), specs.values())
     counts = None
     for name in specs:
         one = spark.table(f"{database}.{name}").agg(F.count("*").alias("loaded_rows")).select(
